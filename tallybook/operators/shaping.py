@@ -34,13 +34,11 @@ def flatten_lines(df: DataFrame, sides: Sequence[tuple[str, str]]) -> DataFrame:
     `line_no` (1-based position in its list) and the element fields; a NULL
     list contributes no rows.
     """
-    tagged = [
-        F.transform(F.coalesce(F.col(col), F.array()),
-                    lambda x, i, tag=tag: F.struct(F.lit(tag).alias("side"),
-                                                   (i + 1).cast("int").alias("line_no"),
-                                                   x.alias("line")))
-        for col, tag in sides
-    ]
+    def tagger(tag: str):
+        return lambda x, i: F.struct(F.lit(tag).alias("side"),
+                                     (i + 1).cast("int").alias("line_no"), x.alias("line"))
+
+    tagged = [F.transform(F.coalesce(F.col(col), F.array()), tagger(tag)) for col, tag in sides]
     keep = [F.col(c) for c in df.columns if c not in {c2 for c2, _ in sides}]
     return (df.select(*keep, F.explode(F.concat(*tagged)).alias("_l"))
             .select(*keep, "_l.side", "_l.line_no", "_l.line.*"))

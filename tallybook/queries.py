@@ -5,9 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.plans import batting, bowling
+import datetime as dt
+
+from tallybook.plans import (accounts, batting, bowling, feeds, landing, ledger, messages,
+                             search, vouchers)
 from tallybook.sources.tables import read_table
 
+AS_OF = dt.date(2024, 12, 31)
+REPORT_DATE = dt.date(2024, 12, 31)
+MASTER_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def _cricket(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "matches")
@@ -55,3 +62,174 @@ def best_economy_innings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_strike_rate_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bowling.best_strike_rate_innings(*_cricket(spark, data_dir))
+
+
+# Ledger: posting from each source.
+
+def parquet_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "parquet_feed")
+    return feeds.accepted_legs(feeds.feed_legs(feed, feeds.PARQUET_FEED, AS_OF))
+
+
+def avro_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "avro_feed")
+    return feeds.accepted_legs(feeds.feed_legs(feed, feeds.AVRO_FEED, AS_OF))
+
+
+def parquet_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "parquet_feed")
+    return feeds.rejected_legs(feeds.feed_legs(feed, feeds.PARQUET_FEED, AS_OF))
+
+
+def avro_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "avro_feed")
+    return feeds.rejected_legs(feeds.feed_legs(feed, feeds.AVRO_FEED, AS_OF))
+
+
+def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.file_reconciliation(read_table(spark, data_dir, "parquet_feed"),
+                                     read_table(spark, data_dir, "avro_feed"), AS_OF)
+
+
+def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    classified = messages.classify_messages(read_table(spark, data_dir, "queue_messages"))
+    return messages.dead_letters(classified)
+
+
+def queue_message_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    classified = messages.classify_messages(read_table(spark, data_dir, "queue_messages"))
+    return messages.message_legs(classified)
+
+
+def voucher_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = vouchers.voucher_lines(read_table(spark, data_dir, "vouchers"))
+    return vouchers.voucher_legs(lines)
+
+
+def voucher_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = vouchers.voucher_lines(read_table(spark, data_dir, "vouchers"))
+    return vouchers.line_rejects(lines)
+
+
+def voucher_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vouchers.resubmissions(read_table(spark, data_dir, "vouchers"))
+
+
+def consolidated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated ledger computed from the four sources (not stored)."""
+    return ledger.build_ledger(read_table(spark, data_dir, "parquet_feed"),
+                               read_table(spark, data_dir, "avro_feed"),
+                               read_table(spark, data_dir, "queue_messages"),
+                               read_table(spark, data_dir, "vouchers"), AS_OF)
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    parts = [
+        parquet_feed_rejects(spark, data_dir).select(F.lit("parquet").alias("source"),
+                                                     "reject_reason"),
+        avro_feed_rejects(spark, data_dir).select(F.lit("avro").alias("source"),
+                                                  "reject_reason"),
+        message_dead_letters(spark, data_dir).select(F.lit("queue").alias("source"),
+                                                     "reject_reason"),
+        voucher_line_rejects(spark, data_dir).select(F.lit("voucher").alias("source"),
+                                                     "reject_reason"),
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    return rows.groupBy("source", "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+# Ledger reports.
+
+def account_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.balance_report(voucher_posting(spark, data_dir), REPORT_DATE)
+
+
+def signed_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.signed_totals(consolidated_ledger(spark, data_dir))
+
+
+def ledger_daily_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.daily_account_totals(consolidated_ledger(spark, data_dir))
+
+
+def monthly_tax_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.monthly_tax(consolidated_ledger(spark, data_dir))
+
+
+def unbalanced_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.unbalanced(voucher_posting(spark, data_dir))
+
+
+def trial_balance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.trial_balance(consolidated_ledger(spark, data_dir),
+                                read_table(spark, data_dir, "accounts"))
+
+
+def ledger_orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.orphan_accounts(consolidated_ledger(spark, data_dir),
+                                  read_table(spark, data_dir, "accounts"))
+
+
+def repeated_source_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.repeated_references(consolidated_ledger(spark, data_dir))
+
+
+def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.running_balance(voucher_posting(spark, data_dir))
+
+
+def top_turnover_accounts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.top_turnover_monthly(consolidated_ledger(spark, data_dir))
+
+
+def approx_distinct_accounts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.approx_distinct_per_month(consolidated_ledger(spark, data_dir))
+
+
+# Accounts and searches.
+
+def account_master_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.apply_requests(read_table(spark, data_dir, "accounts"),
+                                   read_table(spark, data_dir, "account_requests"))
+
+
+def accounts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.master_as_of(read_table(spark, data_dir, "accounts"),
+                                 read_table(spark, data_dir, "account_requests"), MASTER_AS_OF)
+
+
+def accounts_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.history(read_table(spark, data_dir, "accounts"),
+                            read_table(spark, data_dir, "account_requests"))
+
+
+def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.lookup(read_table(spark, data_dir, "accounts"),
+                           read_table(spark, data_dir, "search_requests"))
+
+
+def voucher_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.voucher_search(consolidated_ledger(spark, data_dir),
+                                 read_table(spark, data_dir, "search_requests"))
+
+
+def voucher_search_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_payloads(voucher_search(spark, data_dir))
+
+
+def search_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.hit_rate(read_table(spark, data_dir, "search_requests"),
+                           read_table(spark, data_dir, "accounts"),
+                           consolidated_ledger(spark, data_dir))
+
+
+# Landing files.
+
+def landing_file_router(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.route_files(read_table(spark, data_dir, "file_events"))
+
+
+def file_arrival_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.daily_volume(read_table(spark, data_dir, "file_events"))
