@@ -70,3 +70,43 @@ def lookup(accounts: DataFrame, search_requests: DataFrame) -> DataFrame:
     return (wanted.join(found, "search_key", "left")
             .select("request_id", "search_key", F.coalesce("found", F.lit(False)).alias("found"),
                     "description", "acc_name", "acc_type"))
+
+
+# Reference SQL (DuckDB dialect).
+
+_MASTER_SQL = """
+WITH req AS (SELECT * FROM account_requests {where}),
+latest AS (
+  SELECT accountNo AS acc_no,
+         arg_max(struct_pack(action := action, d := description, n := accountName, t := acctType),
+                 request_id) AS r
+  FROM req GROUP BY accountNo)
+SELECT acc_no, acc_desc, acc_name, acc_type FROM accounts
+WHERE acc_no NOT IN (SELECT acc_no FROM latest)
+UNION ALL
+SELECT acc_no, r.d, r.n, r.t FROM latest WHERE r.action IN ('put', 'update')
+"""
+
+ACCOUNT_MASTER_MAINTENANCE_SQL = _MASTER_SQL.format(where="")
+ACCOUNTS_AS_OF_SQL = _MASTER_SQL.format(
+    where="WHERE received_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")
+
+ACCOUNTS_HISTORY_SQL = """
+WITH events AS (
+  SELECT acc_no, acc_desc, acc_name, acc_type, CAST(0 AS BIGINT) AS request_id, 'initial' AS action
+  FROM accounts
+  UNION ALL
+  SELECT accountNo, description, accountName, acctType, request_id, action FROM account_requests),
+v AS (SELECT *, lead(request_id) OVER (PARTITION BY acc_no ORDER BY request_id) AS valid_to_request
+      FROM events)
+SELECT acc_no, acc_desc, acc_name, acc_type, request_id AS valid_from_request, valid_to_request,
+       valid_to_request IS NULL AS is_current
+FROM v WHERE action <> 'delete'
+"""
+
+ACCOUNT_LOOKUP_SQL = """
+SELECT s.request_id, s.search_key, a.acc_no IS NOT NULL AS found, a.acc_desc AS description,
+       a.acc_name, a.acc_type
+FROM search_requests s LEFT JOIN accounts a ON s.search_key = a.acc_no
+WHERE s.target = 'account'
+"""

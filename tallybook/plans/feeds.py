@@ -117,3 +117,77 @@ def file_reconciliation(parquet_feed: DataFrame, avro_feed: DataFrame,
             .select(F.lit(layout.name).alias("feed"), "file_name", "rows", "distinct_rows",
                     "accepted_legs", "rejected_legs", "accepted_amount"))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB dialect) for the feed jobs, generated per layout.
+
+def _feed_sql(layout: FeedLayout, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    from tallybook.functions.columns import MONTH_ABBREVIATIONS
+
+    months = ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS)
+    code = (f"'{layout.code_prefix}' || {layout.code_column}" if layout.code_prefix
+            else layout.code_column)
+    d = layout.date_column
+    pattern = "'^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})$'"
+    legs = " UNION ALL ".join(
+        f"SELECT *, '{acc}' AS acc_no, CAST({amt} AS DECIMAL(18,2)) AS txn_amt FROM parsed"
+        for acc, amt in layout.legs)
+    return f"""
+WITH parsed AS (
+  SELECT *, {code} AS voucher_code, 'C' AS txn_type,
+         CASE WHEN regexp_matches({d}, {pattern})
+                   AND list_position([{months}], regexp_extract({d}, {pattern}, 2)) > 0
+              THEN TRY_CAST('20' || regexp_extract({d}, {pattern}, 3) || '-' ||
+                            lpad(CAST(list_position([{months}], regexp_extract({d}, {pattern}, 2)) AS VARCHAR), 2, '0')
+                            || '-' || regexp_extract({d}, {pattern}, 1) AS DATE) END AS txn_date,
+         CAST(1 AS INTEGER) AS source_system_id, {layout.reference_column} AS source_system_txn_id,
+         {d} AS raw_date
+  FROM {layout.name}_feed),
+legs AS ({legs}),
+tagged AS (
+  SELECT *, CASE WHEN txn_date IS NULL THEN 'bad_date'
+                 WHEN txn_date > DATE '{as_of.isoformat()}' THEN 'future_date' END AS reject_reason
+  FROM legs)
+"""
+
+
+def _accepted_sql(layout: FeedLayout) -> str:
+    from tallybook.plans.legs import SQL_LEG_ID
+    return _feed_sql(layout) + f"""
+SELECT DISTINCT {SQL_LEG_ID} AS txn_id, voucher_code, txn_type, txn_date, acc_no, txn_amt,
+       source_system_id, source_system_txn_id
+FROM tagged WHERE reject_reason IS NULL
+"""
+
+
+def _rejected_sql(layout: FeedLayout) -> str:
+    from tallybook.plans.legs import SQL_LEG_ID
+    return _feed_sql(layout) + f"""
+SELECT DISTINCT {SQL_LEG_ID} AS txn_id, voucher_code, txn_type, txn_date, acc_no, txn_amt,
+       source_system_id, source_system_txn_id, raw_date, reject_reason
+FROM tagged WHERE reject_reason IS NOT NULL
+"""
+
+
+PARQUET_FEED_INGEST_SQL = _accepted_sql(PARQUET_FEED)
+AVRO_FEED_INGEST_SQL = _accepted_sql(AVRO_FEED)
+PARQUET_FEED_REJECTS_SQL = _rejected_sql(PARQUET_FEED)
+AVRO_FEED_REJECTS_SQL = _rejected_sql(AVRO_FEED)
+
+
+def _reconciliation_sql(layout: FeedLayout) -> str:
+    return _feed_sql(layout) + f""",
+distinct_rows AS (SELECT *, count(*) AS copies FROM parsed GROUP BY ALL)
+SELECT '{layout.name}' AS feed, file_name, sum(copies) AS rows, count(*) AS distinct_rows,
+       {len(layout.legs)} * count(*) FILTER (WHERE ok) AS accepted_legs,
+       {len(layout.legs)} * count(*) FILTER (WHERE NOT ok) AS rejected_legs,
+       CAST(coalesce(sum({layout.main_amount}) FILTER (WHERE ok), 0) AS DECIMAL(28,2)) AS accepted_amount
+FROM (SELECT *, coalesce(txn_date <= DATE '{DEFAULT_AS_OF.isoformat()}', false) AS ok
+      FROM distinct_rows) x
+GROUP BY file_name
+"""
+
+
+FEED_FILE_RECONCILIATION_SQL = (
+    f"SELECT * FROM ({_reconciliation_sql(PARQUET_FEED)}) "
+    f"UNION ALL SELECT * FROM ({_reconciliation_sql(AVRO_FEED)})")

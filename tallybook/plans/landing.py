@@ -23,3 +23,27 @@ def daily_volume(file_events: DataFrame) -> DataFrame:
         route_label(object_uri("bucket", "object_key")).alias("route"), "size_bytes")
     return events.groupBy("day", "route").agg(F.count(F.lit(1)).alias("files"),
                                               F.sum("size_bytes").alias("bytes"))
+
+
+# Reference SQL (DuckDB dialect).
+
+_ROUTED_SQL = """
+WITH e AS (SELECT DISTINCT * FROM file_events),
+r AS (
+  SELECT *, 's3://' || bucket || '/' || url_decode(replace(object_key, '+', ' ')) AS uri FROM e)
+"""
+
+LANDING_FILE_ROUTER_SQL = _ROUTED_SQL + """
+SELECT event_id, event_time, uri,
+       CASE WHEN contains(uri, 'parquet') THEN 'parquet' WHEN contains(uri, 'avro') THEN 'avro'
+            ELSE 'unsupported' END AS route
+FROM r
+"""
+
+FILE_ARRIVAL_DAILY_VOLUME_SQL = _ROUTED_SQL + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day,
+       CASE WHEN contains(uri, 'parquet') THEN 'parquet' WHEN contains(uri, 'avro') THEN 'avro'
+            ELSE 'unsupported' END AS route,
+       count(*) AS files, sum(size_bytes) AS bytes
+FROM r GROUP BY ALL
+"""

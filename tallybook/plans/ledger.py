@@ -155,3 +155,108 @@ def approx_distinct_per_month(legs: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("legs"),
                  F.approx_count_distinct("acc_no", rsd).alias("accounts"),
                  F.approx_count_distinct(ref, rsd).alias("references")))
+
+
+# Reference SQL (DuckDB dialect). LEDGER_CTE states the consolidated ledger
+# over the raw source tables; each report SQL starts from it.
+
+def _ledger_cte() -> str:
+    parts = [feeds.PARQUET_FEED_INGEST_SQL, feeds.AVRO_FEED_INGEST_SQL,
+             messages.QUEUE_MESSAGE_LEGS_SQL, vouchers.VOUCHER_POSTING_SQL]
+    union = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+    return f"WITH ledger AS (SELECT DISTINCT * FROM ({union}))"
+
+
+LEDGER_CTE = _ledger_cte()
+VOUCHER_LEGS_CTE = f"WITH ledger AS ({vouchers.VOUCHER_POSTING_SQL})"
+
+_SIDES_SQL = """
+CAST(coalesce(sum(txn_amt) FILTER (WHERE txn_type = 'D'), 0) AS DECIMAL(28,2)) AS debit_total,
+CAST(coalesce(sum(txn_amt) FILTER (WHERE txn_type = 'C'), 0) AS DECIMAL(28,2)) AS credit_total"""
+
+LEDGER_BUILD_SQL = LEDGER_CTE + " SELECT * FROM ledger"
+
+SIGNED_ACCOUNT_TOTALS_SQL = LEDGER_CTE + f"""
+SELECT acc_no, debit_total, credit_total, CAST(debit_total - credit_total AS DECIMAL(29,2)) AS net, legs
+FROM (SELECT acc_no, {_SIDES_SQL}, count(*) AS legs FROM ledger GROUP BY acc_no) t
+"""
+
+ACCOUNT_BALANCE_REPORT_SQL = VOUCHER_LEGS_CTE + f"""
+SELECT row_number() OVER (ORDER BY acc_no) AS row_no, acc_no,
+       CAST(abs(debit_total - credit_total) AS DECIMAL(28,2)) AS balance,
+       DATE '2024-12-31' AS report_date
+FROM (SELECT acc_no, {_SIDES_SQL} FROM ledger GROUP BY acc_no) t
+"""
+
+LEDGER_DAILY_ACCOUNT_TOTALS_SQL = LEDGER_CTE + f"""
+SELECT txn_date, acc_no, {_SIDES_SQL}, count(*) AS legs,
+       count(*) FILTER (WHERE txn_amt IS NULL) AS null_amount_legs
+FROM ledger GROUP BY txn_date, acc_no
+"""
+
+MONTHLY_TAX_COLLECTIONS_SQL = LEDGER_CTE + """
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, acc_no,
+       CAST(coalesce(sum(txn_amt), 0) AS DECIMAL(28,2)) AS amount, count(*) AS legs
+FROM ledger
+WHERE acc_no IN ('A102', 'A103', 'A104', 'A105') AND source_system_id IN (1, 3)
+GROUP BY ALL
+"""
+
+UNBALANCED_VOUCHERS_SQL = VOUCHER_LEGS_CTE + """
+SELECT voucher_code, txn_date, debits, credits, CAST(debits - credits AS DECIMAL(29,2)) AS difference
+FROM (SELECT voucher_code, txn_date,
+             CAST(coalesce(sum(txn_amt) FILTER (WHERE txn_type = 'D'), 0) AS DECIMAL(28,2)) AS debits,
+             CAST(coalesce(sum(txn_amt) FILTER (WHERE txn_type = 'C'), 0) AS DECIMAL(28,2)) AS credits
+      FROM ledger GROUP BY voucher_code, txn_date) t
+WHERE debits <> credits
+"""
+
+TRIAL_BALANCE_BY_TYPE_SQL = LEDGER_CTE + f"""
+, typed AS (
+  SELECT l.*, CASE WHEN a.acc_no IS NULL THEN 'UNMATCHED'
+                   WHEN upper(trim(a.acc_type)) IN ('I', 'E', 'A', 'L') THEN upper(trim(a.acc_type))
+                   ELSE 'UNKNOWN' END AS acc_type
+  FROM ledger l LEFT JOIN accounts a ON l.acc_no = a.acc_no)
+SELECT acc_type, debit_total, credit_total, CAST(debit_total - credit_total AS DECIMAL(29,2)) AS net, accounts
+FROM (SELECT acc_type, {_SIDES_SQL}, count(DISTINCT acc_no) AS accounts FROM typed GROUP BY acc_type) t
+"""
+
+LEDGER_ORPHAN_ACCOUNTS_SQL = LEDGER_CTE + """
+SELECT acc_no, count(*) AS legs, min(txn_date) AS first_date, max(txn_date) AS last_date,
+       list_sort(list_distinct(list(source_system_id))) AS sources
+FROM ledger WHERE acc_no NOT IN (SELECT acc_no FROM accounts WHERE acc_no IS NOT NULL)
+GROUP BY acc_no
+"""
+
+REPEATED_SOURCE_REFERENCES_SQL = LEDGER_CTE + """
+SELECT source_system_id, source_system_txn_id, acc_no, count(DISTINCT txn_id) AS versions,
+       list_sort(list_distinct(list(voucher_code))) AS voucher_codes
+FROM ledger GROUP BY ALL HAVING count(DISTINCT txn_id) > 1
+"""
+
+ACCOUNT_RUNNING_BALANCE_SQL = VOUCHER_LEGS_CTE + """
+SELECT acc_no, txn_id, txn_date, signed_amt,
+       CAST(sum(signed_amt) OVER (PARTITION BY acc_no ORDER BY txn_date, txn_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2))
+         AS running_balance
+FROM (SELECT *, CAST(CASE WHEN txn_type = 'D' THEN txn_amt ELSE -txn_amt END AS DECIMAL(18,2)) AS signed_amt
+      FROM ledger) t
+"""
+
+TOP_TURNOVER_ACCOUNTS_MONTHLY_SQL = LEDGER_CTE + """
+SELECT month, CAST(rank AS INTEGER) AS rank, acc_no, turnover, legs FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY turnover DESC, acc_no) AS rank
+  FROM (SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, acc_no,
+               CAST(coalesce(sum(abs(txn_amt)), 0) AS DECIMAL(28,2)) AS turnover, count(*) AS legs
+        FROM ledger WHERE txn_date IS NOT NULL GROUP BY ALL) t) r
+WHERE rank <= 10
+"""
+
+REJECT_SUMMARY_SQL = f"""
+SELECT source, reject_reason, count(*) AS rejected FROM (
+  SELECT 'parquet' AS source, reject_reason FROM ({feeds.PARQUET_FEED_REJECTS_SQL})
+  UNION ALL SELECT 'avro', reject_reason FROM ({feeds.AVRO_FEED_REJECTS_SQL})
+  UNION ALL SELECT 'queue', reject_reason FROM ({messages.MESSAGE_DEAD_LETTERS_SQL})
+  UNION ALL SELECT 'voucher', reject_reason FROM ({vouchers.VOUCHER_LINE_REJECTS_SQL})) t
+GROUP BY ALL
+"""

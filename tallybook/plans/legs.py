@@ -38,3 +38,13 @@ def distinct_legs(legs: DataFrame) -> DataFrame:
     """One row per txn_id. Ids are content hashes, so this is row distinctness and
     repeated deliveries collapse in the map-side partial aggregate."""
     return legs.dropDuplicates(["txn_id"])
+
+
+def sql_content_id(*exprs: str) -> str:
+    """The DuckDB form of content_id over SQL expressions, for reference SQL."""
+    parts = [f"coalesce(length(CAST({e} AS VARCHAR)) || ':' || CAST({e} AS VARCHAR), '-')"
+             for e in exprs]
+    return "sha256(concat_ws('|', " + ", ".join(parts) + "))"
+
+
+SQL_LEG_ID = sql_content_id(*LEDGER_COLUMNS[1:])

@@ -93,3 +93,65 @@ def ingest_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(legs, dead letters) of a batch of queue messages."""
     classified = classify_messages(messages)
     return message_legs(classified), dead_letters(classified)
+
+
+# Reference SQL (DuckDB dialect) for message validation and posting.
+
+def _classified_sql() -> str:
+    required = " OR ".join(f"json_extract(body, '$.{f}') IS NULL" for f in REQUIRED_FIELDS)
+    bad_number = " OR ".join(
+        f"coalesce(json_type(body, '$.{f}') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)"
+        for f in AMOUNT_FIELDS)
+    pattern = "'^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}) (AM|PM)$'"
+    tn = "json_extract_string(body, '$.tn_dt')"
+    amounts = ", ".join(
+        f"CAST(round(CAST(json_extract_string(body, '$.{f}') AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS {f}"
+        for f in AMOUNT_FIELDS)
+    return f"""
+WITH m0 AS (
+  SELECT message_id, body AS raw_body, CASE WHEN json_valid(body) THEN body END AS body
+  FROM queue_messages),
+m AS (SELECT *, coalesce(json_type(body) = 'OBJECT', false) AS is_object FROM m0),
+c AS (
+  SELECT message_id, raw_body, body,
+    CASE WHEN NOT is_object THEN 'bad_json'
+         WHEN {required} THEN 'missing_field'
+         WHEN list_bool_or(list_transform(json_keys(body),
+                lambda k: CAST(json_extract(body, '$."' || k || '"') AS VARCHAR) IN ('null', '""'))) THEN 'empty_field'
+         WHEN {bad_number} THEN 'bad_number'
+         WHEN CAST(json_extract_string(body, '$.amt') AS DECIMAL(38,10)) < 0 THEN 'negative_amount'
+         WHEN NOT coalesce(regexp_matches({tn}, {pattern}), false)
+              OR CAST(regexp_extract({tn}, {pattern}, 2) AS INTEGER) > 23
+              OR CAST(regexp_extract({tn}, {pattern}, 3) AS INTEGER) > 59
+              OR TRY_CAST(regexp_extract({tn}, {pattern}, 1) AS DATE) IS NULL THEN 'bad_date'
+    END AS reject_reason
+  FROM m)
+"""
+
+
+MESSAGE_DEAD_LETTERS_SQL = _classified_sql() + """
+SELECT DISTINCT message_id, raw_body AS body, reject_reason FROM c WHERE reject_reason IS NOT NULL
+"""
+
+
+def _legs_sql() -> str:
+    from tallybook.plans.legs import SQL_LEG_ID
+    amounts = {f: (f"CAST(round(CAST(json_extract_string(body, '$.{f}') AS DECIMAL(38,10)), 2) "
+                   f"AS DECIMAL(18,2))") for f in AMOUNT_FIELDS}
+    legs = " UNION ALL ".join(
+        f"SELECT *, '{acc}' AS acc_no, {amounts[f]} AS txn_amt FROM v" for acc, f in MESSAGE_LEGS)
+    return _classified_sql() + f""",
+v AS (
+  SELECT body, json_extract_string(body, '$.Txn_no') AS voucher_code, 'C' AS txn_type,
+         CAST(substr(json_extract_string(body, '$.tn_dt'), 1, 10) AS DATE) AS txn_date,
+         CAST(3 AS INTEGER) AS source_system_id,
+         json_extract_string(body, '$.tn_rf_id') AS source_system_txn_id
+  FROM c WHERE reject_reason IS NULL),
+l AS ({legs})
+SELECT DISTINCT {SQL_LEG_ID} AS txn_id, voucher_code, txn_type, txn_date, acc_no, txn_amt,
+       source_system_id, source_system_txn_id
+FROM l
+"""
+
+
+QUEUE_MESSAGE_LEGS_SQL = _legs_sql()

@@ -43,3 +43,39 @@ def hit_rate(search_requests: DataFrame, accounts: DataFrame, ledger: DataFrame)
     return (rows.groupBy("day", "target")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("hit").cast("bigint").alias("hits"))
             .withColumn("hit_rate", (F.col("hits") / F.col("requests")).cast("double")))
+
+
+# Reference SQL (DuckDB dialect).
+
+def _voucher_search_sql() -> str:
+    from tallybook.plans.ledger import LEDGER_CTE
+    return LEDGER_CTE + """
+SELECT s.request_id, l.*
+FROM search_requests s JOIN ledger l ON l.voucher_code = s.search_key
+WHERE s.target = 'voucher'
+"""
+
+
+VOUCHER_SEARCH_SQL = _voucher_search_sql()
+
+
+def _hit_rate_sql() -> str:
+    from tallybook.plans.ledger import LEDGER_CTE
+    return LEDGER_CTE + """
+, hits AS (
+  SELECT s.request_id,
+         CASE WHEN s.target = 'account'
+                   THEN EXISTS (SELECT 1 FROM accounts a WHERE a.acc_no = s.search_key)
+              WHEN s.target = 'voucher'
+                   THEN EXISTS (SELECT 1 FROM ledger l WHERE l.voucher_code = s.search_key)
+              ELSE false END AS hit
+  FROM search_requests s)
+SELECT CAST(timezone('UTC', s.requested_at) AS DATE) AS day, s.target, count(*) AS requests,
+       count(*) FILTER (WHERE h.hit) AS hits,
+       CAST(count(*) FILTER (WHERE h.hit) AS DOUBLE) / count(*) AS hit_rate
+FROM search_requests s JOIN hits h USING (request_id)
+GROUP BY ALL
+"""
+
+
+SEARCH_HIT_RATE_SQL = _hit_rate_sql()

@@ -87,3 +87,56 @@ def resubmissions(vouchers: DataFrame) -> DataFrame:
             .select(F.col("voucherNo").alias("voucher_no"), "submissions", "distinct_contents",
                     "first_submitted", "last_submitted",
                     (F.col("distinct_contents") > 1).alias("reused")))
+
+
+# Reference SQL (DuckDB dialect) for voucher posting.
+
+def _lines_sql() -> str:
+    sides = " UNION ALL ".join(
+        f"SELECT voucherNo, date, '{tag}' AS side, CAST(i AS INTEGER) AS line_no, "
+        f"{col}[i].accountNo AS accountNo, {col}[i].amount AS amount "
+        f"FROM vouchers v, range(1, coalesce(len(v.{col}), 0) + 1) r(i)"
+        for col, tag in VOUCHER_SIDES)
+    return f"""
+WITH raw AS ({sides}),
+lines AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END AS txn_date,
+    CASE WHEN regexp_full_match(trim(amount), '[0-9]+(\\.[0-9]{{1,2}})?')
+         THEN TRY_CAST(trim(amount) AS DECIMAL(18,2)) END AS txn_amt
+  FROM raw WHERE NOT (coalesce(accountNo, '') = '' AND coalesce(amount, '') = '')),
+tagged AS (
+  SELECT *, CASE WHEN txn_date IS NULL THEN 'bad_date'
+                 WHEN coalesce(accountNo, '') = '' THEN 'missing_account'
+                 WHEN txn_amt IS NULL THEN 'bad_amount' END AS reject_reason
+  FROM lines)
+"""
+
+
+def _voucher_legs_sql() -> str:
+    from tallybook.plans.legs import sql_content_id
+    tid = sql_content_id(str(VOUCHER_SOURCE), "voucherNo", "date", "side", "line_no",
+                         "accountNo", "amount")
+    return _lines_sql() + f"""
+SELECT DISTINCT {tid} AS txn_id, voucherNo AS voucher_code, side AS txn_type, txn_date,
+       accountNo AS acc_no, txn_amt, CAST({VOUCHER_SOURCE} AS INTEGER) AS source_system_id,
+       voucherNo AS source_system_txn_id
+FROM tagged WHERE reject_reason IS NULL
+"""
+
+
+VOUCHER_POSTING_SQL = _voucher_legs_sql()
+
+VOUCHER_LINE_REJECTS_SQL = _lines_sql() + """
+SELECT DISTINCT voucherNo AS voucher_no, date AS voucher_date, side, line_no,
+       accountNo AS account_no, amount, reject_reason
+FROM tagged WHERE reject_reason IS NOT NULL
+"""
+
+VOUCHER_RESUBMISSIONS_SQL = """
+SELECT voucherNo AS voucher_no, count(*) AS submissions,
+       count(DISTINCT (narration, date, debitTransactions, creditTransactions)) AS distinct_contents,
+       min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted,
+       count(DISTINCT (narration, date, debitTransactions, creditTransactions)) > 1 AS reused
+FROM vouchers GROUP BY voucherNo HAVING count(*) > 1
+"""
