@@ -27,7 +27,9 @@ def rank_global(df: DataFrame, order: Sequence[Column], name: str = "rank",
     Rows are range-partitioned and sorted on `order`; each row's number is its
     index within its partition plus the sizes of all earlier partitions. The
     sizes table has one row per partition, so it is small by construction.
-    The sorted rows are checkpointed so both passes see the same partitions.
+    The sorted rows are checkpointed (reliably, to spark.checkpoint.dir) so that
+    both passes see the same partitions: recomputing a range exchange could
+    sample different bounds and move rows between partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

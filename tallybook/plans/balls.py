@@ -30,11 +30,14 @@ MATCH_COLUMNS = ["id", "season", "venue", "date", "team1", "team2"]
 def distinct_balls(deliveries: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ball key, keeping only `columns` (plus the key).
 
-    Repeated balls are exact copies, so keeping any one of them is exact; the
-    partial aggregate behind dropDuplicates collapses copies before the shuffle.
+    A repeated ball is an exact copy of the first delivery of that key, so the
+    distinct projected rows are exactly one row per key. distinct() groups on
+    the columns themselves, which keeps the de-duplication a hash aggregate
+    (no per-column first() buffers) and collapses copies map-side before the
+    shuffle, however many copies one key has.
     """
     cols = list(dict.fromkeys(BALL_KEY + list(columns or deliveries.columns)))
-    return deliveries.select(*cols).dropDuplicates(BALL_KEY)
+    return deliveries.select(*cols).distinct()
 
 
 def match_sheet(matches: DataFrame, columns: Sequence[str] = MATCH_COLUMNS) -> DataFrame:

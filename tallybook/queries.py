@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from tallybook.plans import (accounts, batting, bowling, feeds, landing, ledger, messages,
-                             search, vouchers)
+from tallybook.plans import (accounts, batting, bowling, feeds, innings, landing, ledger,
+                             match_sheet, messages, players, search, vouchers)
 from tallybook.sources.tables import read_table
 
 AS_OF = dt.date(2024, 12, 31)
@@ -233,3 +233,108 @@ def landing_file_router(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_arrival_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.daily_volume(read_table(spark, data_dir, "file_events"))
+
+
+# Innings and player analytics.
+
+def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.innings_totals(*_cricket(spark, data_dir))
+
+
+def venue_first_innings_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.venue_first_innings_scores(*_cricket(spark, data_dir))
+
+
+def approx_innings_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.approx_innings_score_quantiles(*_cricket(spark, data_dir))
+
+
+def phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.phase_scoring(*_cricket(spark, data_dir))
+
+
+def score_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.score_progression(read_table(spark, data_dir, "deliveries"))
+
+
+def batting_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.batting_partnerships(read_table(spark, data_dir, "deliveries"))
+
+
+def batting_collapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.batting_collapses(read_table(spark, data_dir, "deliveries"))
+
+
+def extras_conceded_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.extras_conceded_by_team(*_cricket(spark, data_dir))
+
+
+def dismissal_kinds_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.dismissal_kinds_by_season(*_cricket(spark, data_dir))
+
+
+def fielding_dismissals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.fielding_dismissals(read_table(spark, data_dir, "deliveries"))
+
+
+def approx_distinct_players_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.approx_distinct_players_per_season(*_cricket(spark, data_dir))
+
+
+def deliveries_quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine rows of the ball-by-ball quality check (nothing written)."""
+    return innings.quality_check(*_cricket(spark, data_dir))[1]
+
+
+def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.batter_vs_bowler(read_table(spark, data_dir, "deliveries"))
+
+
+def player_career_batting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.player_career_batting(*_cricket(spark, data_dir))
+
+
+def player_career_bowling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.player_career_bowling(*_cricket(spark, data_dir))
+
+
+def batter_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.batter_rolling_form(*_cricket(spark, data_dir))
+
+
+def career_run_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.career_run_milestones(*_cricket(spark, data_dir))
+
+
+def season_award_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.season_award_leaders(*_cricket(spark, data_dir))
+
+
+def bowler_phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.bowler_phase_economy(*_cricket(spark, data_dir))
+
+
+def hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.hat_tricks(read_table(spark, data_dir, "deliveries"))
+
+
+# Match sheet.
+
+def match_sheet_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_sheet.match_sheet_clean(read_table(spark, data_dir, "matches"))
+
+
+def player_of_match_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_sheet.player_of_match_awards(read_table(spark, data_dir, "matches"))
+
+
+def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_sheet.team_season_standings(read_table(spark, data_dir, "matches"))
+
+
+def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_sheet.head_to_head_records(read_table(spark, data_dir, "matches"))
+
+
+def toss_and_chase_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_sheet.toss_and_chase_by_venue(read_table(spark, data_dir, "matches"))
