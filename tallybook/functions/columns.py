@@ -94,19 +94,13 @@ def short_date_label(date: Column | str) -> Column:
 def feed_date(text: Column | str) -> Column:
     """A dd-MMM-yy feed date as a date, reading yy as 2000 + yy.
 
-    Month abbreviations must be spelled as in MONTH_ABBREVIATIONS; anything
-    else, and impossible days such as 31-Feb, give NULL.
+    Month abbreviations must be spelled exactly as in MONTH_ABBREVIATIONS
+    (Spark's own month parsing ignores case, so the spelling is checked first);
+    anything else, and impossible days such as 31-Feb, give NULL.
     """
     t = _c(text)
-    pattern = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})$"
-    day = F.regexp_extract(t, pattern, 1)
-    mon = F.regexp_extract(t, pattern, 2)
-    yy = F.regexp_extract(t, pattern, 3)
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon)
-    iso = F.concat(F.lit("20"), yy, F.lit("-"), F.lpad(month_no.cast("string"), 2, "0"),
-                   F.lit("-"), day)
-    return F.when(t.rlike(pattern) & (month_no > 0),
-                  F.try_to_date(iso, "yyyy-MM-dd"))
+    pattern = "^[0-9]{2}-(" + "|".join(MONTH_ABBREVIATIONS) + ")-[0-9]{2}$"
+    return F.when(t.rlike(pattern), F.try_to_date(t, "dd-MMM-yy"))
 
 
 def object_uri(bucket: Column | str, key: Column | str) -> Column:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 
 def expand_legs(df: DataFrame, legs: Sequence[tuple[str, Column | str]],
-                amount_type: str = "decimal(18,2)") -> DataFrame:
+                amount_type: str = "decimal(18,2)", only_when: Column | None = None) -> DataFrame:
     """One output row per (input row, leg): adds acc_no and txn_amt.
 
     `legs` pairs a fixed account number with the column holding its amount.
     The rows are produced in one pass with inline(array(struct ...)), so the
-    input is read once whatever the number of legs.
+    input is read once whatever the number of legs. Rows failing `only_when`
+    produce no legs; selecting them this way, instead of with a filter, keeps
+    an expensive condition from being evaluated twice.
     """
     structs = [
         F.struct(F.lit(acc).alias("acc_no"),
@@ -24,7 +26,10 @@ def expand_legs(df: DataFrame, legs: Sequence[tuple[str, Column | str]],
         for acc, amt in legs
     ]
     keep = [F.col(c) for c in df.columns]
-    return df.select(*keep, F.inline(F.array(*structs)))
+    arr = F.array(*structs)
+    if only_when is not None:
+        arr = F.when(only_when, arr)
+    return df.select(*keep, F.inline(arr))
 
 
 def flatten_lines(df: DataFrame, sides: Sequence[tuple[str, str]]) -> DataFrame:
@@ -47,3 +52,16 @@ def flatten_lines(df: DataFrame, sides: Sequence[tuple[str, str]]) -> DataFrame:
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores before CPU-heavy per-row work.
+
+    A large input already arrives in many splits and is returned unchanged; a
+    small file that Spark cannot split (one row group) would otherwise parse on
+    a single core, so it is round-robin repartitioned to the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

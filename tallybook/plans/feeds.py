@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import feed_date
-from tallybook.operators.shaping import expand_legs
+from tallybook.operators.shaping import expand_legs, spread
 from tallybook.plans.legs import (FILE_FEED_SOURCE, LEDGER_COLUMNS, as_ledger, distinct_legs,
                                   leg_id)
 
@@ -58,11 +58,14 @@ def date_verdict(raw: Column, as_of: dt.date) -> tuple[Column, Column]:
     return parsed, reason
 
 
-def feed_legs(feed: DataFrame, layout: FeedLayout, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """All legs of a feed, accepted or not: ledger columns plus raw_date and
-    reject_reason (NULL when accepted). Not yet deduplicated."""
+def feed_legs(feed: DataFrame, layout: FeedLayout, as_of: dt.date = DEFAULT_AS_OF,
+              accepted: bool | None = None) -> DataFrame:
+    """Legs of a feed: ledger columns plus raw_date and reject_reason (NULL when
+    accepted). `accepted` keeps only accepted (True) or rejected (False) legs;
+    the choice is made inside the leg generator, so the date rules run once per
+    row. Not yet deduplicated."""
     parsed, reason = date_verdict(F.col(layout.date_column), as_of)
-    rows = feed.select(
+    rows = spread(feed).select(
         layout.voucher_code().alias("voucher_code"),
         F.lit("C").alias("txn_type"),
         parsed.alias("txn_date"),
@@ -72,27 +75,30 @@ def feed_legs(feed: DataFrame, layout: FeedLayout, as_of: dt.date = DEFAULT_AS_O
         reason.alias("reject_reason"),
         *[F.col(amount) for _, amount in layout.legs],
     )
-    legs = expand_legs(rows, layout.legs).drop(*[a for _, a in layout.legs])
+    keep = None
+    if accepted is not None:
+        keep = F.col("reject_reason").isNull() if accepted else F.col("reject_reason").isNotNull()
+    legs = expand_legs(rows, layout.legs, only_when=keep).drop(*[a for _, a in layout.legs])
     return legs.withColumn("txn_id", leg_id())
 
 
-def accepted_legs(legs: DataFrame) -> DataFrame:
+def accepted_legs(feed: DataFrame, layout: FeedLayout,
+                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Distinct legs with an accepted date, in ledger columns."""
-    return distinct_legs(as_ledger(legs.filter(F.col("reject_reason").isNull())))
+    return distinct_legs(as_ledger(feed_legs(feed, layout, as_of, accepted=True)))
 
 
-def rejected_legs(legs: DataFrame) -> DataFrame:
+def rejected_legs(feed: DataFrame, layout: FeedLayout,
+                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Distinct rejected legs with the raw date text and the reason."""
-    return (legs.filter(F.col("reject_reason").isNotNull())
-            .select(*LEDGER_COLUMNS, "raw_date", "reject_reason")
-            .distinct())
+    legs = feed_legs(feed, layout, as_of, accepted=False)
+    return legs.select(*LEDGER_COLUMNS, "raw_date", "reject_reason").distinct()
 
 
 def ingest_feed(feed: DataFrame, layout: FeedLayout,
                 as_of: dt.date = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """(accepted legs, rejected legs) of a landing feed."""
-    legs = feed_legs(feed, layout, as_of)
-    return accepted_legs(legs), rejected_legs(legs)
+    return accepted_legs(feed, layout, as_of), rejected_legs(feed, layout, as_of)
 
 
 def file_reconciliation(parquet_feed: DataFrame, avro_feed: DataFrame,

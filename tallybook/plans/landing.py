@@ -9,16 +9,18 @@ from tallybook.functions.columns import object_uri, route_label
 
 
 def route_files(file_events: DataFrame) -> DataFrame:
-    """One row per distinct event: the decoded file URI and its route."""
+    """One row per distinct event: the decoded file URI and its route.
+
+    A repeated event is an exact copy, so distinct rows are one per event_id."""
     uri = object_uri("bucket", "object_key")
-    return (file_events.dropDuplicates(["event_id"])
+    return (file_events.distinct()
             .select("event_id", "event_time", uri.alias("uri"))
             .withColumn("route", route_label("uri")))
 
 
 def daily_volume(file_events: DataFrame) -> DataFrame:
     """Files and bytes landing per UTC day and route."""
-    events = file_events.dropDuplicates(["event_id"]).select(
+    events = file_events.distinct().select(
         F.to_date("event_time").alias("day"),
         route_label(object_uri("bucket", "object_key")).alias("route"), "size_bytes")
     return events.groupBy("day", "route").agg(F.count(F.lit(1)).alias("files"),

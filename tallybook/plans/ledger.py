@@ -22,8 +22,8 @@ def build_ledger(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messages:
                  voucher_rows: DataFrame, as_of: dt.date = feeds.DEFAULT_AS_OF) -> DataFrame:
     """Every distinct leg from both file feeds, the queue and the vouchers."""
     parts = [
-        feeds.accepted_legs(feeds.feed_legs(parquet_feed, feeds.PARQUET_FEED, as_of)),
-        feeds.accepted_legs(feeds.feed_legs(avro_feed, feeds.AVRO_FEED, as_of)),
+        feeds.accepted_legs(parquet_feed, feeds.PARQUET_FEED, as_of),
+        feeds.accepted_legs(avro_feed, feeds.AVRO_FEED, as_of),
         messages.message_legs(messages.classify_messages(queue_messages)),
         vouchers.voucher_legs(vouchers.voucher_lines(voucher_rows)),
     ]

@@ -35,9 +35,10 @@ def as_ledger(df: DataFrame) -> DataFrame:
 
 
 def distinct_legs(legs: DataFrame) -> DataFrame:
-    """One row per txn_id. Ids are content hashes, so this is row distinctness and
-    repeated deliveries collapse in the map-side partial aggregate."""
-    return legs.dropDuplicates(["txn_id"])
+    """One row per txn_id. Ids are content hashes of the other columns, so this is
+    row distinctness: a hash aggregate on the columns that collapses repeated
+    deliveries map-side, before the shuffle."""
+    return legs.select(*LEDGER_COLUMNS).distinct()
 
 
 def sql_content_id(*exprs: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.shaping import expand_legs
+from tallybook.operators.shaping import expand_legs, spread
 from tallybook.plans.legs import QUEUE_SOURCE, as_ledger, distinct_legs, leg_id
 
 # Fields every transaction message must carry.
@@ -41,52 +41,68 @@ def message_date(text: Column) -> Column:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Adds the parsed fields and reject_reason (NULL for a valid message)."""
-    v = F.try_parse_json(F.col("body"))
-    values = F.from_json(F.col("body"), "map<string,string>")
+    """Adds the parsed fields and reject_reason (NULL for a valid message).
+
+    The body is parsed once per row into a VARIANT column (and once into a
+    string map for the empty-value rule); every rule then reads those columns.
+    """
+    parsed = spread(messages).select(
+        "message_id", "body", F.try_parse_json(F.col("body")).alias("_v"),
+        F.from_json(F.col("body"), "map<string,string>").alias("_m"))
+    v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing = missing | _field(v, name).isNull()
-    empty = F.exists(F.map_values(values), lambda x: x.isNull() | (x == ""))
+    empty = F.exists(F.map_values(F.col("_m")), lambda x: x.isNull() | (x == ""))
     bad_number = F.lit(False)
     for name in AMOUNT_FIELDS:
         bad_number = bad_number | ~F.coalesce(
             F.schema_of_variant(_field(v, name)).rlike(_NUMERIC_SCHEMA), F.lit(False))
-    amt = _field(v, "amt", "decimal(38,10)")
-    tn_dt = _field(v, "tn_dt", "string")
-    txn_date = message_date(tn_dt)
-    reason = (F.when(~is_object, F.lit("bad_json"))
-              .when(missing, F.lit("missing_field"))
-              .when(F.coalesce(empty, F.lit(True)), F.lit("empty_field"))
-              .when(bad_number, F.lit("bad_number"))
-              .when(F.coalesce(amt < 0, F.lit(True)), F.lit("negative_amount"))
-              .when(txn_date.isNull(), F.lit("bad_date")))
-    return messages.select(
-        "message_id", "body",
+    fields = parsed.select(
+        "message_id", "body", is_object.alias("_is_object"), missing.alias("_missing"),
+        empty.alias("_empty"), bad_number.alias("_bad_number"),
+        _field(v, "amt", "decimal(38,10)").alias("_amt"),
+        message_date(_field(v, "tn_dt", "string")).alias("txn_date"),
         _field(v, "Txn_no", "string").alias("voucher_code"),
         _field(v, "tn_rf_id", "string").alias("source_system_txn_id"),
-        txn_date.alias("txn_date"),
         *[F.round(_field(v, n, "decimal(38,10)"), 2).cast("decimal(18,2)").alias(n)
-          for n in AMOUNT_FIELDS],
-        reason.alias("reject_reason"))
+          for n in AMOUNT_FIELDS])
+    reason = (F.when(~F.col("_is_object"), F.lit("bad_json"))
+              .when(F.col("_missing"), F.lit("missing_field"))
+              .when(F.coalesce(F.col("_empty"), F.lit(True)), F.lit("empty_field"))
+              .when(F.col("_bad_number"), F.lit("bad_number"))
+              .when(F.coalesce(F.col("_amt") < 0, F.lit(True)), F.lit("negative_amount"))
+              .when(F.col("txn_date").isNull(), F.lit("bad_date")))
+    return fields.select("message_id", "body", "voucher_code", "source_system_txn_id",
+                         "txn_date", *AMOUNT_FIELDS, reason.alias("reject_reason"))
 
 
 def message_legs(classified: DataFrame) -> DataFrame:
     """Three credit legs per valid message, deduplicated by content."""
-    valid = classified.filter(F.col("reject_reason").isNull()).select(
+    rows = classified.select(
         "voucher_code", F.lit("C").alias("txn_type"), "txn_date",
         F.lit(QUEUE_SOURCE).cast("int").alias("source_system_id"), "source_system_txn_id",
-        *AMOUNT_FIELDS)
-    legs = expand_legs(valid, MESSAGE_LEGS).drop(*AMOUNT_FIELDS).withColumn("txn_id", leg_id())
+        *AMOUNT_FIELDS, "reject_reason")
+    legs = (expand_legs(rows, MESSAGE_LEGS, only_when=F.col("reject_reason").isNull())
+            .drop(*AMOUNT_FIELDS, "reject_reason").withColumn("txn_id", leg_id()))
     return distinct_legs(as_ledger(legs))
 
 
 def dead_letters(classified: DataFrame) -> DataFrame:
-    """Invalid messages once per message_id (redeliveries are exact copies)."""
-    return (classified.filter(F.col("reject_reason").isNotNull())
-            .select("message_id", "body", "reject_reason")
-            .dropDuplicates(["message_id"]))
+    """Invalid messages once per message_id. A redelivery is an exact copy, so
+    distinct rows are one per message_id, and the de-duplication stays a hash
+    aggregate that collapses copies before the shuffle.
+
+    Invalid rows are emitted by a generator yielding zero or one row rather
+    than by a filter: Catalyst would push a filter on the reason below the
+    repartition and re-evaluate the JSON rules inside the scan.
+    """
+    reason = F.col("reject_reason")
+    return (classified.select("message_id", "body",
+                              F.explode(F.when(reason.isNotNull(), F.array(reason)))
+                              .alias("reject_reason"))
+            .distinct())
 
 
 def ingest_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -68,22 +68,22 @@ def best_strike_rate_innings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "parquet_feed")
-    return feeds.accepted_legs(feeds.feed_legs(feed, feeds.PARQUET_FEED, AS_OF))
+    return feeds.accepted_legs(feed, feeds.PARQUET_FEED, AS_OF)
 
 
 def avro_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "avro_feed")
-    return feeds.accepted_legs(feeds.feed_legs(feed, feeds.AVRO_FEED, AS_OF))
+    return feeds.accepted_legs(feed, feeds.AVRO_FEED, AS_OF)
 
 
 def parquet_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "parquet_feed")
-    return feeds.rejected_legs(feeds.feed_legs(feed, feeds.PARQUET_FEED, AS_OF))
+    return feeds.rejected_legs(feed, feeds.PARQUET_FEED, AS_OF)
 
 
 def avro_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "avro_feed")
-    return feeds.rejected_legs(feeds.feed_legs(feed, feeds.AVRO_FEED, AS_OF))
+    return feeds.rejected_legs(feed, feeds.AVRO_FEED, AS_OF)
 
 
 def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,12 +120,13 @@ def test_feed_date_rules(spark):
     feed = parquet_feed(spark, ["31-Dec-20", "01-Jan-21", "05-Jan-98", "31-Feb-20", None, "31-DEC-20"])
     legs = feeds.feed_legs(feed, feeds.PARQUET_FEED, AS_OF)
     got = {(r.voucher_code, r.reject_reason) for r in legs.collect()}
+    assert legs.count() == 18
     assert got == {("V0", None), ("V1", "future_date"), ("V2", "future_date"),
                    ("V3", "bad_date"), ("V4", "bad_date"), ("V5", "bad_date")}
-    accepted = feeds.accepted_legs(legs).collect()
+    accepted = feeds.accepted_legs(feed, feeds.PARQUET_FEED, AS_OF).collect()
     assert sorted((r.acc_no, r.txn_amt) for r in accepted) == [
         ("A101", Decimal("100.00")), ("A102", Decimal("5.00")), ("A103", Decimal("1.00"))]
-    assert feeds.rejected_legs(legs).count() == 15
+    assert feeds.rejected_legs(feed, feeds.PARQUET_FEED, AS_OF).count() == 15
 
 
 def test_repeated_feed_rows_post_once(spark):
