@@ -61,6 +61,8 @@ def spread(df: DataFrame) -> DataFrame:
     small file that Spark cannot split (one row group) would otherwise parse on
     a single core, so it is round-robin repartitioned to the default parallelism.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from tallybook.plans import (accounts, batting, bowling, feeds, innings, landing, ledger,
+from tallybook.plans import (accounts, batting, bowling, feeds, innings, jobs, landing, ledger,
                              match_sheet, messages, players, search, vouchers)
+from tallybook.session import run_dir
 from tallybook.sources.tables import read_table
 
 AS_OF = dt.date(2024, 12, 31)
@@ -338,3 +339,27 @@ def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toss_and_chase_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_sheet.toss_and_chase_by_venue(read_table(spark, data_dir, "matches"))
+
+
+# Jobs that write their outputs under a fresh folder of the shared folder.
+
+def batting_bowling_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "batting_bowling_reports")
+    return jobs.run_reports(*_cricket(spark, data_dir), out, jobs.BATTING_BOWLING_REPORTS)
+
+
+def spell_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "spell_reports")
+    return jobs.run_reports(*_cricket(spark, data_dir), out, jobs.SPELL_REPORTS)
+
+
+def deliveries_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.quality_check_job(*_cricket(spark, data_dir), run_dir(spark, "quality_check"))
+
+
+def ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ledger_build_job(read_table(spark, data_dir, "parquet_feed"),
+                                 read_table(spark, data_dir, "avro_feed"),
+                                 read_table(spark, data_dir, "queue_messages"),
+                                 read_table(spark, data_dir, "vouchers"),
+                                 run_dir(spark, "ledger") + "/ledger", AS_OF)
