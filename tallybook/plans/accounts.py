@@ -110,3 +110,6 @@ SELECT s.request_id, s.search_key, a.acc_no IS NOT NULL AS found, a.acc_desc AS
 FROM search_requests s LEFT JOIN accounts a ON s.search_key = a.acc_no
 WHERE s.target = 'account'
 """
+
+# The streamed master ends equal to applying all requests at once.
+ACCOUNT_CHANGES_STREAM_SQL = ACCOUNT_MASTER_MAINTENANCE_SQL

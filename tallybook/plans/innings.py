@@ -359,7 +359,7 @@ WHERE iswicketdelivery = 1 AND fielders_involved IS NOT NULL AND fielders_involv
 GROUP BY fielders_involved
 """
 
-DELIVERIES_QUALITY_FINDINGS_SQL = """
+DELIVERIES_QUALITY_CHECK_SQL = """
 WITH k AS (
   SELECT id, innings, overs, ballnumber, count(*) AS occurrences, any_value(extra_type) AS extra_type,
          any_value(kind) AS kind, any_value(total_run) AS total_run,

@@ -86,3 +86,21 @@ def ledger_build_job(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messag
     legs = ledger.build_ledger(parquet_feed, avro_feed, queue_messages, vouchers, as_of)
     append_new(legs, ledger_path, "txn_id", LEDGER_SCHEMA)
     return legs.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+
+
+# Reference SQL (DuckDB dialect) for the job manifests: rows per report and season.
+
+def _manifest_sql(reports: list[tuple[str, Report, str]]) -> str:
+    import importlib
+
+    parts = []
+    for name, report, _ in reports:
+        module = importlib.import_module(report.__module__)
+        sql = getattr(module, f"{name.upper()}_SQL")
+        parts.append(f"SELECT '{name}' AS report, CAST(season AS VARCHAR) AS season, "
+                     f"count(*) AS row_count FROM ({sql}) GROUP BY season")
+    return " UNION ALL ".join(parts)
+
+
+BATTING_BOWLING_REPORTS_JOB_SQL = _manifest_sql(BATTING_BOWLING_REPORTS)
+SPELL_REPORTS_JOB_SQL = _manifest_sql(SPELL_REPORTS)

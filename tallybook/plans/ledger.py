@@ -260,3 +260,6 @@ SELECT source, reject_reason, count(*) AS rejected FROM (
   UNION ALL SELECT 'voucher', reject_reason FROM ({vouchers.VOUCHER_LINE_REJECTS_SQL})) t
 GROUP BY ALL
 """
+
+# The streamed balances publish exactly the batch totals over all sources.
+STREAMING_ACCOUNT_BALANCES_SQL = SIGNED_ACCOUNT_TOTALS_SQL

@@ -171,3 +171,17 @@ FROM l
 
 
 QUEUE_MESSAGE_LEGS_SQL = _legs_sql()
+
+# The streamed ingest stores exactly the batch legs.
+QUEUE_MESSAGE_INGEST_SQL = QUEUE_MESSAGE_LEGS_SQL
+
+MESSAGE_COUNTS_HOURLY_SQL = _classified_sql() + """
+, ids AS (SELECT DISTINCT message_id, reject_reason IS NULL AS valid FROM c),
+rows AS (SELECT message_id, date_trunc('hour', timezone('UTC', sent_at)) AS hour FROM queue_messages),
+per_id AS (SELECT DISTINCT r.message_id, r.hour, i.valid FROM rows r JOIN ids i USING (message_id))
+SELECT a.hour, a.messages, d.distinct_messages, d.valid, d.invalid,
+       a.messages - d.distinct_messages AS redelivered
+FROM (SELECT hour, count(*) AS messages FROM rows GROUP BY hour) a
+JOIN (SELECT hour, count(*) AS distinct_messages, count(*) FILTER (WHERE valid) AS valid,
+             count(*) FILTER (WHERE NOT valid) AS invalid FROM per_id GROUP BY hour) d USING (hour)
+"""

@@ -282,11 +282,6 @@ def approx_distinct_players_per_season(spark: SparkSession, data_dir: str) -> Da
     return innings.approx_distinct_players_per_season(*_cricket(spark, data_dir))
 
 
-def deliveries_quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine rows of the ball-by-ball quality check (nothing written)."""
-    return innings.quality_check(*_cricket(spark, data_dir))[1]
-
-
 def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.batter_vs_bowler(read_table(spark, data_dir, "deliveries"))
 
@@ -363,3 +358,62 @@ def ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "queue_messages"),
                                  read_table(spark, data_dir, "vouchers"),
                                  run_dir(spark, "ledger") + "/ledger", AS_OF)
+
+
+# Streams, run over the whole table with an availableNow trigger.
+
+def queue_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the queue table into a fresh ledger and returns the stored legs."""
+    from tallybook.plans.legs import LEDGER_SCHEMA
+    from tallybook.streaming import ledger_streams as ls
+    from tallybook.streaming.sources import run_until_done, table_stream
+
+    base = run_dir(spark, "queue_ingest")
+    query = ls.start_queue_ingest(table_stream(spark, data_dir, "queue_messages"),
+                                  f"{base}/ledger", f"{base}/dead_letters", f"{base}/checkpoint")
+    run_until_done(query)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{base}/ledger")
+
+
+def streaming_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams all four sources and returns the latest published totals."""
+    from tallybook.sources.sinks import VersionedTable
+    from tallybook.streaming import ledger_streams as ls
+    from tallybook.streaming.sources import run_until_done, table_stream
+
+    base = run_dir(spark, "balances")
+    totals = VersionedTable(spark, f"{base}/totals")
+    query = ls.start_balances(*[table_stream(spark, data_dir, n) for n in
+                                ("parquet_feed", "avro_feed", "queue_messages", "vouchers")],
+                              f"{base}/ledger", totals, f"{base}/checkpoint", AS_OF)
+    run_until_done(query)
+    return totals.read(schema=ls.TOTALS_SCHEMA)
+
+
+def message_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the queue table and returns the latest hourly counts."""
+    from tallybook.sources.sinks import VersionedTable
+    from tallybook.streaming import maintenance as mt
+    from tallybook.streaming.sources import run_until_done, table_stream
+
+    base = run_dir(spark, "hourly_counts")
+    counts = VersionedTable(spark, f"{base}/counts")
+    query = mt.start_hourly_counts(table_stream(spark, data_dir, "queue_messages"),
+                                   f"{base}/seen", counts, f"{base}/checkpoint")
+    run_until_done(query)
+    return counts.read(schema=mt.HOURLY_SCHEMA)
+
+
+def account_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams account requests onto the master and returns the current master."""
+    from tallybook.sources.sinks import VersionedTable
+    from tallybook.streaming import maintenance as mt
+    from tallybook.streaming.sources import run_until_done, table_stream
+
+    base = run_dir(spark, "account_changes")
+    state = VersionedTable(spark, f"{base}/state")
+    query = mt.start_account_changes(table_stream(spark, data_dir, "account_requests"),
+                                     read_table(spark, data_dir, "accounts"), state,
+                                     f"{base}/checkpoint")
+    run_until_done(query)
+    return mt.current_master(state)

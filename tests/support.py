@@ -11,7 +11,7 @@ import duckdb
 TABLES = ["deliveries", "matches", "parquet_feed", "avro_feed", "queue_messages", "file_events",
           "accounts", "account_requests", "vouchers", "search_requests"]
 
-PLAN_MODULES = ["batting", "bowling", "feeds", "messages", "vouchers", "ledger", "accounts",
+PLAN_MODULES = ["batting", "bowling", "feeds", "messages", "vouchers", "ledger", "accounts", "jobs",
                 "search", "landing", "innings", "players", "match_sheet"]
 
 
