@@ -147,6 +147,17 @@ def top_turnover_monthly(legs: DataFrame, top: int = 10) -> DataFrame:
             .select("month", F.col("rank").cast("int"), "acc_no", "turnover", "legs"))
 
 
+def link_components(legs: DataFrame) -> DataFrame:
+    """Accounts connected through shared vouchers (same code and date), as
+    connected components named by their smallest account, with their size."""
+    from tallybook.operators.iterative import connected_components
+
+    members = legs.select("acc_no", F.struct("voucher_code", "txn_date").alias("voucher"))
+    comps = connected_components(members, "acc_no", "voucher")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comps.join(sizes, "component").select("acc_no", "component", "size")
+
+
 def approx_distinct_per_month(legs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month: exact legs and HyperLogLog++ estimates of distinct accounts and
     source references (relative standard deviation `rsd`)."""
@@ -261,5 +272,18 @@ SELECT source, reject_reason, count(*) AS rejected FROM (
 GROUP BY ALL
 """
 
+ACCOUNT_LINK_COMPONENTS_SQL = VOUCHER_LEGS_CTE + """
+, e AS (SELECT DISTINCT acc_no, voucher_code, txn_date FROM ledger),
+adj AS (SELECT DISTINCT a.acc_no AS src, b.acc_no AS dst
+        FROM e a JOIN e b ON a.voucher_code = b.voucher_code
+                         AND a.txn_date IS NOT DISTINCT FROM b.txn_date),
+reach AS (SELECT * FROM adj),
+closure AS (
+  WITH RECURSIVE r(src, dst) AS (SELECT src, dst FROM adj
+                                UNION SELECT r.src, adj.dst FROM r JOIN adj ON r.dst = adj.src)
+  SELECT src, min(dst) AS component FROM r GROUP BY src)
+SELECT src AS acc_no, component, count(*) OVER (PARTITION BY component) AS size FROM closure
+"""
+
 # The streamed balances publish exactly the batch totals over all sources.
 STREAMING_ACCOUNT_BALANCES_SQL = SIGNED_ACCOUNT_TOTALS_SQL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 
 from tallybook.plans import (accounts, batting, bowling, feeds, innings, jobs, landing, ledger,
-                             match_sheet, messages, players, search, vouchers)
+                             match_sheet, messages, models, players, search, vouchers)
 from tallybook.session import run_dir
 from tallybook.sources.tables import read_table
 
@@ -417,3 +417,17 @@ def account_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                      f"{base}/checkpoint")
     run_until_done(query)
     return mt.current_master(state)
+
+
+# Iterated and learned measures.
+
+def account_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.link_components(voucher_posting(spark, data_dir))
+
+
+def player_ratings_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.player_ratings(read_table(spark, data_dir, "deliveries"))
+
+
+def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.chase_win_probability(*_cricket(spark, data_dir))
