@@ -10,6 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Selects, renames and casts by a list of (source, source type, target,
+    target type); columns not listed are dropped."""
+    return df.select(*[F.col(src).cast(dst_type).alias(dst) for src, _, dst, dst_type in mapping])
+
+
+def typed_as(df: DataFrame, ddl: str) -> DataFrame:
+    """`df` cast to the columns and types of a DDL schema string."""
+    schema = df.sparkSession.createDataFrame([], ddl).schema
+    return apply_mapping(df, [(f.name, "", f.name, f.dataType.simpleString()) for f in schema])
+
+
 def expand_legs(df: DataFrame, legs: Sequence[tuple[str, Column | str]],
                 amount_type: str = "decimal(18,2)", only_when: Column | None = None) -> DataFrame:
     """One output row per (input row, leg): adds acc_no and txn_amt.

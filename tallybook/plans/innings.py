@@ -53,14 +53,21 @@ def _innings_runs(deliveries: DataFrame) -> DataFrame:
 
 
 def venue_first_innings_scores(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Average, lowest and highest first-innings totals per venue and season."""
-    first = _innings_runs(deliveries).filter(F.col("innings") == 1)
-    return (first.join(match_sheet(matches, ["id", "venue", "season"]), "id")
-            .groupBy("venue", "season")
-            .agg(F.count(F.lit(1)).alias("innings_count"),
-                 F.avg("total").cast("double").alias("avg_total"),
-                 F.min("total").cast("bigint").alias("min_total"),
-                 F.max("total").cast("bigint").alias("max_total")))
+    """Average, lowest and highest first-innings totals per venue and season.
+
+    A chain of Spark SQL CTEs over the two DataFrames: distinct balls, first
+    innings totals, then the per-venue figures.
+    """
+    return deliveries.sparkSession.sql("""
+        WITH balls AS (
+          SELECT DISTINCT id, innings, overs, ballnumber, total_run FROM {deliveries}),
+        firsts AS (
+          SELECT id, sum(total_run) AS total FROM balls WHERE innings = 1 GROUP BY id),
+        placed AS (
+          SELECT m.venue, m.season, f.total FROM firsts f JOIN {matches} m ON f.id = m.id)
+        SELECT venue, season, count(*) AS innings_count, CAST(avg(total) AS DOUBLE) AS avg_total,
+               CAST(min(total) AS BIGINT) AS min_total, CAST(max(total) AS BIGINT) AS max_total
+        FROM placed GROUP BY venue, season""", deliveries=deliveries, matches=matches)
 
 
 def approx_innings_score_quantiles(deliveries: DataFrame, matches: DataFrame,

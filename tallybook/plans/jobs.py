@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.plans import batting, bowling, feeds, innings, ledger
+from tallybook.operators.shaping import typed_as
+from tallybook.plans.landing import route_files
 from tallybook.plans.legs import LEDGER_SCHEMA
 from tallybook.sources.sinks import append_new, write_partitioned
 from tallybook.sources.tables import SCHEMAS
@@ -50,10 +52,8 @@ def run_reports(deliveries: DataFrame, matches: DataFrame, out_dir: str,
     persisted while it is written and counted, so it is computed once.
     """
     spark = deliveries.sparkSession
-    d = deliveries.select([F.col(f.name).cast(f.dataType) for f in
-                           spark.createDataFrame([], SCHEMAS["deliveries"]).schema])
-    m = matches.select([F.col(f.name).cast(f.dataType) for f in
-                        spark.createDataFrame([], SCHEMAS["matches"]).schema])
+    d = typed_as(deliveries, SCHEMAS["deliveries"])
+    m = typed_as(matches, SCHEMAS["matches"])
     manifests = []
     for name, report, fmt in reports:
         df = report(d, m).persist(StorageLevel.MEMORY_AND_DISK)
@@ -78,6 +78,46 @@ def quality_check_job(deliveries: DataFrame, matches: DataFrame, out_dir: str) -
     return deliveries.sparkSession.read.parquet(f"{base}/quarantine")
 
 
+FEED_REJECT_SCHEMA = LEDGER_SCHEMA + ", raw_date string, reject_reason string"
+
+
+def ingest_feed_job(feed: DataFrame, layout: feeds.FeedLayout, ledger_path: str,
+                    rejects_path: str, as_of: dt.date = feeds.DEFAULT_AS_OF) -> int:
+    """Posts a batch of landing-feed rows: appends accepted legs to the ledger and
+    rejected legs, with the reason, to a CSV rejects folder with a header. Both
+    appends skip rows already stored, so rerunning a file changes nothing.
+    Returns the number of legs newly added to the ledger."""
+    accepted, rejected = feeds.ingest_feed(feed, layout, as_of)
+    added = append_new(accepted, ledger_path, "txn_id", LEDGER_SCHEMA)
+    keyed = rejected.withColumn("reject_key", F.sha2(F.to_json(F.struct(*rejected.columns)), 256))
+    append_new(keyed, rejects_path, "reject_key", FEED_REJECT_SCHEMA + ", reject_key string",
+               fmt="csv")
+    return added
+
+
+def ingest_routed_files(file_events: DataFrame, parquet_feed: DataFrame, avro_feed: DataFrame,
+                        ledger_path: str, rejects_path: str, unsupported_path: str,
+                        as_of: dt.date = feeds.DEFAULT_AS_OF) -> DataFrame:
+    """Routes storage notifications and ingests the rows of every routed file.
+
+    Each feed's rows are kept when their file_name is the decoded key of an
+    event routed to that feed (a semi-join, so events never multiply rows);
+    events for unsupported files are appended to `unsupported_path` instead of
+    failing the run. Returns the per-route event counts.
+    """
+    routed = route_files(file_events).withColumn(
+        "file_name", F.regexp_replace("uri", r"^s3://[^/]*/", ""))
+    for layout, feed in ((feeds.PARQUET_FEED, parquet_feed), (feeds.AVRO_FEED, avro_feed)):
+        keys = routed.filter(F.col("route") == layout.name).select("file_name").distinct()
+        ingest_feed_job(feed.join(keys, "file_name", "left_semi"), layout, ledger_path,
+                        f"{rejects_path.rstrip('/')}/{layout.name}", as_of)
+    unsupported = routed.filter(F.col("route") == "unsupported").select(
+        "event_id", "event_time", "uri")
+    append_new(unsupported, unsupported_path, "event_id",
+               "event_id bigint, event_time timestamp, uri string")
+    return routed.groupBy("route").agg(F.count(F.lit(1)).alias("events"))
+
+
 def ledger_build_job(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messages: DataFrame,
                      vouchers: DataFrame, ledger_path: str,
                      as_of: dt.date = feeds.DEFAULT_AS_OF) -> DataFrame:

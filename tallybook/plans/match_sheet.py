@@ -26,11 +26,20 @@ def match_sheet_clean(matches: DataFrame) -> DataFrame:
 
 
 def player_of_match_awards(matches: DataFrame) -> DataFrame:
-    """Player-of-the-match awards per player and season, most first."""
-    awards = (matches.filter(F.col("player_of_match").isNotNull())
-              .groupBy("season", F.col("player_of_match").alias("player"))
-              .agg(F.count(F.lit(1)).alias("awards")))
-    return rank_within(awards, ["season"], [F.col("awards").desc(), F.col("player").asc()])
+    """Player-of-the-match awards per player and season, most first.
+
+    Written in Spark SQL over the DataFrame, which Spark binds as a relation
+    for this query only (no session-wide view is registered).
+    """
+    return matches.sparkSession.sql("""
+        WITH awards AS (
+          SELECT season, player_of_match AS player, count(*) AS awards
+          FROM {matches} WHERE player_of_match IS NOT NULL
+          GROUP BY season, player_of_match)
+        SELECT season, player, awards,
+               CAST(row_number() OVER (PARTITION BY season ORDER BY awards DESC, player) AS BIGINT)
+                 AS pos
+        FROM awards""", matches=matches)
 
 
 def team_season_standings(matches: DataFrame) -> DataFrame:
@@ -49,15 +58,18 @@ def team_season_standings(matches: DataFrame) -> DataFrame:
 
 
 def head_to_head_records(matches: DataFrame) -> DataFrame:
-    """Results between every pair of teams that met, over all seasons."""
-    pairs = matches.select(F.least("team1", "team2").alias("team_a"),
-                           F.greatest("team1", "team2").alias("team_b"), "winningteam", "date")
-    return (pairs.groupBy("team_a", "team_b")
-            .agg(F.count(F.lit(1)).alias("matches"),
-                 count_when(F.col("winningteam") == F.col("team_a")).alias("a_wins"),
-                 count_when(F.col("winningteam") == F.col("team_b")).alias("b_wins"),
-                 count_when(F.col("winningteam") == "NA").alias("no_result"),
-                 F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    """Results between every pair of teams that met, over all seasons (Spark SQL)."""
+    return matches.sparkSession.sql("""
+        WITH pairs AS (
+          SELECT least(team1, team2) AS team_a, greatest(team1, team2) AS team_b,
+                 winningteam, date
+          FROM {matches})
+        SELECT team_a, team_b, count(*) AS matches,
+               count_if(winningteam = team_a) AS a_wins,
+               count_if(winningteam = team_b) AS b_wins,
+               count_if(winningteam = 'NA') AS no_result,
+               min(date) AS first_date, max(date) AS last_date
+        FROM pairs GROUP BY team_a, team_b""", matches=matches)
 
 
 def toss_and_chase_by_venue(matches: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ ledger table and versioned tables rewritten as a whole."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -33,27 +34,40 @@ def append_rejects(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("header", "true").csv(path)
 
 
-def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at `path`, or an empty frame of `schema` if none exists yet."""
+def stored_or_empty(spark: SparkSession, path: str, schema: str,
+                    fmt: str = "parquet") -> DataFrame:
+    """The table at `path` (Parquet, or CSV with a header), or an empty frame of
+    `schema` if none exists yet."""
     try:
+        if fmt == "csv":
+            return spark.read.schema(schema).option("header", "true").csv(path)
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def append_new(df: DataFrame, path: str, key: str, schema: str) -> DataFrame:
+def append_new(df: DataFrame, path: str, key: str, schema: str,
+               fmt: str = "parquet") -> int:
     """Appends the rows of `df` whose `key` is not stored at `path` yet.
 
     Keys are content ids, so an exact replay of a batch (a rerun, a file seen
     twice, a redelivered message) appends nothing. The stored keys are read as
-    one column and anti-joined, so the join shuffles only ids. Returns the rows
-    that were new. One writer per table at a time.
+    one column and anti-joined, so the join shuffles only ids. The new rows are
+    cached while written so the count returned costs no second pass. One writer
+    per table at a time.
     """
     spark = df.sparkSession
-    stored = stored_or_empty(spark, path, schema).select(key)
-    new = df.join(stored, key, "left_anti")
-    new.write.mode("append").parquet(path)
-    return new
+    stored = stored_or_empty(spark, path, schema, fmt).select(key)
+    new = (df.join(stored, key, "left_anti").select(*df.columns)
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        if fmt == "csv":
+            append_rejects(new, path)
+        else:
+            new.write.mode("append").parquet(path)
+        return new.count()
+    finally:
+        new.unpersist()
 
 
 class VersionedTable:

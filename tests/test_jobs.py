@@ -47,3 +47,29 @@ def test_ledger_build_rerun_adds_nothing(spark, sf001, scratch):
     assert first == second > 0
     stored = spark.read.schema(LEDGER_SCHEMA).parquet(path)
     assert stored.select("txn_id").distinct().count() == first
+
+
+def test_routed_files_are_ingested_once(spark, sf001, scratch):
+    from tallybook.plans import feeds
+
+    events = read_table(spark, sf001, "file_events")
+    pq, av = read_table(spark, sf001, "parquet_feed"), read_table(spark, sf001, "avro_feed")
+    paths = [os.path.join(scratch, p) for p in ("ledger", "rejects", "unsupported")]
+    counts = {r.route: r.events for r in jobs.ingest_routed_files(events, pq, av, *paths).collect()}
+    assert set(counts) <= {"parquet", "avro", "unsupported"}
+    stored = spark.read.schema(LEDGER_SCHEMA).parquet(paths[0])
+    routed_names = {r.object_key for r in events.collect()}
+    expected = (feeds.accepted_legs(pq.filter(F.col("file_name").isin(list(routed_names))),
+                                    feeds.PARQUET_FEED)
+                .unionByName(feeds.accepted_legs(av.filter(F.col("file_name").isin(list(routed_names))),
+                                                 feeds.AVRO_FEED)))
+    assert rows_of(stored.collect()) == rows_of(expected.collect())
+    rejects = read_csv(spark, os.path.join(paths[1], "parquet"), jobs.FEED_REJECT_SCHEMA + ", reject_key string")
+    first = rejects.count()
+    assert first > 0
+    # Running the same notifications again stores nothing new anywhere.
+    jobs.ingest_routed_files(events, pq, av, *paths)
+    assert spark.read.schema(LEDGER_SCHEMA).parquet(paths[0]).count() == stored.count()
+    assert read_csv(spark, os.path.join(paths[1], "parquet"),
+                    jobs.FEED_REJECT_SCHEMA + ", reject_key string").count() == first
+    assert spark.read.parquet(paths[2]).count() == counts.get("unsupported", 0)
