@@ -1,6 +1,16 @@
-"""Row numbering: per group, across a whole result, and running totals.
+"""Row numbering and running totals that never gather a group in one task.
 
-Orders always end in unique tie-breakers so that every number is deterministic.
+A window partitioned by a grouping key puts the whole group in one task; a
+season, an account or a month can hold a large share of the rows. Here rows
+are instead range-partitioned on (group, order), so a large group spans many
+tasks. Each row's position inside its block (a range partition's slice of one
+group) comes from the block itself, and the sizes or totals of earlier blocks
+of the same group, a table with one row per block, supply the offset.
+
+The range-partitioned rows are written to the shared checkpoint folder before
+they are numbered, so both uses of them see the same partitions (recomputing
+a range exchange could sample different bounds) and a lost executor never
+renumbers rows. Orders must end in keys that make them total.
 """
 
 from __future__ import annotations
@@ -10,48 +20,76 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.iterative import cut_lineage
+from tallybook.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def _ranged_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column],
+                   partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on (by, order), checkpointed, with the
+    block coordinates _part (range partition) and _local (index in partition)."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by] + list(order)
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = cut_lineage(ranged)
+    return (ranged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+            .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+            .drop("_mid"))
+
+
+def _attach(rows: DataFrame, blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    cond = [rows["_part"] == blocks["_part"]] + [rows[c].eqNullSafe(blocks[c]) for c in by]
+    return rows.join(blocks, cond).drop(blocks["_part"]).drop(*[blocks[c] for c in by])
+
+
+def _earlier_blocks(by: Sequence[str]):
+    w = Window.partitionBy(*by) if by else Window
+    return w.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column],
+                name: str, partitions: int | None = None) -> DataFrame:
+    """Numbers rows from 1 within each `by` group in `order` (row_number)."""
+    rows = _ranged_blocks(df, by, order, partitions)
+    blocks = rows.groupBy("_part", *by).agg(F.min("_local").alias("_first"),
+                                            F.count(F.lit(1)).alias("_n"))
+    blocks = blocks.withColumn("_offset",
+                               F.coalesce(F.sum("_n").over(_earlier_blocks(by)), F.lit(0)))
+    out = _attach(rows, blocks.drop("_n"), by)
+    out = out.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1)
+                         .cast("bigint"))
+    return out.drop("_part", "_local", "_first", "_offset")
+
+
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                 name: str = "pos") -> DataFrame:
-    """Numbers rows from 1 within each `by` group in `order` (row_number)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    """Numbers rows from 1 within each `by` group in `order`."""
+    return number_rows(df, by, order, name)
 
 
 def rank_global(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Numbers all rows from 1 in `order` without moving them into one task.
-
-    Rows are range-partitioned and sorted on `order`; each row's number is its
-    index within its partition plus the sizes of all earlier partitions. The
-    sizes table has one row per partition, so it is small by construction.
-    The sorted rows are checkpointed (reliably, to spark.checkpoint.dir) so that
-    both passes see the same partitions: recomputing a range exchange could
-    sample different bounds and move rows between partitions.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
-    with_part = (ranged
-                 .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-                 .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    out = (with_part.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-           .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")))
-    return out.drop("_mid", "_part", "_local", "_offset")
+    """Numbers all rows from 1 in `order`, in parallel."""
+    return number_rows(df, [], order, name, partitions)
 
 
 def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column],
-                  value: Column, name: str) -> DataFrame:
-    """Cumulative sum of `value` within `by`, over this row and all before it."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                            Window.currentRow)
-    return df.withColumn(name, F.sum(value).over(w))
+                  value: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """Cumulative sum of `value` within `by`, over this row and all before it in
+    `order`. Each block is summed in its own task and offset by the totals of
+    the group's earlier blocks."""
+    rows = _ranged_blocks(df.withColumn("_v", value), by, order, partitions)
+    local = (Window.partitionBy("_part", *by).orderBy("_local")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_cum", F.sum("_v").over(local))
+    blocks = rows.groupBy("_part", *by).agg(F.sum("_v").alias("_t"))
+    blocks = blocks.withColumn("_offset", F.sum("_t").over(_earlier_blocks(by))).drop("_t")
+    out = _attach(rows, blocks, by)
+    total = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_cum")
+    return (out.withColumn(name, total.cast(df.select(value).schema[0].dataType))
+            .drop("_v", "_cum", "_part", "_local", "_offset"))

@@ -126,13 +126,19 @@ def repeated_references(legs: DataFrame) -> DataFrame:
 
 
 def running_balance(legs: DataFrame) -> DataFrame:
-    """Each account's signed balance after every leg, in date then id order."""
+    """Each account's signed balance after every leg, in date then id order.
+
+    A busy account (the cash account is on a large share of voucher lines) is
+    split over many tasks by running_total rather than summed in one window.
+    """
+    from tallybook.operators.ranking import running_total
+
     signed = F.when(F.col("txn_type") == "D", F.col("txn_amt")).otherwise(-F.col("txn_amt"))
-    w = (Window.partitionBy("acc_no").orderBy("txn_date", "txn_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = legs.select("acc_no", "txn_id", "txn_date",
                        signed.cast("decimal(18,2)").alias("signed_amt"))
-    return rows.withColumn("running_balance", F.sum("signed_amt").over(w).cast(MONEY))
+    out = running_total(rows, ["acc_no"], [F.col("txn_date").asc(), F.col("txn_id").asc()],
+                        F.col("signed_amt").cast(MONEY), "running_balance")
+    return out.select("acc_no", "txn_id", "txn_date", "signed_amt", "running_balance")
 
 
 def top_turnover_monthly(legs: DataFrame, top: int = 10) -> DataFrame:
