@@ -79,6 +79,16 @@ def season_year(season: Column | str) -> Column:
     return out.otherwise(s.try_cast("int"))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_c(ts)) / 3600) * 3600)
+
+
 def iso_date(text: Column | str) -> Column:
     """A yyyy-MM-dd string as a date; NULL when the text is not a real date."""
     t = _c(text)

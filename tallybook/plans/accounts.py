@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.ranking import number_rows
+
 MASTER_COLUMNS = ["acc_no", "acc_desc", "acc_name", "acc_type"]
 UPSERT_ACTIONS = ["put", "update"]
 
@@ -51,10 +53,14 @@ def history(accounts: DataFrame, requests: DataFrame) -> DataFrame:
                               F.col("description").alias("acc_desc"),
                               F.col("accountName").alias("acc_name"),
                               F.col("acctType").alias("acc_type"), "request_id", "action")
-    events = initial.unionByName(changes)
-    w = Window.partitionBy("acc_no").orderBy("request_id")
-    versions = (events.withColumn("valid_to_request", F.lead("request_id").over(w))
-                .filter(F.col("action") != "delete"))
+    events = number_rows(initial.unionByName(changes), ["acc_no"], [F.col("request_id").asc()],
+                         "seq")
+    # The next event on the same account closes a version; joining on the
+    # unique (account, sequence number) keeps a busy account spread out.
+    following = events.select("acc_no", (F.col("seq") - 1).alias("seq"),
+                              F.col("request_id").alias("valid_to_request"))
+    versions = (events.filter(F.col("action") != "delete")
+                .join(following, ["acc_no", "seq"], "left"))
     return versions.select(*MASTER_COLUMNS, F.col("request_id").alias("valid_from_request"),
                            "valid_to_request",
                            F.col("valid_to_request").isNull().alias("is_current"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import object_uri, route_label
+from tallybook.functions.columns import object_uri, route_label, utc_date
 
 
 def route_files(file_events: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def route_files(file_events: DataFrame) -> DataFrame:
 def daily_volume(file_events: DataFrame) -> DataFrame:
     """Files and bytes landing per UTC day and route."""
     events = file_events.distinct().select(
-        F.to_date("event_time").alias("day"),
+        utc_date("event_time").alias("day"),
         route_label(object_uri("bucket", "object_key")).alias("route"), "size_bytes")
     return events.groupBy("day", "route").agg(F.count(F.lit(1)).alias("files"),
                                               F.sum("size_bytes").alias("bytes"))

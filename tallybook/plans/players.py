@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import count_when, rate
-from tallybook.operators.ranking import rank_global
+from tallybook.operators.ranking import number_rows, rank_global, running_total
 from tallybook.plans.balls import (BOWLER_WICKET_KINDS, bowler_wicket, conceded_runs,
                                    distinct_balls, extra_in, legal_ball, match_sheet, phase)
 from tallybook.plans.batting import batter_match_totals
@@ -84,26 +84,40 @@ def _batter_match_runs(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return per_match.join(match_sheet(matches, ["id", "date"]), "id")
 
 
-def batter_rolling_form(deliveries: DataFrame, matches: DataFrame, window: int = 5) -> DataFrame:
-    """Runs per match with the mean of the last `window` matches, in date order."""
+def _career_sequence(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per batter and match (date, then id order): match_seq and career runs so far.
+
+    Numbering and running sums use range-partitioned blocks, so a batter with
+    a very long career is not gathered in one task.
+    """
     rows = _batter_match_runs(deliveries, matches)
-    w = Window.partitionBy("batter").orderBy("date", "id")
-    frame = w.rowsBetween(-(window - 1), Window.currentRow)
-    return rows.select(F.col("batter").alias("player"), F.col("id").alias("match_id"),
-                       F.col("date").alias("match_date"),
-                       F.row_number().over(w).cast("bigint").alias("match_seq"), "runs",
-                       F.avg("runs").over(frame).cast("double").alias("form5"),
-                       F.count(F.lit(1)).over(frame).cast("bigint").alias("matches_in_window"))
+    order = [F.col("date").asc(), F.col("id").asc()]
+    seq = number_rows(rows, ["batter"], order, "match_seq")
+    return running_total(seq, ["batter"], order, F.col("runs"), "cum")
+
+
+def batter_rolling_form(deliveries: DataFrame, matches: DataFrame, window: int = 5) -> DataFrame:
+    """Runs per match with the mean of the last `window` matches, in date order.
+
+    The window sum is the career total now minus the total `window` matches
+    earlier, found by joining on (batter, match_seq), a unique key.
+    """
+    rows = _career_sequence(deliveries, matches)
+    earlier = rows.select("batter", (F.col("match_seq") + window).alias("match_seq"),
+                          F.col("cum").alias("cum_before"))
+    joined = rows.join(earlier, ["batter", "match_seq"], "left")
+    used = F.least(F.col("match_seq"), F.lit(window))
+    return joined.select(
+        F.col("batter").alias("player"), F.col("id").alias("match_id"),
+        F.col("date").alias("match_date"), "match_seq", "runs",
+        ((F.col("cum") - F.coalesce("cum_before", F.lit(0))) / used).cast("double").alias("form5"),
+        used.cast("bigint").alias("matches_in_window"))
 
 
 def career_run_milestones(deliveries: DataFrame, matches: DataFrame,
                           step: int = 1000) -> DataFrame:
     """The match where each batter's career runs first reached each multiple of `step`."""
-    rows = _batter_match_runs(deliveries, matches)
-    w = Window.partitionBy("batter").orderBy("date", "id")
-    cum = (rows.withColumn("match_seq", F.row_number().over(w).cast("bigint"))
-           .withColumn("cum", F.sum("runs").over(w.rowsBetween(Window.unboundedPreceding,
-                                                                Window.currentRow))))
+    cum = _career_sequence(deliveries, matches)
     lo = F.floor((F.col("cum") - F.col("runs")) / step) + 1
     hi = F.floor(F.col("cum") / step)
     reached = (cum.filter(hi >= lo)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.columns import utc_date
 from tallybook.plans.accounts import lookup
 from tallybook.plans.legs import LEDGER_COLUMNS
 
@@ -38,7 +39,7 @@ def hit_rate(search_requests: DataFrame, accounts: DataFrame, ledger: DataFrame)
     hits = account_hits.unionByName(voucher_hits).groupBy("request_id").agg(
         F.max(F.col("found").cast("int")).alias("hit"))
     rows = search_requests.join(hits, "request_id", "left").select(
-        F.to_date("requested_at").alias("day"), "target",
+        utc_date("requested_at").alias("day"), "target",
         F.coalesce("hit", F.lit(0)).alias("hit"))
     return (rows.groupBy("day", "target")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("hit").cast("bigint").alias("hits"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.functions.columns import utc_hour
 from tallybook.operators.shaping import union_all
 from tallybook.plans import messages
 from tallybook.plans.accounts import MASTER_COLUMNS
@@ -42,7 +43,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, seen_path: str,
     spark = batch.sparkSession
     classified = messages.classify_messages(batch).select(
         "message_id", F.col("reject_reason").isNull().alias("valid"))
-    rows = batch.select("message_id", F.date_trunc("hour", "sent_at").alias("hour"))
+    rows = batch.select("message_id", utc_hour("sent_at").alias("hour"))
     per_row = rows.join(classified.distinct(), "message_id")
     arrivals = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"))
     ids = per_row.select("message_id", "hour", "valid").distinct().withColumn(
