@@ -6,11 +6,11 @@ because the leaderboards differ on them (see each function).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import (count_when, decimal_rate, opponent, rate,
-                                         season_year, short_date_label, iso_date, sum_when)
+from tallybook.functions.columns import (count_when, decimal_rate, iso_date, opponent, rate,
+                                         season_year, short_date_label)
 from tallybook.operators.ranking import rank_within
 from tallybook.plans.balls import (FACED_EXTRA_TYPES, distinct_balls, extra_in,
                                    match_sheet, not_wide)
@@ -150,8 +150,6 @@ def fastest_fifties(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     order; the fifty comes on the first ball where the running score reaches
     50, while runs and boundaries cover the whole match.
     """
-    from pyspark.sql import Window
-
     balls = distinct_balls(deliveries, ["id", "innings", "overs", "ballnumber", "batter",
                                         "battingteam", "extra_type", "batsman_run"]
                            ).filter(not_wide())

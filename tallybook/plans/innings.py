@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import count_when, opponent, sum_when
-from tallybook.operators.ranking import rank_global, rank_within
+from tallybook.operators.ranking import rank_global
 from tallybook.plans.balls import (BALL_KEY, DISMISSAL_KINDS, EXTRA_TYPES, distinct_balls,
                                    extra_in, match_sheet, phase)
 
@@ -135,6 +135,22 @@ def batting_partnerships(deliveries: DataFrame) -> DataFrame:
         "runs", "balls", (F.col("last_wicket") == 1).alias("ended_by_wicket"))
 
 
+def partnership_records(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The highest partnership for each wicket number in each season.
+
+    Ties go to fewer balls, then the earlier match id and innings. The record is
+    picked with a max_by aggregate, combined map-side, so a season with many
+    partnerships is never gathered in one task.
+    """
+    parts = batting_partnerships(deliveries).join(
+        match_sheet(matches, ["id", "season"]), "id")
+    best = F.max_by(F.struct("batter_a", "batter_b", "runs", "balls", "id", "innings"),
+                    F.struct(F.col("runs"), -F.col("balls"), -F.col("id"), -F.col("innings")))
+    return (parts.groupBy("season", F.col("w").alias("wicket")).agg(best.alias("b"))
+            .select("season", "wicket", "b.batter_a", "b.batter_b", "b.runs", "b.balls",
+                    F.col("b.id").alias("match_id"), "b.innings"))
+
+
 def batting_collapses(deliveries: DataFrame, wickets: int = 5, max_runs: int = 30) -> DataFrame:
     """Innings where `wickets` wickets fell for at most `max_runs` runs: the first
     wicket number k starting such a run, and the runs from after wicket k-1 up
@@ -299,7 +315,7 @@ SELECT id, innings, overs, ballnumber,
 FROM balls WINDOW w AS (PARTITION BY id, innings ORDER BY overs, ballnumber)
 """
 
-BATTING_PARTNERSHIPS_SQL = _BALLS + """
+_PARTNERSHIPS_CTE = _BALLS + """
 , n AS (
   SELECT *, 1 + coalesce(sum(CASE WHEN iswicketdelivery = 1 THEN 1 ELSE 0 END) OVER (
              PARTITION BY id, innings ORDER BY overs, ballnumber
@@ -310,10 +326,22 @@ p AS (
          arg_min(batter, (overs, ballnumber)) AS b1, arg_min(non_striker, (overs, ballnumber)) AS b2,
          arg_max(iswicketdelivery, (overs, ballnumber)) AS last_wicket,
          CAST(sum(total_run) AS BIGINT) AS runs, count(*) AS balls
-  FROM n GROUP BY id, innings, w)
-SELECT id, innings, w, least(b1, b2) AS batter_a, greatest(b1, b2) AS batter_b, runs, balls,
-       last_wicket = 1 AS ended_by_wicket
-FROM p
+  FROM n GROUP BY id, innings, w),
+parts AS (
+  SELECT id, innings, w, least(b1, b2) AS batter_a, greatest(b1, b2) AS batter_b, runs, balls,
+         last_wicket = 1 AS ended_by_wicket
+  FROM p)
+"""
+
+BATTING_PARTNERSHIPS_SQL = _PARTNERSHIPS_CTE + "SELECT * FROM parts"
+
+PARTNERSHIP_RECORDS_BY_WICKET_SQL = _PARTNERSHIPS_CTE + """
+, ranked AS (
+  SELECT m.season, p.*, row_number() OVER (
+           PARTITION BY m.season, p.w ORDER BY p.runs DESC, p.balls, p.id, p.innings) AS r
+  FROM parts p JOIN matches m ON p.id = m.id)
+SELECT season, w AS wicket, batter_a, batter_b, runs, balls, id AS match_id, innings
+FROM ranked WHERE r = 1
 """
 
 BATTING_COLLAPSES_SQL = _BALLS + """

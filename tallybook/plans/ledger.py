@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.ranking import rank_within
@@ -30,6 +30,36 @@ def build_ledger(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messages:
     return distinct_legs(union_all(parts))
 
 
+def source_conservation(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messages: DataFrame,
+                        voucher_rows: DataFrame,
+                        as_of: dt.date = feeds.DEFAULT_AS_OF) -> DataFrame:
+    """Per source: rows received, distinct rows, legs posted and items rejected
+    (rejected legs, dead letters or rejected voucher lines), so every input can
+    be accounted for. Each figure is a global count, combined map-side."""
+    spark = parquet_feed.sparkSession
+    classified = messages.classify_messages(queue_messages)
+    lines = vouchers.voucher_lines(voucher_rows)
+    figures = [
+        ("parquet", parquet_feed, parquet_feed.distinct(),
+         feeds.accepted_legs(parquet_feed, feeds.PARQUET_FEED, as_of),
+         feeds.rejected_legs(parquet_feed, feeds.PARQUET_FEED, as_of)),
+        ("avro", avro_feed, avro_feed.distinct(),
+         feeds.accepted_legs(avro_feed, feeds.AVRO_FEED, as_of),
+         feeds.rejected_legs(avro_feed, feeds.AVRO_FEED, as_of)),
+        ("queue", queue_messages, queue_messages.select("message_id").distinct(),
+         messages.message_legs(classified), messages.dead_letters(classified)),
+        ("voucher", voucher_rows, voucher_rows.distinct(),
+         vouchers.voucher_legs(lines), vouchers.line_rejects(lines)),
+    ]
+    rows = []
+    for name, received, distinct_rows, posted, rejected in figures:
+        rows.append((name, received.count(), distinct_rows.count(), posted.count(),
+                     rejected.count()))
+    return spark.createDataFrame(
+        rows, "source string, received bigint, distinct_received bigint, posted_legs bigint, "
+              "rejected bigint")
+
+
 def _side_totals(*keys: str):
     amt = F.col("txn_amt")
     debit = F.coalesce(F.sum(F.when(F.col("txn_type") == "D", amt)), F.lit(0)).cast(MONEY)
@@ -291,5 +321,27 @@ closure AS (
 SELECT src AS acc_no, component, count(*) OVER (PARTITION BY component) AS size FROM closure
 """
 
+LEDGER_SOURCE_CONSERVATION_SQL = f"""
+SELECT 'parquet' AS source, (SELECT count(*) FROM parquet_feed) AS received,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM parquet_feed)) AS distinct_received,
+       (SELECT count(*) FROM ({feeds.PARQUET_FEED_INGEST_SQL})) AS posted_legs,
+       (SELECT count(*) FROM ({feeds.PARQUET_FEED_REJECTS_SQL})) AS rejected
+UNION ALL
+SELECT 'avro', (SELECT count(*) FROM avro_feed),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM avro_feed)),
+       (SELECT count(*) FROM ({feeds.AVRO_FEED_INGEST_SQL})),
+       (SELECT count(*) FROM ({feeds.AVRO_FEED_REJECTS_SQL}))
+UNION ALL
+SELECT 'queue', (SELECT count(*) FROM queue_messages),
+       (SELECT count(DISTINCT message_id) FROM queue_messages),
+       (SELECT count(*) FROM ({messages.QUEUE_MESSAGE_LEGS_SQL})),
+       (SELECT count(*) FROM ({messages.MESSAGE_DEAD_LETTERS_SQL}))
+UNION ALL
+SELECT 'voucher', (SELECT count(*) FROM vouchers),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM vouchers)),
+       (SELECT count(*) FROM ({vouchers.VOUCHER_POSTING_SQL})),
+       (SELECT count(*) FROM ({vouchers.VOUCHER_LINE_REJECTS_SQL}))
+"""
+
 # The streamed balances publish exactly the batch totals over all sources.
 STREAMING_ACCOUNT_BALANCES_SQL = SIGNED_ACCOUNT_TOTALS_SQL

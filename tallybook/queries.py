@@ -143,6 +143,13 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ledger reports.
 
+def ledger_source_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.source_conservation(read_table(spark, data_dir, "parquet_feed"),
+                                      read_table(spark, data_dir, "avro_feed"),
+                                      read_table(spark, data_dir, "queue_messages"),
+                                      read_table(spark, data_dir, "vouchers"), AS_OF)
+
+
 def account_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.balance_report(voucher_posting(spark, data_dir), REPORT_DATE)
 
@@ -262,6 +269,10 @@ def batting_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.batting_partnerships(read_table(spark, data_dir, "deliveries"))
 
 
+def partnership_records_by_wicket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.partnership_records(*_cricket(spark, data_dir))
+
+
 def batting_collapses(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.batting_collapses(read_table(spark, data_dir, "deliveries"))
 
