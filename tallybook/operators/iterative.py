@@ -54,31 +54,40 @@ def connected_components(memberships: DataFrame, node: str, group: str,
 
 
 def additive_ratings(matchups: DataFrame, left: str, right: str, weight: str, value: str,
-                     ridge: float = 50.0, tolerance: float = 1e-6,
-                     max_iterations: int = 100) -> tuple[DataFrame, DataFrame, int]:
+                     ridge: float = 50.0, tolerance: float = 1e-6, max_iterations: int = 200,
+                     relaxation: float = 1.5) -> tuple[DataFrame, DataFrame, int]:
     """Fits value ~ mean + a[left] + b[right], weighted, by alternating ridge
-    updates (block coordinate descent on a convex quadratic, so it converges).
+    updates: block coordinate descent on a convex quadratic, over-relaxed by
+    `relaxation` (any value in (0, 2) converges; above 1 it converges faster).
 
     `matchups` has one row per (left, right) pair with the total `weight` and
-    the weighted mean `value`. Each side's effect is the weighted mean residual
+    the weighted mean `value`. Each side's update is the weighted mean residual
     against the other side's current effects, shrunk toward 0 by `ridge`
-    pseudo-observations. Returns (left effects, right effects, iterations).
+    pseudo-observations. Effects are checkpointed every iteration, which keeps
+    each iteration's plan the same size. Returns (left effects, right effects,
+    iterations).
     """
     m = matchups.select(F.col(left).alias("l"), F.col(right).alias("r"),
                         F.col(weight).cast("double").alias("w"),
                         F.col(value).cast("double").alias("y"))
     m = cut_lineage(m)
     mean = m.agg((F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("mu")).first()["mu"]
-    b = m.select("r").distinct().withColumn("b", F.lit(0.0))
-    a = m.select("l").distinct().withColumn("a", F.lit(0.0))
+    a = cut_lineage(m.select("l").distinct().withColumn("a", F.lit(0.0)))
+    b = cut_lineage(m.select("r").distinct().withColumn("b", F.lit(0.0)))
+    omega = relaxation
+
+    def step(old: DataFrame, key: str, col: str, other: DataFrame, other_key: str,
+             other_col: str) -> DataFrame:
+        target = (m.join(other, other_key).groupBy(key)
+                  .agg((F.sum(F.col("w") * (F.col("y") - mean - F.col(other_col)))
+                        / (F.sum("w") + ridge)).alias("_t")))
+        return (old.join(target, key)
+                .select(key, ((1 - omega) * F.col(col) + omega * F.col("_t")).alias(col)))
+
     iterations = 0
     for iterations in range(1, max_iterations + 1):
-        a_new = cut_lineage(m.join(b, "r").groupBy("l")
-                            .agg((F.sum(F.col("w") * (F.col("y") - mean - F.col("b")))
-                                  / (F.sum("w") + ridge)).alias("a")))
-        b_new = cut_lineage(m.join(a_new, "l").groupBy("r")
-                            .agg((F.sum(F.col("w") * (F.col("y") - mean - F.col("a")))
-                                  / (F.sum("w") + ridge)).alias("b")))
+        a_new = cut_lineage(step(a, "l", "a", b, "r", "b"))
+        b_new = cut_lineage(step(b, "r", "b", a_new, "l", "a"))
         moves = (a_new.join(a.withColumnRenamed("a", "a0"), "l")
                  .select(F.abs(F.col("a") - F.col("a0")).alias("d"))
                  .unionByName(b_new.join(b.withColumnRenamed("b", "b0"), "r")

@@ -30,34 +30,39 @@ def build_ledger(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messages:
     return distinct_legs(union_all(parts))
 
 
+CONSERVATION_FIGURES = ["received", "distinct_received", "posted_legs", "rejected"]
+
+
 def source_conservation(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messages: DataFrame,
                         voucher_rows: DataFrame,
                         as_of: dt.date = feeds.DEFAULT_AS_OF) -> DataFrame:
     """Per source: rows received, distinct rows, legs posted and items rejected
     (rejected legs, dead letters or rejected voucher lines), so every input can
-    be accounted for. Each figure is a global count, combined map-side."""
-    spark = parquet_feed.sparkSession
+    be accounted for. All sixteen figures come from one job: the rows behind
+    each figure are tagged and counted together."""
     classified = messages.classify_messages(queue_messages)
     lines = vouchers.voucher_lines(voucher_rows)
-    figures = [
-        ("parquet", parquet_feed, parquet_feed.distinct(),
-         feeds.accepted_legs(parquet_feed, feeds.PARQUET_FEED, as_of),
-         feeds.rejected_legs(parquet_feed, feeds.PARQUET_FEED, as_of)),
-        ("avro", avro_feed, avro_feed.distinct(),
-         feeds.accepted_legs(avro_feed, feeds.AVRO_FEED, as_of),
-         feeds.rejected_legs(avro_feed, feeds.AVRO_FEED, as_of)),
-        ("queue", queue_messages, queue_messages.select("message_id").distinct(),
-         messages.message_legs(classified), messages.dead_letters(classified)),
-        ("voucher", voucher_rows, voucher_rows.distinct(),
-         vouchers.voucher_legs(lines), vouchers.line_rejects(lines)),
-    ]
-    rows = []
-    for name, received, distinct_rows, posted, rejected in figures:
-        rows.append((name, received.count(), distinct_rows.count(), posted.count(),
-                     rejected.count()))
-    return spark.createDataFrame(
-        rows, "source string, received bigint, distinct_received bigint, posted_legs bigint, "
-              "rejected bigint")
+    figures = {
+        "parquet": (parquet_feed, parquet_feed.distinct(),
+                    feeds.accepted_legs(parquet_feed, feeds.PARQUET_FEED, as_of),
+                    feeds.rejected_legs(parquet_feed, feeds.PARQUET_FEED, as_of)),
+        "avro": (avro_feed, avro_feed.distinct(),
+                 feeds.accepted_legs(avro_feed, feeds.AVRO_FEED, as_of),
+                 feeds.rejected_legs(avro_feed, feeds.AVRO_FEED, as_of)),
+        "queue": (queue_messages, queue_messages.select("message_id").distinct(),
+                  messages.message_legs(classified), messages.dead_letters(classified)),
+        "voucher": (voucher_rows, voucher_rows.distinct(), vouchers.voucher_legs(lines),
+                    vouchers.line_rejects(lines)),
+    }
+    tagged = union_all([
+        frame.select(F.lit(source).alias("source"), F.lit(figure).alias("figure"))
+        for source, frames in figures.items()
+        for figure, frame in zip(CONSERVATION_FIGURES, frames)])
+    counts = tagged.groupBy("source").pivot("figure", CONSERVATION_FIGURES).count()
+    sources = tagged.sparkSession.createDataFrame([(k,) for k in figures], "source string")
+    return sources.join(counts, "source", "left").select(
+        "source", *[F.coalesce(F.col(f), F.lit(0)).cast("bigint").alias(f)
+                    for f in CONSERVATION_FIGURES])
 
 
 def _side_totals(*keys: str):
