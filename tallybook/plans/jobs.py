@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallybook.plans import batting, bowling, feeds, innings, ledger
 from tallybook.operators.shaping import typed_as
 from tallybook.plans.landing import route_files
-from tallybook.plans.legs import LEDGER_SCHEMA
+from tallybook.plans.legs import LEDGER_SCHEMA, read_ledger, store_legs
 from tallybook.sources.sinks import append_new, write_partitioned
 from tallybook.sources.tables import SCHEMAS
 
@@ -88,7 +88,7 @@ def ingest_feed_job(feed: DataFrame, layout: feeds.FeedLayout, ledger_path: str,
     appends skip rows already stored, so rerunning a file changes nothing.
     Returns the number of legs newly added to the ledger."""
     accepted, rejected = feeds.ingest_feed(feed, layout, as_of)
-    added = append_new(accepted, ledger_path, "txn_id", LEDGER_SCHEMA)
+    added = store_legs(accepted, ledger_path)
     keyed = rejected.withColumn("reject_key", F.sha2(F.to_json(F.struct(*rejected.columns)), 256))
     append_new(keyed, rejects_path, "reject_key", FEED_REJECT_SCHEMA + ", reject_key string",
                fmt="csv")
@@ -124,8 +124,8 @@ def ledger_build_job(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messag
     """Appends every leg not yet stored to the ledger table at `ledger_path` and
     returns the stored ledger. Running it again with the same inputs adds nothing."""
     legs = ledger.build_ledger(parquet_feed, avro_feed, queue_messages, vouchers, as_of)
-    append_new(legs, ledger_path, "txn_id", LEDGER_SCHEMA)
-    return legs.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    store_legs(legs, ledger_path)
+    return read_ledger(legs.sparkSession, ledger_path)
 
 
 # Reference SQL (DuckDB dialect) for the job manifests: rows per report and season.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import content_id
@@ -34,6 +34,27 @@ def as_ledger(df: DataFrame) -> DataFrame:
         F.col("source_system_id").cast("int"), F.col("source_system_txn_id").cast("string"))
 
 
+# Stored ledgers are partitioned by the month of txn_date (yyyy-MM). A leg's
+# month is part of its content, so equal legs always land in the same month.
+LEDGER_PARTITION = "txn_month"
+
+
+def store_legs(legs: DataFrame, path: str, schema: str = LEDGER_SCHEMA) -> int:
+    """Appends legs not stored yet to the ledger table at `path`, partitioned by
+    month; returns how many were new. `schema` lists the stored leg columns."""
+    from tallybook.sources.sinks import append_new
+
+    month = F.date_format("txn_date", "yyyy-MM").alias(LEDGER_PARTITION)
+    return append_new(legs.select("*", month), path, "txn_id",
+                      f"{schema}, {LEDGER_PARTITION} string", partition_by=LEDGER_PARTITION)
+
+
+def read_ledger(spark: SparkSession, path: str, schema: str = LEDGER_SCHEMA) -> DataFrame:
+    """The legs stored at `path`, in the columns of `schema`."""
+    names = [f.name for f in spark.createDataFrame([], schema).schema]
+    return spark.read.schema(f"{schema}, {LEDGER_PARTITION} string").parquet(path).select(*names)
+
+
 def distinct_legs(legs: DataFrame) -> DataFrame:
     """One row per txn_id. Ids are content hashes of the other columns, so this is
     row distinctness: a hash aggregate on the columns that collapses repeated

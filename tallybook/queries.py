@@ -375,7 +375,7 @@ def ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the queue table into a fresh ledger and returns the stored legs."""
-    from tallybook.plans.legs import LEDGER_SCHEMA
+    from tallybook.plans.legs import read_ledger
     from tallybook.streaming import ledger_streams as ls
     from tallybook.streaming.sources import run_until_done, table_stream
 
@@ -383,7 +383,7 @@ def queue_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query = ls.start_queue_ingest(table_stream(spark, data_dir, "queue_messages"),
                                   f"{base}/ledger", f"{base}/dead_letters", f"{base}/checkpoint")
     run_until_done(query)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{base}/ledger")
+    return read_ledger(spark, f"{base}/ledger")
 
 
 def streaming_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallybook.sources.files import FileSystem
@@ -47,27 +48,47 @@ def stored_or_empty(spark: SparkSession, path: str, schema: str,
 
 
 def append_new(df: DataFrame, path: str, key: str, schema: str,
-               fmt: str = "parquet") -> int:
+               fmt: str = "parquet", partition_by: str | None = None) -> int:
     """Appends the rows of `df` whose `key` is not stored at `path` yet.
 
     Keys are content ids, so an exact replay of a batch (a rerun, a file seen
     twice, a redelivered message) appends nothing. The stored keys are read as
-    one column and anti-joined, so the join shuffles only ids. The new rows are
-    cached while written so the count returned costs no second pass. One writer
-    per table at a time.
+    one column and anti-joined, so the join shuffles only ids.
+
+    With `partition_by` (a column of `df` that is a function of the key, such
+    as a leg's month), the table is stored partitioned by it and only the
+    stored partitions holding the batch's values are read: the list of values
+    in one batch is small, and the stored table can be far larger than a batch.
+
+    The rows are cached while written so the count returned costs no second
+    pass. One writer per table at a time.
     """
     spark = df.sparkSession
-    stored = stored_or_empty(spark, path, schema, fmt).select(key)
-    new = (df.join(stored, key, "left_anti").select(*df.columns)
+    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stored_or_empty(spark, path, schema, fmt)
+    if partition_by is not None:
+        values = [r[0] for r in batch.select(partition_by).distinct().collect()]
+        present = F.col(partition_by).isin([v for v in values if v is not None])
+        if None in values:
+            present = present | F.col(partition_by).isNull()
+        stored = stored.filter(present)
+    new = (batch.join(stored.select(key), key, "left_anti").select(*df.columns)
            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         if fmt == "csv":
             append_rejects(new, path)
+        elif partition_by is not None:
+            # Range-partitioning on (partition value, key) gives each task one or
+            # a few partition values, so a batch writes about one file per
+            # value, and a large value is still split over several tasks.
+            (new.repartitionByRange(partition_by, key).write.mode("append")
+             .partitionBy(partition_by).parquet(path))
         else:
             new.write.mode("append").parquet(path)
         return new.count()
     finally:
         new.unpersist()
+        batch.unpersist()
 
 
 class VersionedTable:

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.functions.columns import content_id
 from tallybook.operators.shaping import union_all
 from tallybook.plans import feeds, messages, vouchers
-from tallybook.plans.legs import LEDGER_COLUMNS, LEDGER_SCHEMA
-from tallybook.sources.sinks import VersionedTable, append_new, stored_or_empty
+from tallybook.plans.legs import LEDGER_COLUMNS, LEDGER_SCHEMA, read_ledger, store_legs
+from tallybook.sources.sinks import VersionedTable, append_new
 
 DEAD_LETTER_SCHEMA = "message_id string, body string, reject_reason string"
 REJECT_SCHEMA = (LEDGER_SCHEMA + ", raw_date string, reject_reason string, reject_id string")
@@ -55,7 +55,7 @@ def queue_batch(batch: DataFrame, ledger_path: str, dead_letter_path: str) -> No
     """Posts one micro-batch of queue messages: legs to the ledger, invalid
     messages to the dead letters, each stored once however often it arrives."""
     classified = messages.classify_messages(batch)
-    append_new(messages.message_legs(classified), ledger_path, "txn_id", LEDGER_SCHEMA)
+    store_legs(messages.message_legs(classified), ledger_path)
     append_new(messages.dead_letters(classified), dead_letter_path, "message_id",
                DEAD_LETTER_SCHEMA)
 
@@ -81,7 +81,7 @@ def feed_batch(parquet_rows: DataFrame, avro_rows: DataFrame, ledger_path: str,
     """Posts one micro-batch of landing-file rows from both feeds."""
     legs = union_all([feeds.accepted_legs(parquet_rows, feeds.PARQUET_FEED, as_of),
                       feeds.accepted_legs(avro_rows, feeds.AVRO_FEED, as_of)]).distinct()
-    append_new(legs, ledger_path, "txn_id", LEDGER_SCHEMA)
+    store_legs(legs, ledger_path)
     rejects = union_all([_feed_rejects(parquet_rows, feeds.PARQUET_FEED, as_of),
                          _feed_rejects(avro_rows, feeds.AVRO_FEED, as_of)]).distinct()
     append_new(rejects, rejects_path, "reject_id", REJECT_SCHEMA)
@@ -134,10 +134,9 @@ def balances_batch(legs: DataFrame, batch_id: int, ledger_path: str,
     Reading the batch's legs back by tag (not the frame just appended) makes a
     retried batch count the legs its failed attempt already stored, once.
     """
-    spark = legs.sparkSession
-    append_new(legs.withColumn("ingest_batch", F.lit(batch_id).cast("bigint")), ledger_path,
-               "txn_id", TAGGED_LEDGER_SCHEMA)
-    stored = stored_or_empty(spark, ledger_path, TAGGED_LEDGER_SCHEMA)
+    store_legs(legs.withColumn("ingest_batch", F.lit(batch_id).cast("bigint")), ledger_path,
+               TAGGED_LEDGER_SCHEMA)
+    stored = read_ledger(legs.sparkSession, ledger_path, TAGGED_LEDGER_SCHEMA)
     increment = _totals(stored.filter(F.col("ingest_batch") == batch_id))
     earlier = [v for v in totals.versions() if v < batch_id]
     parts = [increment]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallybook.plans import batting, jobs
-from tallybook.plans.legs import LEDGER_SCHEMA
+from tallybook.plans.legs import read_ledger
 from tallybook.sources.files import read_csv
 from tallybook.sources.tables import read_table
 from tests.support import rows_of
@@ -45,7 +45,7 @@ def test_ledger_build_rerun_adds_nothing(spark, sf001, scratch):
     first = jobs.ledger_build_job(*tables, path).count()
     second = jobs.ledger_build_job(*tables, path).count()
     assert first == second > 0
-    stored = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    stored = read_ledger(spark, path)
     assert stored.select("txn_id").distinct().count() == first
 
 
@@ -57,7 +57,7 @@ def test_routed_files_are_ingested_once(spark, sf001, scratch):
     paths = [os.path.join(scratch, p) for p in ("ledger", "rejects", "unsupported")]
     counts = {r.route: r.events for r in jobs.ingest_routed_files(events, pq, av, *paths).collect()}
     assert set(counts) <= {"parquet", "avro", "unsupported"}
-    stored = spark.read.schema(LEDGER_SCHEMA).parquet(paths[0])
+    stored = read_ledger(spark, paths[0])
     routed_names = {r.object_key for r in events.collect()}
     expected = (feeds.accepted_legs(pq.filter(F.col("file_name").isin(list(routed_names))),
                                     feeds.PARQUET_FEED)
@@ -69,7 +69,7 @@ def test_routed_files_are_ingested_once(spark, sf001, scratch):
     assert first > 0
     # Running the same notifications again stores nothing new anywhere.
     jobs.ingest_routed_files(events, pq, av, *paths)
-    assert spark.read.schema(LEDGER_SCHEMA).parquet(paths[0]).count() == stored.count()
+    assert read_ledger(spark, paths[0]).count() == stored.count()
     assert read_csv(spark, os.path.join(paths[1], "parquet"),
                     jobs.FEED_REJECT_SCHEMA + ", reject_key string").count() == first
     assert spark.read.parquet(paths[2]).count() == counts.get("unsupported", 0)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallybook.plans import accounts, feeds, ledger, messages
-from tallybook.plans.legs import LEDGER_SCHEMA
+from tallybook.plans.legs import read_ledger
 from tallybook.sources.files import AVRO_FORMAT
 from tallybook.sources.sinks import VersionedTable
 from tallybook.sources.tables import SCHEMAS, read_table
@@ -46,13 +46,13 @@ def test_queue_stream_resumes_and_ignores_replay(spark, sf001, scratch):
     write_parts(rest, src, 2)
     run(ckpt)
     expected_legs, expected_dead = messages.ingest_messages(msgs)
-    stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    stored = read_ledger(spark, ledger_path)
     assert rows_of(stored.collect()) == rows_of(expected_legs.collect())
     stored_dead = spark.read.parquet(dead).select("message_id", "body", "reject_reason")
     assert rows_of(stored_dead.collect()) == rows_of(expected_dead.collect())
     # A replay of every file from a new checkpoint stores nothing new.
     run(os.path.join(scratch, "ckpt2"))
-    assert spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).count() == stored.count()
+    assert read_ledger(spark, ledger_path).count() == stored.count()
 
 
 def test_landing_stream_archives_after_commit(spark, sf001, scratch):
@@ -70,7 +70,7 @@ def test_landing_stream_archives_after_commit(spark, sf001, scratch):
                                            os.path.join(scratch, "ckpt")))
     expected = (feeds.accepted_legs(pq, feeds.PARQUET_FEED)
                 .unionByName(feeds.accepted_legs(av, feeds.AVRO_FEED)))
-    stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    stored = read_ledger(spark, ledger_path)
     assert rows_of(stored.collect()) == rows_of(expected.collect())
     expected_rejects = (feeds.rejected_legs(pq, feeds.PARQUET_FEED)
                         .unionByName(feeds.rejected_legs(av, feeds.AVRO_FEED)))
