@@ -13,14 +13,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tallybook") -> SparkSession:
+                  app_name: str = "tallybook", driver_memory: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     On a cluster, pass the cluster's master and leave the rest to its defaults;
     shuffle partitions should then follow the data size (AQE coalesces small ones).
+    In local mode all tasks run in the driver's JVM, so `driver_memory` sizes
+    the whole engine; it only takes effect when this call starts the JVM.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
