@@ -240,9 +240,10 @@ def quality_check(deliveries: DataFrame, matches: DataFrame) -> tuple[DataFrame,
     rows sharing the key. Clean balls are one row per key for keys that break
     no rule other than arriving more than once.
     """
-    per_key = deliveries.groupBy(*BALL_KEY).agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        *[F.first(c).alias(c) for c in deliveries.columns if c not in BALL_KEY])
+    # A repeated ball is an exact copy, so grouping on the whole row gives one
+    # row per ball key with its number of copies, as a hash aggregate.
+    per_key = deliveries.groupBy(*deliveries.columns).agg(
+        F.count(F.lit(1)).alias("occurrences"))
     ids = matches.select("id", F.lit(True).alias("has_match")).dropDuplicates(["id"])
     checked = per_key.join(ids, "id", "left")
     kind, extra = F.col("kind"), F.col("extra_type")
