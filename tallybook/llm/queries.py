@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import quality_rules
+from tallybook.llm import line_dedup, quality_rules
 from tallybook.sources.tables import table_path
 
 
@@ -20,3 +20,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes(F.col("fail_bits"), "base")).alias("base_failed"),
         quality_rules.passes(F.col("fail_bits"), "web-1").alias("kept"), "fail_bits")
+
+
+def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document after removal of the lines it shares with others."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
