@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import line_dedup, quality_rules
+from tallybook.llm import line_dedup, mixing, quality_rules
 from tallybook.sources.tables import table_path
 
 
@@ -28,3 +28,13 @@ def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped",
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix takes from every document, with its source's target."""
+    docs = _table(spark, data_dir, "documents")
+    plan = mixing.mixing_plan(docs.select(
+        F.col("doc_id").alias("doc"), "source", mixing.word_count(F.col("text")).alias("size")))
+    return (plan.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+            .select(F.col("doc").alias("doc_id"), "source", "size", "source_size", "target",
+                    (F.col("size") * F.col("copies")).alias("taken")))
