@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import line_dedup, mixing, quality_rules
+from tallybook.llm import line_dedup, mixing, near_duplicates, quality_rules
 from tallybook.sources.tables import table_path
 
 
@@ -38,3 +38,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (plan.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
             .select(F.col("doc").alias("doc_id"), "source", "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def near_duplicates_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, on four-word shingles."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), words=4)
+    return groups.select(F.col("doc").alias("doc_id"), "n_shingles",
+                         F.col("component").alias("component_id"),
+                         (F.col("doc") == F.col("component")).alias("kept"))
