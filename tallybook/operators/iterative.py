@@ -12,45 +12,63 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.session import shared_dir
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Writes `df` to the reliable checkpoint folder and returns a frame reading
     it back. The rows are cached while they are written, so the plan runs once
     rather than once to count and once more to write."""
+    shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
 
 
-def connected_components(memberships: DataFrame, node: str, group: str,
-                         max_iterations: int = 200) -> DataFrame:
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of a table of links, as (node, component) with the
+    smallest node of each component; nodes without a link to another are left out.
+
+    Links are rewired in two alternating steps. The first points a node's larger
+    neighbours at its smallest neighbour, the second points its smaller ones
+    there. A path halves in each turn, so the number of turns grows with the
+    logarithm of the longest path, and the table never holds more rows than at the
+    start. It ends as one star per component.
+    """
+    l, r = F.col(left), F.col(right)
+    links = cut_lineage(links.filter(l != r).select(F.greatest(l, r).alias("n"),
+                                                    F.least(l, r).alias("m")).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("m").alias("n"), F.col("n").alias("m")))
+        least = both.groupBy("n").agg(F.min("m").alias("low")).select(
+            "n", F.least("n", "low").alias("low"))
+        larger = (links.select(F.col("m").alias("n"), F.col("n").alias("far")).join(least, "n")
+                  .select(F.col("far").alias("n"), F.col("low").alias("m")).distinct())
+        low = larger.groupBy("n").agg(F.min("m").alias("low"))
+        smaller = (larger.join(low, "n").filter("m <> low")
+                   .select(F.col("m").alias("n"), F.col("low").alias("m")))
+        links = cut_lineage(smaller.unionByName(low.withColumnRenamed("low", "m")).distinct())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("n", "m").cast("decimal(38,0)"))).first()
+        if now == state:
+            return links.select(F.col("n").alias("node"), F.col("m").alias("component")).unionByName(
+                links.select(F.col("m").alias("node"), F.col("m").alias("component")).distinct())
+        state = now
+
+
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Connected components of nodes linked by sharing a group.
 
-    `memberships` holds (node, group) rows. Rather than emitting every pair of
-    nodes within a group (quadratic in a hot group), labels propagate over the
-    bipartite node-group graph: each group takes the smallest label of its
-    nodes, then each node the smallest label of its groups, until no label
-    changes. Both steps are min-aggregates, combined map-side, so a group or a
-    node with a huge number of memberships is never gathered in one task.
-    Returns (node, component) with component the smallest node of the component.
+    `memberships` holds (node, group) rows. Rather than every pair of nodes within
+    a group (quadratic in a hot group), each node is linked to the smallest node of
+    its group. Returns (node, component) with component the smallest node.
     """
-    edges = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_iterations):
-        group_label = (edges.join(labels, "n").groupBy("g")
-                       .agg(F.min("label").alias("glabel")))
-        new = cut_lineage(edges.join(group_label, "g").groupBy("n")
-                          .agg(F.min("glabel").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "n")
-                   .filter(F.col("label") < F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    m = cut_lineage(memberships.select(F.col(node).alias("a"), F.col(group).alias("g")).distinct())
+    first = m.groupBy("g").agg(F.min("a").alias("b"))
+    parts = link_components(m.join(first, "g").select("a", "b"), "a", "b")
+    return (m.select("a").distinct().join(parts, F.col("a") == F.col("node"), "left")
+            .select(F.col("a").alias(node), F.coalesce("component", "a").alias("component")))
 
 
 def additive_ratings(matchups: DataFrame, left: str, right: str, weight: str, value: str,
