@@ -120,11 +120,15 @@ def passes(bits: Column, policy: str) -> Column:
 
 
 def keep_passing(docs: DataFrame, policy: str = "web-1", text: str = "text") -> DataFrame:
-    """The documents that pass `policy`, with their own columns unchanged."""
+    """The documents that pass `policy`, with their own columns unchanged.
+
+    Rows are let through by a generator of zero or one row: a filter would be
+    pushed below the measurements and evaluate them once per condition.
+    """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
                       F.col(text).alias("text"))
     measured = measure(row).select("_row", "_m.*").select("_row", failure_bits().alias("_bits"))
-    return measured.filter(passes(F.col("_bits"), policy)).select("_row.*")
+    return measured.select(F.inline(F.when(passes(F.col("_bits"), policy), F.array("_row"))))
 
 
 def ablation(ledger: DataFrame, policy: str) -> DataFrame:

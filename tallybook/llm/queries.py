@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import line_dedup, mixing, near_duplicates, quality_rules
+from tallybook.llm import line_dedup, mixing, near_duplicates, packing, quality_rules
 from tallybook.sources.tables import table_path
 
 
@@ -46,3 +46,10 @@ def near_duplicates_by_document(spark: SparkSession, data_dir: str) -> DataFrame
     return groups.select(F.col("doc").alias("doc_id"), "n_shingles",
                          F.col("component").alias("component_id"),
                          (F.col("doc") == F.col("component")).alias("kept"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences, with a checksum of their ids."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
