@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import line_dedup, mixing, near_duplicates, packing, quality_rules
+from tallybook.llm import (compression_classifier, line_dedup, mixing, near_duplicates, packing,
+                           quality_rules)
 from tallybook.sources.tables import table_path
 
 
@@ -53,3 +54,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def _remainder(divisor: int):
+    """A fold of the documents that only their id decides."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score of every document, learnt from three quarters of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = compression_classifier.fit(docs, labels.filter(_remainder(4) != 2))
+    return compression_classifier.score(docs, model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
