@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import (compression_classifier, line_dedup, mixing, near_duplicates, packing,
-                           quality_rules)
+from tallybook.llm import (compression_classifier, language, line_dedup, mixing, near_duplicates,
+                           packing, quality_rules, warc)
+from tallybook.session import run_dir
 from tallybook.sources.tables import table_path
 
 
@@ -69,3 +70,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return compression_classifier.score(docs, model).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to compressed web archives and read back from them."""
+    files = warc.write_archives(_table(spark, data_dir, "pages"), _folder(run_dir(spark, "warc")))
+    return warc.read_archives(files, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def _folder(path: str) -> str:
+    """A path as the URI that tasks open."""
+    return path if "://" in path else f"file://{path.removeprefix('file:')}"
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, with texts of known language as the model."""
+    return language.identify(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
