@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import (compression_classifier, language, line_dedup, mixing, near_duplicates,
-                           packing, quality_rules, warc)
+                           ngram_trie, packing, quality_rules, search, warc)
 from tallybook.session import run_dir
 from tallybook.sources.tables import table_path
 
@@ -87,3 +87,18 @@ def _folder(path: str) -> str:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, with texts of known language as the model."""
     return language.identify(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under a model of four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = ngram_trie.train(docs.filter(_remainder(5) != 1), _folder(run_dir(spark, "ngrams")))
+    return ngram_trie.score(docs, model).select(
+        "doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each fiftieth document, by BM25."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return search.search_like(docs, docs.filter("doc_id % 50 = 0"))
