@@ -92,7 +92,7 @@ def utc_hour(ts: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """A yyyy-MM-dd string as a date; NULL when the text is not a real date."""
     t = _c(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(t, "yyyy-MM-dd"))
 
 

@@ -8,6 +8,8 @@ plans stay small however many iterations run.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
 
 
 def additive_ratings(matchups: DataFrame, left: str, right: str, weight: str, value: str,
-                     ridge: float = 50.0, tolerance: float = 1e-6, max_iterations: int = 200,
+                     ridge: float = 50.0, tolerance: float = 1e-6,
                      relaxation: float = 1.5) -> tuple[DataFrame, DataFrame, int]:
     """Fits value ~ mean + a[left] + b[right], weighted, by alternating ridge
     updates: block coordinate descent on a convex quadratic, over-relaxed by
@@ -102,8 +104,7 @@ def additive_ratings(matchups: DataFrame, left: str, right: str, weight: str, va
         return (old.join(target, key)
                 .select(key, ((1 - omega) * F.col(col) + omega * F.col("_t")).alias(col)))
 
-    iterations = 0
-    for iterations in range(1, max_iterations + 1):
+    for iterations in count(1):
         a_new = cut_lineage(step(a, "l", "a", b, "r", "b"))
         b_new = cut_lineage(step(b, "r", "b", a_new, "l", "a"))
         moves = (a_new.join(a.withColumnRenamed("a", "a0"), "l")

@@ -64,18 +64,3 @@ def flatten_lines(df: DataFrame, sides: Sequence[tuple[str, str]]) -> DataFrame:
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores before CPU-heavy per-row work.
-
-    A large input already arrives in many splits and is returned unchanged; a
-    small file that Spark cannot split (one row group) would otherwise parse on
-    a single core, so it is round-robin repartitioned to the default parallelism.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

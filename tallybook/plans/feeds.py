@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import feed_date
-from tallybook.operators.shaping import expand_legs, spread
+from tallybook.operators.shaping import expand_legs
 from tallybook.plans.legs import (FILE_FEED_SOURCE, LEDGER_COLUMNS, as_ledger, distinct_legs,
                                   leg_id)
 
@@ -65,7 +65,7 @@ def feed_legs(feed: DataFrame, layout: FeedLayout, as_of: dt.date = DEFAULT_AS_O
     the choice is made inside the leg generator, so the date rules run once per
     row. Not yet deduplicated."""
     parsed, reason = date_verdict(F.col(layout.date_column), as_of)
-    rows = spread(feed).select(
+    rows = feed.select(
         layout.voucher_code().alias("voucher_code"),
         F.lit("C").alias("txn_type"),
         parsed.alias("txn_date"),

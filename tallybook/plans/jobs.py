@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.plans import batting, bowling, feeds, innings, ledger
+from tallybook.plans import batting, bowling, feeds, innings, ledger, vouchers
 from tallybook.operators.shaping import typed_as
 from tallybook.plans.landing import route_files
 from tallybook.plans.legs import LEDGER_SCHEMA, read_ledger, store_legs
@@ -95,6 +95,18 @@ def ingest_feed_job(feed: DataFrame, layout: feeds.FeedLayout, ledger_path: str,
     return added
 
 
+def post_vouchers_job(submitted: DataFrame, ledger_path: str, rejects_path: str) -> int:
+    """Posts a batch of vouchers: appends their legs to the ledger and the lines that
+    cannot be posted, with the reason, to a CSV folder. A batch that is posted again
+    adds nothing. Returns the number of legs newly added."""
+    legs, rejected = vouchers.post_vouchers(submitted)
+    added = store_legs(legs, ledger_path)
+    keyed = rejected.withColumn("reject_key", F.sha2(F.to_json(F.struct(*rejected.columns)), 256))
+    schema = ", ".join(f"{name} {kind}" for name, kind in keyed.dtypes)
+    append_new(keyed, rejects_path, "reject_key", schema, fmt="csv")
+    return added
+
+
 def ingest_routed_files(file_events: DataFrame, parquet_feed: DataFrame, avro_feed: DataFrame,
                         ledger_path: str, rejects_path: str, unsupported_path: str,
                         as_of: dt.date = feeds.DEFAULT_AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.shaping import expand_legs, spread
+from tallybook.operators.shaping import expand_legs
 from tallybook.plans.legs import QUEUE_SOURCE, as_ledger, distinct_legs, leg_id
 
 # Fields every transaction message must carry.
@@ -19,7 +19,7 @@ AMOUNT_FIELDS = ["amt", "gst", "excise_duty"]
 # Ledger account per message amount.
 MESSAGE_LEGS = (("A101", "amt"), ("A104", "gst"), ("A103", "excise_duty"))
 # 'yyyy-MM-dd HH:mm' with a 24-hour clock, then an AM/PM suffix that is ignored.
-MESSAGE_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}) (AM|PM)$"
+MESSAGE_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 _NUMERIC_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -30,6 +30,11 @@ def _field(v: Column, name: str, type_: str | None = None) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def _amount(v: Column, name: str) -> Column:
+    """An amount to the cent; NULL where it does not fit the ledger."""
+    return F.round(_field(v, name, "decimal(38,10)"), 2).try_cast("decimal(18,2)")
+
+
 def message_date(text: Column) -> Column:
     """The date part of a message time; NULL unless the whole text is well formed
     with a real date and a 00:00-23:59 time."""
@@ -46,9 +51,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     The body is parsed once per row into a VARIANT column (and once into a
     string map for the empty-value rule); every rule then reads those columns.
     """
-    parsed = spread(messages).select(
-        "message_id", "body", F.try_parse_json(F.col("body")).alias("_v"),
+    # The parser stops after the first JSON value, so the body is read as the first of
+    # two list items: the second is only found when nothing follows the object.
+    parsed = messages.select(
+        "message_id", "body",
+        F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "end"]'))).alias("_list"),
         F.from_json(F.col("body"), "map<string,string>").alias("_m"))
+    alone = F.coalesce(F.try_variant_get("_list", "$[1]", "string") == "end", F.lit(False))
+    parsed = parsed.withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant")))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
@@ -58,7 +68,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     bad_number = F.lit(False)
     for name in AMOUNT_FIELDS:
         bad_number = bad_number | ~F.coalesce(
-            F.schema_of_variant(_field(v, name)).rlike(_NUMERIC_SCHEMA), F.lit(False))
+            F.schema_of_variant(_field(v, name)).rlike(_NUMERIC_SCHEMA)
+            & _amount(v, name).isNotNull(), F.lit(False))
     fields = parsed.select(
         "message_id", "body", is_object.alias("_is_object"), missing.alias("_missing"),
         empty.alias("_empty"), bad_number.alias("_bad_number"),
@@ -66,8 +77,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         message_date(_field(v, "tn_dt", "string")).alias("txn_date"),
         _field(v, "Txn_no", "string").alias("voucher_code"),
         _field(v, "tn_rf_id", "string").alias("source_system_txn_id"),
-        *[F.round(_field(v, n, "decimal(38,10)"), 2).cast("decimal(18,2)").alias(n)
-          for n in AMOUNT_FIELDS])
+        *[_amount(v, n).alias(n) for n in AMOUNT_FIELDS])
     reason = (F.when(~F.col("_is_object"), F.lit("bad_json"))
               .when(F.col("_missing"), F.lit("missing_field"))
               .when(F.coalesce(F.col("_empty"), F.lit(True)), F.lit("empty_field"))

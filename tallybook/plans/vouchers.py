@@ -16,7 +16,7 @@ from tallybook.plans.legs import VOUCHER_SOURCE, as_ledger, distinct_legs
 
 VOUCHER_SIDES = (("debitTransactions", "D"), ("creditTransactions", "C"))
 # Digits with an optional '.' and one or two decimals, after trimming spaces.
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _blank(c: Column) -> Column:

@@ -9,7 +9,9 @@ import datetime as dt
 
 from tallybook.plans import (accounts, batting, bowling, feeds, innings, jobs, landing, ledger,
                              match_sheet, messages, models, players, search, vouchers)
+from tallybook.plans.legs import read_ledger
 from tallybook.session import run_dir
+from tallybook.sources.sinks import VersionedTable
 from tallybook.sources.tables import read_table
 
 AS_OF = dt.date(2024, 12, 31)
@@ -67,14 +69,24 @@ def best_strike_rate_innings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ledger: posting from each source.
 
-def parquet_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_table(spark, data_dir, "parquet_feed")
-    return feeds.accepted_legs(feed, feeds.PARQUET_FEED, AS_OF)
+def parquet_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Posts the feed to the ledger in `out_dir` (a new folder unless given), rejects
+    beside it, and returns the stored legs."""
+    base = out_dir or run_dir(spark, "parquet_feed")
+    jobs.ingest_feed_job(read_table(spark, data_dir, "parquet_feed"), feeds.PARQUET_FEED,
+                         f"{base}/ledger", f"{base}/rejects", AS_OF)
+    return read_ledger(spark, f"{base}/ledger")
 
 
-def avro_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_table(spark, data_dir, "avro_feed")
-    return feeds.accepted_legs(feed, feeds.AVRO_FEED, AS_OF)
+def avro_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Posts the feed to the ledger in `out_dir` (a new folder unless given), rejects
+    beside it, and returns the stored legs."""
+    base = out_dir or run_dir(spark, "avro_feed")
+    jobs.ingest_feed_job(read_table(spark, data_dir, "avro_feed"), feeds.AVRO_FEED,
+                         f"{base}/ledger", f"{base}/rejects", AS_OF)
+    return read_ledger(spark, f"{base}/ledger")
 
 
 def parquet_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +114,13 @@ def queue_message_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_legs(classified)
 
 
-def voucher_posting(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = vouchers.voucher_lines(read_table(spark, data_dir, "vouchers"))
-    return vouchers.voucher_legs(lines)
+def voucher_posting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts the vouchers to the ledger in `out_dir` (a new folder unless given),
+    rejected lines beside it, and returns the stored legs."""
+    base = out_dir or run_dir(spark, "vouchers")
+    jobs.post_vouchers_job(read_table(spark, data_dir, "vouchers"), f"{base}/ledger",
+                           f"{base}/rejects")
+    return read_ledger(spark, f"{base}/ledger")
 
 
 def voucher_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +214,15 @@ def approx_distinct_accounts_per_month(spark: SparkSession, data_dir: str) -> Da
 
 # Accounts and searches.
 
-def account_master_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.apply_requests(read_table(spark, data_dir, "accounts"),
-                                   read_table(spark, data_dir, "account_requests"))
+def account_master_maintenance(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                               ) -> DataFrame:
+    """Writes the new account master as the next version under `out_dir` (a new folder
+    unless given) and returns that version."""
+    table = VersionedTable(spark, out_dir or run_dir(spark, "account_master"))
+    version = (table.latest() or 0) + 1
+    table.write(accounts.apply_requests(read_table(spark, data_dir, "accounts"),
+                                        read_table(spark, data_dir, "account_requests")), version)
+    return table.read(version)
 
 
 def accounts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tallybook.sources.files import FileSystem
 
@@ -39,12 +38,11 @@ def stored_or_empty(spark: SparkSession, path: str, schema: str,
                     fmt: str = "parquet") -> DataFrame:
     """The table at `path` (Parquet, or CSV with a header), or an empty frame of
     `schema` if none exists yet."""
-    try:
-        if fmt == "csv":
-            return spark.read.schema(schema).option("header", "true").csv(path)
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    if not FileSystem(spark, path).exists(path):
         return spark.createDataFrame([], schema)
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def append_new(df: DataFrame, path: str, key: str, schema: str,

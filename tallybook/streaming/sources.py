@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.session import join_path
 from tallybook.sources.files import AVRO_FORMAT
 from tallybook.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams the files `<name>.parquet` arriving in `data_dir` (the file
-    source needs a folder, so the table's file name is given as a filter)."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Streams the table `<name>.parquet` in `data_dir`, be it one file or a folder of
+    part files (the file source takes a pattern where it does not take a file)."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(join_path(data_dir, f"{name}.parque[t]"))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: str, fmt: str = "parquet",
