@@ -62,7 +62,10 @@ class Measure:
 def _dictionary(texts: list[str]) -> bytes:
     parts = [raw[at:at + PART] for raw in (t.encode() for t in texts)
              for at in range(0, len(raw), PART)]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
+    except zstandard.ZstdError:  # too little text to train on: the text itself will do
+        return b"".join(parts)[-DICTIONARY_BYTES:].ljust(8, b"\n")
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -96,8 +99,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Compression
             .select("doc_id", "label", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
     rows.sort(key=lambda r: (r.doc_id, r.text))
     by = {v: [r.text for r in rows if r.label == v] for v in (0, 1)}
-    if min(map(len, by.values())) < 8:
-        raise ValueError("fitting needs at least eight labelled texts of each class")
+    if min(map(len, by.values())) < 2:
+        raise ValueError("fitting needs at least two labelled texts of each class")
     good, bad = _dictionary(by[1][::2]), _dictionary(by[0][::2])
     measure = Measure(good, bad)
     rest = [(t, v) for v in (0, 1) for t in by[v][1::2]]
