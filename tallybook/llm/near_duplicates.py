@@ -10,13 +10,18 @@ place, which leaves most documents without any.
 
 Classes that meet are first compared with the smallest class under each token, so
 a large group of near copies falls together without listing its pairs. Only
-classes that are still apart meet again one by one. Pairs that share enough
-tokens are confirmed on their full shingle sets.
+classes that are still apart from the largest component under a token meet again one
+by one. Pairs that share enough coordinates are confirmed on their full shingle sets.
+
+A class also carries a small sketch. It tells how many coordinates two classes share,
+and its parity bits give a lower bound on the number of shingles that only one of them
+has, so most pairs below the threshold go before any shingle set is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +38,16 @@ MATCHES = 24  # a pair of similarity 0.8 shares fewer with a chance below one in
 
 LEADER_TURNS = 2
 
-# One bit of each coordinate's value; at similarity 0.8 more differ with a chance
-# below one in a million.
-DIFFERING_BITS = 17
+# Sketch fields. Each v field holds one bit of every coordinate's value: coordinates that
+# are equal agree in all of them. The p fields hold, for 64 * PARITY_WORDS hash buckets,
+# whether the number of shingles in the bucket is odd.
+VALUE_BITS = 4
+PARITY_WORDS = 8
+_VALUES = [f"v{i}" for i in range(VALUE_BITS)]
+_PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
 
-_SIGNED = "row bigint, n_shingles bigint, s1 bigint, s2 bigint, bits bigint, tokens array<bigint>"
+_SIGNED = ("row bigint, n_shingles bigint, s1 bigint, s2 bigint, sketch struct<"
+           + ", ".join(f"{name}: bigint" for name in _VALUES + _PARITIES) + ">, tokens array<bigint>")
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -63,11 +73,13 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
 def _sign(words: int, with_sets: bool):
     seeds = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64)
     odd = seeds * np.uint64(2) + np.uint64(1)
-    places = np.arange(COORDINATES, dtype=np.uint64) << np.uint64(56)
+    coordinate = np.arange(COORDINATES, dtype=np.uint64)
+    places = coordinate << np.uint64(56)
+    planes = np.arange(VALUE_BITS, dtype=np.uint64)[:, None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, s1, s2, bits, values, sets = [], [], [], [], [], [], []
+            rows, sizes, s1, s2, sketches, values, sets = [], [], [], [], [], [], []
             for row, found in shingle_sets(batch.column("text"), words):
                 rows.append(row)
                 if with_sets:
@@ -80,7 +92,11 @@ def _sign(words: int, with_sets: bool):
                 for at in range(0, len(found), 4096):
                     np.minimum(low, (found[at:at + 4096, None] * odd).min(axis=0), out=low)
                 low = mix(low)
-                bits.append(((low & np.uint64(1)) << np.arange(COORDINATES, dtype=np.uint64)).sum())
+                bucket = mix(found, 13) % np.uint64(64 * PARITY_WORDS)
+                odd_buckets = np.bincount(bucket.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+                sketches.append(np.concatenate([
+                    ((low >> planes & np.uint64(1)) << coordinate).sum(axis=1, dtype=np.uint64),
+                    np.packbits(odd_buckets.astype(np.uint8)).view(np.uint64)]))
                 values.append((low >> np.uint64(8) | places).view(np.int64))
             ids = batch.column("row").take(pa.array(rows, pa.int64()))
             if with_sets:
@@ -92,10 +108,15 @@ def _sign(words: int, with_sets: bool):
                 flat = np.concatenate([*values, np.zeros(0, np.int64)])
                 tokens = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(rows) + 1) * COORDINATES, pa.int32()), flat)
+                fields = np.array(sketches, np.uint64).reshape(len(rows), -1).view(np.int64)
+                names = _VALUES + _PARITIES
+                sketch = pa.StructArray.from_arrays(
+                    [pa.array(fields[:, i].copy() if len(rows) else [], pa.int64())
+                     for i in range(len(names))], names=names)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(sizes, pa.int64()),
-                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (s1, s2, bits)),
-                     tokens], names=["row", "n_shingles", "s1", "s2", "bits", "tokens"])
+                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (s1, s2)),
+                     sketch, tokens], names=["row", "n_shingles", "s1", "s2", "sketch", "tokens"])
     return run
 
 
@@ -112,17 +133,56 @@ def _postings(classes: DataFrame) -> DataFrame:
     ).select("t.token", "row")
 
 
-def _sizes_fit(percent: int) -> Column:
-    return 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-
-
-def _similar(pairs: DataFrame, classes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int) -> Column:
+    """Whether classes a and b, of (na, ka) and (nb, kb), can be similar enough: by their
+    sizes, their shared coordinates and the shingles that only one of them has."""
+    def differing(field: str) -> Column:
+        return F.col(f"ka.{field}").bitwiseXOR(F.col(f"kb.{field}"))
+
+    unequal = reduce(Column.bitwiseOR, map(differing, _VALUES))
+    apart = reduce(Column.__add__, [F.bit_count(differing(field)) for field in _PARITIES])
+    return ((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+            & (F.bit_count(unequal) <= COORDINATES - MATCHES)
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))))
+
+
+def _side(classes: DataFrame, x: str, *more: str) -> DataFrame:
+    """Size and sketch of classes under the names that `_may_link` expects."""
+    return classes.select(F.col("row").alias(x), F.col("n_shingles").alias(f"n{x}"),
+                          F.col("sketch").alias(f"k{x}"), *more)
+
+
+def _with_leaders(placed: DataFrame, classes: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b, na, nb) of a class and the leading class under one of its tokens."""
+    order = F.col("row") if turn == 0 else F.xxhash64("row", F.lit(turn))
+    leaders = placed.groupBy("token").agg(
+        F.min_by(F.struct("row", "component"), order).alias("l"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    pairs = placed.join(leaders.filter("low < high"), "token").filter(
+        F.col("component") != F.col("l.component")).select(
+            F.least("row", "l.row").alias("a"), F.greatest("row", "l.row").alias("b")).distinct()
+    return (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b")
+            .filter(_may_link(percent)).select("a", "b", "na", "nb"))
+
+
+def _still_apart(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, na, nb) of classes that share a token and lie in different components.
+    Members of a token's largest component do not meet each other."""
+    main = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("token").agg(F.max(F.struct("n", "component")).alias("m"),
+                                  F.count(F.lit(1)).alias("components"))
+            .filter("components > 1").select("token", F.col("m.component").alias("main")))
+    open_ = placed.join(main, "token").join(classes, "row")
+    left = _side(open_.filter("component <> main"), "a", "token", F.col("component").alias("ca"))
+    right = _side(open_, "b", "token", F.col("component").alias("cb"), "main")
+    once = (F.col("cb") == F.col("main")) | (F.col("a") < F.col("b"))
+    meet = (left["token"] == right["token"]) & (F.col("ca") != F.col("cb")) & once
+    return left.join(right, meet & _may_link(percent)).select("a", "b", "na", "nb").distinct()
+
+
+def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
-    a, b = (classes.select(F.col("row").alias(x), F.col("n_shingles").alias(f"n{x}"),
-                           F.col("tokens").alias(f"t{x}")) for x in "ab")
-    near = pairs.join(a, "a").join(b, "b").filter(_sizes_fit(percent)).filter(
-        F.size(F.array_intersect("ta", "tb")) >= MATCHES).select("a", "b", "na", "nb")
-    both = (near.join(full.select(F.col("row").alias("a"), F.col("shingles").alias("sa")), "a")
+    both = (pairs.join(full.select(F.col("row").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(full.select(F.col("row").alias("b"), F.col("shingles").alias("sb")), "b"))
     common = F.size(F.array_intersect("sa", "sb"))
     return both.withColumn("_common", common).filter(
@@ -145,10 +205,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     signed = cut_lineage(own.mapInArrow(_sign(words, False), _SIGNED))
     key = ["n_shingles", "s1", "s2"]
     classes = cut_lineage(signed.groupBy(*key).agg(F.min("row").alias("row"),
-                                                   F.min_by("bits", "row").alias("bits"),
+                                                   F.min_by("sketch", "row").alias("sketch"),
                                                    F.min_by("tokens", "row").alias("tokens")))
     postings = cut_lineage(_postings(classes))
-    posted = classes.join(postings.select("row").distinct(), "row", "left_semi")
+    posted = classes.join(postings.select("row").distinct(), "row", "left_semi").select(
+        "row", "n_shingles", "sketch")
     full = cut_lineage(own.join(posted.select("row"), "row", "left_semi")
                        .mapInArrow(_sign(words, True), "row bigint, shingles array<bigint>"))
 
@@ -156,27 +217,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     links, group = None, classes.select("row", F.col("row").alias("component"))
     for turn in range(LEADER_TURNS + 1):
         placed = postings.join(group, "row")
-        if turn < LEADER_TURNS:
-            order = F.col("row") if turn == 0 else F.xxhash64("row", F.lit(turn))
-            leaders = placed.groupBy("token").agg(
-                F.min_by(F.struct("row", "component"), order).alias("l"),
-                F.min("component").alias("low"), F.max("component").alias("high"))
-            pairs = placed.join(leaders.filter("low < high"), "token").filter(
-                F.col("component") != F.col("l.component")).select(
-                    F.least("row", "l.row").alias("a"), F.greatest("row", "l.row").alias("b"))
-        else:
-            split = placed.groupBy("token").agg(F.min("component").alias("low"),
-                                                F.max("component").alias("high"))
-            open_ = (placed.join(split.filter("low < high").select("token"), "token")
-                     .join(posted.select("row", "n_shingles", "bits"), "row"))
-            left, right = (open_.select(
-                "token", F.col("row").alias(x), F.col("component").alias(f"c{x}"),
-                F.col("n_shingles").alias(f"n{x}"), F.col("bits").alias(f"b{x}")) for x in "ab")
-            meet = ((left["token"] == right["token"]) & (F.col("a") < F.col("b"))
-                    & (F.col("ca") != F.col("cb")) & _sizes_fit(percent)
-                    & (F.bit_count(F.col("ba").bitwiseXOR(F.col("bb"))) <= DIFFERING_BITS))
-            pairs = left.join(right, meet).select("a", "b")
-        found = cut_lineage(_similar(pairs.distinct(), posted, full, percent))
+        pairs = (_with_leaders(placed, posted, turn, percent) if turn < LEADER_TURNS
+                 else _still_apart(placed, posted, percent))
+        found = cut_lineage(_similar(pairs, full, percent))
         if turn and found.isEmpty():
             continue
         parts = link_components(found if links is None else found.unionByName(links), "a", "b")
