@@ -36,8 +36,6 @@ SIMILARITY = 80  # percent
 COORDINATES = 48
 MATCHES = 24  # a pair of similarity 0.8 shares fewer with a chance below one in a million
 
-LEADER_TURNS = 2
-
 # Sketch fields. Each v field holds one bit of every coordinate's value: coordinates that
 # are equal agree in all of them. The p fields hold, for 64 * PARITY_WORDS hash buckets,
 # whether the number of shingles in the bucket is odd.
@@ -152,15 +150,11 @@ def _side(classes: DataFrame, x: str, *more: str) -> DataFrame:
                           F.col("sketch").alias(f"k{x}"), *more)
 
 
-def _with_leaders(placed: DataFrame, classes: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs (a, b, na, nb) of a class and the leading class under one of its tokens."""
-    order = F.col("row") if turn == 0 else F.xxhash64("row", F.lit(turn))
-    leaders = placed.groupBy("token").agg(
-        F.min_by(F.struct("row", "component"), order).alias("l"),
-        F.min("component").alias("low"), F.max("component").alias("high"))
-    pairs = placed.join(leaders.filter("low < high"), "token").filter(
-        F.col("component") != F.col("l.component")).select(
-            F.least("row", "l.row").alias("a"), F.greatest("row", "l.row").alias("b")).distinct()
+def _with_leaders(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, na, nb) of the smallest class under a token and each other one there."""
+    leaders = postings.groupBy("token").agg(F.min("row").alias("a"))
+    pairs = (postings.join(leaders, "token").filter("a < row")
+             .select("a", F.col("row").alias("b")).distinct())
     return (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b")
             .filter(_may_link(percent)).select("a", "b", "na", "nb"))
 
@@ -190,6 +184,12 @@ def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def _with_component(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Adds `component` to rows; a class without links is its own component."""
+    return (rows.join(parts, F.col("row") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "row")).drop("node"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                           words: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
     """(doc, n_shingles, component) of every document.
@@ -213,20 +213,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     full = cut_lineage(own.join(posted.select("row"), "row", "left_semi")
                        .mapInArrow(_sign(words, True), "row bigint, shingles array<bigint>"))
 
-    # A few turns with other leaders draw large groups together.
-    links, group = None, classes.select("row", F.col("row").alias("component"))
-    for turn in range(LEADER_TURNS + 1):
-        placed = postings.join(group, "row")
-        pairs = (_with_leaders(placed, posted, turn, percent) if turn < LEADER_TURNS
-                 else _still_apart(placed, posted, percent))
-        found = cut_lineage(_similar(pairs, full, percent))
-        if turn and found.isEmpty():
-            continue
-        parts = link_components(found if links is None else found.unionByName(links), "a", "b")
-        parts = cut_lineage(parts)
-        links = parts.select(F.col("component").alias("a"), F.col("node").alias("b"))
-        group = cut_lineage(classes.select("row").join(parts, F.col("row") == F.col("node"), "left")
-                            .select("row", F.coalesce("component", "row").alias("component")))
+    links = cut_lineage(_similar(_with_leaders(postings, posted, percent), full, percent))
+    parts = cut_lineage(link_components(links, "a", "b"))
+    found = cut_lineage(_similar(
+        _still_apart(_with_component(postings, parts), posted, percent), full, percent))
+    if not found.isEmpty():
+        stars = parts.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        parts = cut_lineage(link_components(found.unionByName(stars), "a", "b"))
+    group = _with_component(classes.select("row"), parts)
     of_class = classes.join(group, "row").select(*key, "component")
     linked = (signed.select("row", *key).join(of_class, key)
               .groupBy("row").agg(F.min("component").alias("component"),
