@@ -39,6 +39,25 @@ def apply_requests(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts)
 
 
+def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per account that was added, removed or changed between two masters.
+    Values compare exactly; NULL equals NULL only."""
+    fields = {"acc_desc": "desc", "acc_name": "name", "acc_type": "type"}
+    before, after = (
+        master.select("acc_no", F.lit(True).alias(f"in_{side}"),
+                      *[F.col(c).alias(f"{side}_{short}") for c, short in fields.items()])
+        for master, side in ((old, "old"), (new, "new")))
+    same = F.lit(True)
+    for short in fields.values():
+        same = same & F.col(f"old_{short}").eqNullSafe(F.col(f"new_{short}"))
+    change = (F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed")
+              .when(~same, "changed"))
+    return (before.join(after, "acc_no", "full").withColumn("change", change)
+            .filter("change IS NOT NULL")
+            .select("acc_no", "change", *[f"{side}_{short}" for short in fields.values()
+                                          for side in ("old", "new")]))
+
+
 def master_as_of(accounts: DataFrame, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The master as it stood at `as_of`, applying requests received before then."""
     return apply_requests(accounts, requests.filter(F.col("received_at") < F.lit(as_of)))
@@ -119,3 +138,15 @@ WHERE s.target = 'account'
 
 # The streamed master ends equal to applying all requests at once.
 ACCOUNT_CHANGES_STREAM_SQL = ACCOUNT_MASTER_MAINTENANCE_SQL
+
+ACCOUNT_MASTER_CHANGES_SQL = f"""
+WITH new_master AS ({ACCOUNT_MASTER_MAINTENANCE_SQL.strip().rstrip(";")})
+SELECT coalesce(o.acc_no, n.acc_no) AS acc_no,
+       CASE WHEN o.acc_no IS NULL THEN 'added' WHEN n.acc_no IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       o.acc_desc AS old_desc, n.acc_desc AS new_desc, o.acc_name AS old_name,
+       n.acc_name AS new_name, o.acc_type AS old_type, n.acc_type AS new_type
+FROM accounts o FULL JOIN new_master n ON o.acc_no = n.acc_no
+WHERE o.acc_no IS NULL OR n.acc_no IS NULL
+   OR (o.acc_desc, o.acc_name, o.acc_type) IS DISTINCT FROM (n.acc_desc, n.acc_name, n.acc_type)
+"""

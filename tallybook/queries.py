@@ -225,6 +225,13 @@ def account_master_maintenance(spark: SparkSession, data_dir: str, out_dir: str
     return table.read(version)
 
 
+def account_master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that all requests together add, change or remove."""
+    old = read_table(spark, data_dir, "accounts")
+    return accounts.master_changes(
+        old, accounts.apply_requests(old, read_table(spark, data_dir, "account_requests")))
+
+
 def accounts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.master_as_of(read_table(spark, data_dir, "accounts"),
                                  read_table(spark, data_dir, "account_requests"), MASTER_AS_OF)
