@@ -225,18 +225,34 @@ def test_sorted_keys_find_every_key():
         assert (coded.find(others) == -1).all()
 
 
-def test_wand_equals_full_scoring():
-    rng = np.random.default_rng(3)
-    for _ in range(40):
-        lists, full = [], Counter()
-        for _ in range(rng.integers(1, 6)):
-            at = np.sort(rng.choice(3000, rng.integers(1, 900), replace=False))
-            scores = rng.random(len(at)) * rng.random() * 5
-            lists.append(search.Postings(at, scores))
-            for d, s in zip(at.tolist(), scores.tolist(), strict=True):
-                full[d] += s
-        expected = sorted(full.values(), reverse=True)[:10]
-        assert [s for s, _ in search.wand(lists, 10)] == pytest.approx(expected)
+@pytest.mark.parametrize("postings", [500, 8_000_000])
+def test_search_equals_full_scoring(docs, rows, postings, monkeypatch):
+    """Every word of a query counts, also when most of its words stand nowhere else."""
+    own = [f"only{i}" for i in range(40)]
+    texts = {i: words(t) for i, t, *_ in rows}
+    texts[500] = own + texts[20][:6]
+    more = docs.unionByName(docs.sparkSession.createDataFrame(
+        [(500, " ".join(texts[500]), "en", "s", 0)], SCHEMA))
+    counts = {i: Counter(t) for i, t in texts.items()}
+    df = Counter(w for c in counts.values() for w in c)
+    mean = sum(map(len, texts.values())) / len(texts)
+
+    def plain(query, i):
+        return sum(math.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5)) * counts[i][w] * 2.2
+                   / (counts[i][w] + 1.2 * (0.25 + 0.75 * len(texts[i]) / mean))
+                   for w in counts[query] if w in counts[i])
+    monkeypatch.setattr(search, "INDEX_POSTINGS", postings)
+    asked = (3, 20, 125, 500)
+    got = defaultdict(list)
+    for h in search.search_like(more, more.filter(F.col("doc_id").isin(*asked))).orderBy(
+            "query_id", "rank").collect():
+        got[h.query_id].append(h)
+    for query in asked:
+        scores = {i: plain(query, i) for i in texts}
+        expected = sorted((s for s in scores.values() if s > 0), reverse=True)[:10]
+        assert [h.score for h in got[query]] == pytest.approx(expected)
+        assert all(h.score == pytest.approx(scores[h.doc_id]) for h in got[query])
+    assert len(got[500]) == 10
 
 
 def test_search_finds_copies_first(docs):
