@@ -2,38 +2,36 @@
 
 The first level holds every word of the training texts, sorted by hash, with its
 count; a word's place there is its number. The second level holds word pairs sorted
-by (first word, second word), so the successors of a context lie together and a
-pair is found by searching for the second word relative to its context. Keys are
-stored the Elias-Fano way: their low bits as they are, their high bits as a monotone
-bitmap. Probabilities are quantised to 16 bits.
+by (first word, second word), so the successors of a context are one range of places,
+which also tells their number. Keys are stored the Elias-Fano way: their low bits as
+they are, their high bits as a monotone bitmap. Discounted pair counts are quantised to
+16 bits.
 
 Spark counts and sorts; every range of keys is one file in a folder that all machines
 share. Scoring tasks map the files into memory, so they hold only the pages they
 touch, whatever the size of the model.
 
-Pairs use absolute discounting and fall back on single words. All pairs are counted;
-those seen once, or with a word rarer than WORD_LEAST, leave their share to the
-fallback.
+Every pair of the training texts is kept. Pairs use absolute discounting and fall back
+on single words.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.words import hashed_words
 from tallybook.session import shared_dir
 
-WORD_LEAST = 4
 DISCOUNT = 0.75
-STEP = 16 / 65535  # of a quantised log10 probability; code 0 stands for one
+STEP = 16 / 65535  # of a quantised log10 count; code 0 stands for a tenth
 END = np.uint64(0x5851F42D4C957F2D)  # the token after each text's last word
 SIGN = np.uint64(1 << 63)  # turns unsigned order into signed order
 CHUNK_ROWS = 2_000_000
@@ -71,8 +69,8 @@ class SortedKeys:
             left, at = np.where(step, left - count, left), np.where(step, at + half, at)
         return np.where(k > 0, word * 64 + at - (k - 1), 0)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, or -1."""
+    def search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many stored keys are smaller than each key, and whether it is stored."""
         own = keys - np.uint64(self.base)
         upper = (own >> np.uint64(self.width)).astype(np.int64)
         inside = (keys >= np.uint64(self.base)) & (upper >= 0) & (upper < self.zeros[-1])
@@ -85,7 +83,12 @@ class SortedKeys:
             less = (lo < hi) & (self.low[np.minimum(mid, len(self.low) - 1)] < want)
             lo, hi = np.where(less, mid + 1, lo), np.where(less | (lo >= hi), hi, mid)
         hit = inside & (lo < end) & (self.low[np.minimum(lo, len(self.low) - 1)] == want)
-        return np.where(hit, lo, -1)
+        return np.where(inside, lo, np.where(keys < np.uint64(self.base), 0, len(self.low))), hit
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        place, hit = self.search(keys)
+        return np.where(hit, place, -1)
 
 
 def _save(path: str, keys: np.ndarray, values: np.ndarray) -> None:
@@ -131,47 +134,55 @@ class Level:
     entries: int
 
     def reader(self):
-        """A function from keys to (place or -1, value) that opens files on first use."""
+        """A function from keys to (entries with smaller keys, whether the key is stored,
+        its value or 0) that opens files on first use."""
         firsts, opened = np.array(self.first, np.uint64), {}
 
-        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places, values = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            places, values = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+            hits = np.zeros(len(keys), bool)
             shard = np.searchsorted(firsts, keys, side="right") - 1
             for i in np.unique(shard[shard >= 0]):
                 if i not in opened:
                     opened[i] = _load(self.paths[i])
                 table, stored = opened[i]
                 at = np.flatnonzero(shard == i)
-                found = table.find(keys[at])
-                at, found = at[found >= 0], found[found >= 0]
-                places[at], values[at] = found + self.before[i], stored[found]
-            return places, values
+                place, hit = table.search(keys[at])
+                places[at], hits[at] = place + self.before[i], hit
+                values[at[hit]] = stored[place[hit]]
+            return places, hits, values
         return look_up
 
 
-def write_level(table: DataFrame, folder: str, kind: str) -> Level:
-    """Stores rows of (key, value), unique by key and in signed order, as sorted files."""
+def write_level(table: DataFrame, folder: str, kind: str,
+                code: Callable[[np.ndarray], np.ndarray] = lambda counts: counts) -> Level:
+    """Stores rows of (key, value) in signed order as sorted files. The values of equal
+    keys are added up, and `code` turns the sums into what is stored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+            keys, values = (np.concatenate(x) for x in zip(*parts, strict=True))
+            new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            return keys[new], np.add.reduceat(values, new)
 
-        def save() -> pa.RecordBatch:
-            keys = np.concatenate([b.column("key").to_numpy() for b in held]).view(np.uint64) ^ SIGN
-            values = np.concatenate([b.column("value").to_numpy() for b in held]).astype(kind)
+        def save(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
             path = f"{folder}/{uuid.uuid4().hex}"
-            _save(path, keys, values)
+            _save(path, keys.view(np.uint64) ^ SIGN, code(values).astype(kind))
             return pa.RecordBatch.from_pydict({
-                "path": [path], "first": pa.array([int((keys[:1] ^ SIGN).view(np.int64)[0])]),
+                "path": [path], "first": pa.array(keys[:1]),
                 "rows": pa.array([len(keys)], pa.int64())})
 
+        held, rows = [], 0
         for batch in batches:
             if batch.num_rows:
-                held.append(batch)
+                held.append((batch.column("key").to_numpy(), batch.column("value").to_numpy()))
                 rows += batch.num_rows
             if rows >= CHUNK_ROWS:
-                yield save()
-                held, rows = [], 0
+                keys, values = merged(held)
+                if len(keys) > 1:  # more rows of the last key may follow
+                    yield save(keys[:-1], values[:-1])
+                held, rows = [(keys[-1:], values[-1:])], 1
         if held:
-            yield save()
+            yield save(*merged(held))
 
     files = (table.repartitionByRange("key").sortWithinPartitions("key")
              .mapInArrow(run, "path string, first bigint, rows bigint").collect())
@@ -190,7 +201,6 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 @dataclass(frozen=True)
 class Model:
     words: Level
-    contexts: Level
     pairs: Level
     tokens: int
 
@@ -208,9 +218,8 @@ def _pair_keys(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ids[at - 1].astype(np.uint64) << np.uint64(32) | ids[at].astype(np.uint64), at
 
 
-def _quantised(probability: Column) -> Column:
-    code = F.round(-F.log10(F.greatest(probability, F.lit(1e-16))) / STEP)
-    return F.greatest(code, F.lit(0)).cast("long")
+def _quantised(counts: np.ndarray) -> np.ndarray:
+    return np.round((np.log10(counts - DISCOUNT) + 1) / STEP)
 
 
 def train(texts: DataFrame, folder: str) -> Model:
@@ -237,30 +246,16 @@ def train(texts: DataFrame, folder: str) -> Model:
             parts = []
             for _, tokens, bounds in _tokens(batch.column("text")):
                 distinct, back = np.unique(tokens, return_inverse=True)
-                ids, seen = look_up(distinct)
-                keys, at = _pair_keys(ids[back], bounds)
-                often = (seen >= WORD_LEAST)[back]
-                used = often[at] & often[at - 1]
-                parts.append((keys[used], seen[back[at[used] - 1]]))
+                parts.append(_pair_keys(look_up(distinct)[0][back], bounds)[0])
             if parts:
-                keys, context = (np.concatenate(x) for x in zip(*parts, strict=True))
-                found, place, n = np.unique(keys, return_index=True, return_counts=True)
+                found, n = np.unique(np.concatenate(parts), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((found ^ SIGN).view(np.int64)), pa.array(n), pa.array(context[place])],
-                    names=["key", "n", "seen"])
-
-    share = (F.col("n") - DISCOUNT) / F.col("seen")
-    pairs = (own.mapInArrow(count_pairs, "key bigint, n bigint, seen bigint").groupBy("key", "seen")
-             .agg(F.sum("n").alias("n")).filter("n > 1").select("key", share.alias("share"))
-             ).checkpoint()
-    # A context's key is the pair's key without its second word.
-    context = F.shiftright("key", 32)
-    contexts = write_level(
-        pairs.groupBy(context.alias("key")).agg(_quantised(1 - F.sum("share")).alias("value")),
-        f"{folder}/contexts", "<u2")
-    stored = write_level(pairs.select("key", F.greatest(_quantised(F.col("share")), F.lit(1))
-                                      .alias("value")), f"{folder}/pairs", "<u2")
-    return Model(words, contexts, stored, total)
+                    [pa.array((found ^ SIGN).view(np.int64)), pa.array(n)], names=["key", "value"])
+
+    # Stored once, since the ranges of keys are found by a first look at the rows.
+    own.mapInArrow(count_pairs, "key bigint, value bigint").write.parquet(f"{folder}/counted")
+    counted = texts.sparkSession.read.parquet(f"{folder}/counted")
+    return Model(words, write_level(counted, f"{folder}/pairs", "<u2", _quantised), total)
 
 
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id") -> DataFrame:
@@ -270,21 +265,23 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id") -> DataFrame
     probability by single words and score that by pairs. Null texts are empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, contexts, pairs = (x.reader() for x in (model.words, model.contexts, model.pairs))
+        words, pairs = model.words.reader(), model.pairs.reader()
         for batch in batches:
             out = np.zeros((4, batch.num_rows))
             for first, tokens, bounds in _tokens(batch.column("text")):
                 distinct, back = np.unique(tokens, return_inverse=True)
-                ids, seen = words(distinct)
+                ids, known, seen = words(distinct)
                 single = model.single(seen)
-                _, code = contexts(_context_keys(ids))
-                rest = 10.0 ** (-STEP * np.where(ids >= 0, code, 0))
-                chance = single[back]
-                keys, at = _pair_keys(np.where(ids >= 0, ids, 0)[back], bounds)
-                known = (ids >= 0)[back]
+                # The successors of a context lie between its own first key and the next one's.
+                context = ids.astype(np.uint64) << np.uint64(32)
+                followers = pairs(context + np.uint64(1 << 32))[0] - pairs(context)[0]
+                often = np.maximum(seen, 1)
+                rest = np.where(known & (followers > 0), DISCOUNT * followers / often, 1)
+                chance, known = single[back], known[back]
+                keys, at = _pair_keys(ids[back], bounds)
                 wanted, where = np.unique(keys, return_inverse=True)
-                _, code = pairs(wanted)
-                direct = np.where(code > 0, 10.0 ** (-STEP * code), 0)[where]
+                _, hit, code = pairs(wanted)
+                direct = np.where(hit, 10.0 ** (STEP * code - 1), 0)[where] / often[back[at - 1]]
                 chance[at] = (np.where(known[at] & known[at - 1], direct, 0)
                               + rest[back[at - 1]] * chance[at])
                 rows = slice(first, first + len(bounds) - 1)
@@ -299,9 +296,3 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id") -> DataFrame
     own = docs.select(id_column, "text")
     return own.mapInArrow(run, f"{id_column} {own.schema[0].dataType.simpleString()}, "
                                "n_tokens bigint, n_known bigint, base_score double, score double")
-
-
-def _context_keys(ids: np.ndarray) -> np.ndarray:
-    """Keys of the context level: the shifted signed pair key, in unsigned order."""
-    pair = np.where(ids >= 0, ids, 0).astype(np.uint64) << np.uint64(32)
-    return ((pair ^ SIGN).view(np.int64) >> 32).view(np.uint64) ^ SIGN

@@ -187,15 +187,17 @@ def test_archives_round_trip(spark, scratch):
     assert got[6].payload.decode() == "é" * 70_000 and got[2].url == "http://a/%0A2"
 
 
-def test_language_model(docs, rows, scratch):
+@pytest.mark.parametrize("chunk", [50, 2_000_000])
+def test_language_model(docs, rows, scratch, chunk, monkeypatch):
+    monkeypatch.setattr(ngram_trie, "CHUNK_ROWS", chunk)
     single, pairs = Counter(), Counter()
     for _, text, *_ in rows:
         own = [*words(text), "\n"]
         single.update(own)
         pairs.update(zip(own, own[1:]))
     total, distinct = sum(single.values()), len(single)
-    kept = {k: n - 0.75 for k, n in pairs.items()
-            if n > 1 and min(single[k[0]], single[k[1]]) >= ngram_trie.WORD_LEAST}
+    assert 1 in pairs.values()
+    kept = {k: n - 0.75 for k, n in pairs.items()}
     mass = Counter()
     for (first, _), n in kept.items():
         mass[first] += n
@@ -210,6 +212,7 @@ def test_language_model(docs, rows, scratch):
         return score
     model = ngram_trie.train(docs, f"file://{scratch}")
     assert model.tokens == total and model.words.entries == distinct
+    assert model.pairs.entries == len(pairs)
     for r in ngram_trie.score(docs, model).collect():
         # Quantising moves each token's logarithm by half a step at most.
         assert abs(r.score - plain(rows[r.doc_id][1])) <= r.n_tokens * ngram_trie.STEP / 2 + 1e-6
