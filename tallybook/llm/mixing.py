@@ -6,9 +6,9 @@ rest is a probability below one that the cube method turns into a yes or no per
 document while keeping the source's total words and total documents.
 
 The flight phase works on blocks of a few thousand documents, so a source of any
-size spreads over many tasks. A block leaves at most a handful of undecided
-documents; those of many blocks form new blocks, until one small landing problem
-per source remains.
+size spreads over many tasks. A block leaves a few undecided documents, mostly small
+ones; those of many blocks form new blocks, until one small landing problem per source
+remains.
 """
 
 from __future__ import annotations
@@ -97,6 +97,27 @@ def flight(sizes: list[int], shares: list[float], rng: random.Random) -> list[fl
     return shares
 
 
+def settle(sizes: list[int], shares: list[float], least: float, rng: random.Random) -> list[float]:
+    """Decides documents of more than `least` words, where sizes descend. All later
+    documents make up for each by an equal change of their probabilities, which keeps
+    the expected words; a document that they cannot make up for stays open."""
+    own, shares = np.array(sizes, dtype=np.float64), np.array(shares, dtype=np.float64)
+    for i in range(len(own)):
+        if own[i] <= least:
+            break
+        later = np.flatnonzero((shares[i + 1:] > 1e-9) & (shares[i + 1:] < 1 - 1e-9)) + i + 1
+        words = own[later].sum()
+        if not 1e-9 < shares[i] < 1 - 1e-9 or not words:
+            continue
+        less, more = own[i] * (1 - shares[i]) / words, own[i] * shares[i] / words
+        if shares[later].min() < less or shares[later].max() + more > 1:
+            continue
+        taken = rng.random() < shares[i]
+        shares[i] = float(taken)
+        shares[later] += -less if taken else more
+    return shares.tolist()
+
+
 def landing(sizes: list[int], shares: list[float]) -> list[float]:
     """Decides the last few documents by the choice nearest their expected words,
     then nearest their expected number."""
@@ -111,28 +132,30 @@ def landing(sizes: list[int], shares: list[float]) -> list[float]:
     return shares.tolist()
 
 
-def _decide(last: bool):
-    def run(key: tuple, units: pd.DataFrame) -> pd.DataFrame:
-        units = units.sort_values(["doc", "size"])
-        sizes = (units["size"] * units["rows"]).tolist()
-        rng = random.Random(f"{key[0]!r} {key[1]} {len(sizes)} {sum(sizes)}")
-        order = list(range(len(sizes)))
-        rng.shuffle(order)
-        if last:  # a spread of the smaller half is left to the end, to even out the rest
-            order.sort(key=lambda i: -sizes[i])
-            half = len(order) // 2
-            held = order[half::(len(order) - half - 1) // LANDING + 1]
-            chosen = set(held)
-            order = [i for i in order if i not in chosen] + held
-        sizes, shares = [sizes[i] for i in order], [units["share"].iat[i] for i in order]
-        flying = len(order) - (len(held) if last else 0)
-        shares[:flying] = flight(sizes[:flying], shares[:flying], rng)
-        if last:
-            shares = landing(sizes, shares)
-        units["share"] = pd.Series(dict(zip(order, shares, strict=True))).sort_index().to_numpy()
-        units["taken"] = [int(p) if p in (0.0, 1.0) else None for p in units["share"]]
-        return units[["source", "doc", "size", "rows", "share", "taken"]].astype({"taken": "Int32"})
-    return run
+def _decide(key: tuple, units: pd.DataFrame) -> pd.DataFrame:
+    """Decides the units of one block of a source; the last block leaves none open."""
+    source, block, last = key
+    units = units.sort_values(["doc", "size"])
+    sizes = (units["size"] * units["rows"]).tolist()
+    rng = random.Random(f"{source!r} {block} {len(sizes)} {sum(sizes)}")
+    order = list(range(len(sizes)))
+    rng.shuffle(order)
+    # A spread of the smaller half is left to the end, to even out the rest.
+    order.sort(key=lambda i: -sizes[i])
+    half = len(order) // 2
+    held = order[half::(len(order) - half - 1) // LANDING + 1]
+    chosen = set(held)
+    order = [i for i in order if i not in chosen] + held
+    sizes, shares = [sizes[i] for i in order], [units["share"].iat[i] for i in order]
+    flying = len(order) - len(held)
+    # What stays open must be small enough for the held documents to even out.
+    shares = settle(sizes, shares, sum(sizes[flying:]) / 4, rng)
+    shares[:flying] = flight(sizes[:flying], shares[:flying], rng)
+    if last:
+        shares = landing(sizes, shares)
+    units["share"] = pd.Series(dict(zip(order, shares, strict=True))).sort_index().to_numpy()
+    units["taken"] = [int(p) if p in (0.0, 1.0) else None for p in units["share"]]
+    return units[["source", "doc", "size", "rows", "share", "taken"]].astype({"taken": "Int32"})
 
 
 def draw(units: DataFrame) -> DataFrame:
@@ -142,15 +165,16 @@ def draw(units: DataFrame) -> DataFrame:
     while True:
         counts = units.groupBy("source").agg(F.count(F.lit(1)).alias("_n"))
         most = counts.agg(F.max("_n")).first()[0] or 0
-        last = most <= BLOCK
-        blocks = F.lit(0) if last else F.pmod(
-            F.xxhash64("doc", "size", F.lit(level)), F.ceil(F.col("_n") / (BLOCK // 2)))
+        last = F.col("_n") <= BLOCK  # each source lands as soon as it fits in one block
+        blocks = F.when(last, 0).otherwise(F.pmod(
+            F.xxhash64("doc", "size", F.lit(level)), F.ceil(F.col("_n") / (BLOCK // 2))))
         blocked = units.join(counts.withColumnRenamed("source", "_s"),
-                             F.col("source").eqNullSafe(F.col("_s"))).withColumn("_block", blocks)
-        out = cut_lineage(blocked.select("source", "doc", "size", "rows", "share", "_block")
-                          .groupBy("source", "_block").applyInPandas(_decide(last), _UNIT))
+                             F.col("source").eqNullSafe(F.col("_s"))).select(
+            "source", "doc", "size", "rows", "share", blocks.alias("_block"), last.alias("_last"))
+        out = cut_lineage(blocked.groupBy("source", "_block", "_last")
+                          .applyInPandas(_decide, _UNIT))
         decided.append(out.filter("taken IS NOT NULL").drop("share"))
-        if last:
+        if most <= BLOCK:
             break
         units = out.filter("taken IS NULL").drop("taken")
         level += 1

@@ -144,6 +144,21 @@ def test_mixing_meets_targets(docs, rows):
     assert set(mixing.mixing_plan(sized).collect()) == set(plan)
 
 
+def test_mixing_beside_a_large_source(spark):
+    """Small sources and large ones meet their targets, whatever else is mixed."""
+    rng = random.Random(8)
+    sizes = {"large": [rng.randrange(20, 400) for _ in range(9000)] + [60_000],
+             "small": [rng.randrange(20, 400) for _ in range(60)] + [3001],
+             "other": [rng.randrange(20, 400) for _ in range(60)] + [3001]}
+    sized = spark.createDataFrame([(i, s, n) for s, own in sizes.items()
+                                   for i, n in enumerate(own)], "doc bigint, source string, size bigint")
+    weights = (1.0, 0.005, 0.006)
+    got = mixing.mixing_plan(sized, weights, 0.7).groupBy("source", "target").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert len(got) == 3
+    assert all(abs(r.taken - r.target) <= 2 for r in got), got
+
+
 def test_packing_round_trip(docs, rows):
     tokenizer = packing.Tokenizer(packing.rank_file())
     ids = {i: [*tokenizer.encode(t or ""), 0] for i, t, *_ in rows}
