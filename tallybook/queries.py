@@ -264,8 +264,16 @@ def search_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Landing files.
 
-def landing_file_router(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.route_files(read_table(spark, data_dir, "file_events"))
+def landing_file_router(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Posts every routed file to the ledger in `out_dir` (a new folder unless given),
+    rejects and unsupported files beside it, and returns the routed events."""
+    base = out_dir or run_dir(spark, "landing")
+    events = read_table(spark, data_dir, "file_events")
+    jobs.ingest_routed_files(events, read_table(spark, data_dir, "parquet_feed"),
+                             read_table(spark, data_dir, "avro_feed"), f"{base}/ledger",
+                             f"{base}/rejects", f"{base}/unsupported", AS_OF)
+    return landing.route_files(events)
 
 
 def file_arrival_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,20 @@ def test_routed_files_are_ingested_once(spark, sf001, scratch):
     assert read_csv(spark, os.path.join(paths[1], "parquet"),
                     jobs.FEED_REJECT_SCHEMA + ", reject_key string").count() == first
     assert spark.read.parquet(paths[2]).count() == counts.get("unsupported", 0)
+
+
+def test_router_posts_rejects_and_logs_once(spark, sf001, scratch):
+    from tallybook import queries
+
+    def stored():
+        return (read_ledger(spark, f"{scratch}/ledger").count(),
+                *(read_csv(spark, f"{scratch}/rejects/{feed}",
+                           jobs.FEED_REJECT_SCHEMA + ", reject_key string").count()
+                  for feed in ("parquet", "avro")),
+                spark.read.parquet(f"{scratch}/unsupported").count())
+    routed = queries.landing_file_router(spark, sf001, scratch)
+    first = stored()
+    assert min(first[:3]) > 0
+    assert first[3] == routed.filter("route = 'unsupported'").count()
+    queries.landing_file_router(spark, sf001, scratch)
+    assert stored() == first
