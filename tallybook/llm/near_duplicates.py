@@ -3,8 +3,8 @@
 A document is the set of its word shingles. Documents with equal sets form a
 class at once. Each class gets a MinHash signature, and a coordinate and its value
 form a token under which the class can be posted. Similar classes share at least
-MATCHES of the COORDINATES tokens, so each class is posted only under its rarest
-COORDINATES - MATCHES + 1 tokens: two classes that share enough must meet under
+`matches` of the COORDINATES tokens, so each class is posted only under its rarest
+COORDINATES - matches + 1 tokens: two classes that share enough must meet under
 one of them. A token that no other class has needs no posting but uses up its
 place, which leaves most documents without any.
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from tallybook.operators.iterative import cut_lineage, link_components
 SHINGLE = 5
 SIMILARITY = 80  # percent
 COORDINATES = 48
-MATCHES = 24  # a pair of similarity 0.8 shares fewer with a chance below one in a million
+MISS = 1e-6  # the largest chance that a similar pair shares too few coordinates
 
 # Sketch fields. Each v field holds one bit of every coordinate's value: coordinates that
 # are equal agree in all of them. The p fields hold, for 64 * PARITY_WORDS hash buckets,
@@ -48,6 +49,18 @@ _SIGNED = ("row bigint, n_shingles bigint, s1 bigint, s2 bigint, sketch struct<"
            + ", ".join(f"{name}: bigint" for name in _VALUES + _PARITIES) + ">, tokens array<bigint>")
 
 
+def least_matches(percent: int) -> int:
+    """How many coordinates two sets of this similarity share, but for a chance of MISS."""
+    same, chance = percent / 100, 0.0
+    for n in range(COORDINATES + 1):
+        chance += comb(COORDINATES, n) * same**n * (1 - same)**(COORDINATES - n)
+        if chance > MISS:
+            break
+    if not n:
+        raise ValueError(f"{COORDINATES} coordinates cannot find pairs of {percent} % similarity")
+    return n
+
+
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of every text that has a word. A text
     of fewer than `words` words has its whole sequence as its only shingle."""
@@ -118,14 +131,14 @@ def _sign(words: int, with_sets: bool):
     return run
 
 
-def _postings(classes: DataFrame) -> DataFrame:
+def _postings(classes: DataFrame, matches: int) -> DataFrame:
     """(token, row) for each class's rarest tokens, without those it has alone."""
     tokens = classes.select("row", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     rare = (tokens.join(shared, "token").groupBy("row")
             .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("common")))
     # Tokens that are a class's own come first in its order and take up places.
-    places = MATCHES * -1 + 1 + F.size("common")
+    places = 1 - matches + F.size("common")
     return rare.filter(places > 0).select(
         "row", F.explode(F.slice("common", F.lit(1), F.greatest(places, F.lit(0)))).alias("t")
     ).select("t.token", "row")
@@ -140,7 +153,7 @@ def _may_link(percent: int) -> Column:
     unequal = reduce(Column.bitwiseOR, map(differing, _VALUES))
     apart = reduce(Column.__add__, [F.bit_count(differing(field)) for field in _PARITIES])
     return ((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-            & (F.bit_count(unequal) <= COORDINATES - MATCHES)
+            & (F.bit_count(unequal) <= COORDINATES - least_matches(percent))
             & ((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))))
 
 
@@ -207,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     classes = cut_lineage(signed.groupBy(*key).agg(F.min("row").alias("row"),
                                                    F.min_by("sketch", "row").alias("sketch"),
                                                    F.min_by("tokens", "row").alias("tokens")))
-    postings = cut_lineage(_postings(classes))
+    postings = cut_lineage(_postings(classes, least_matches(percent)))
     posted = classes.join(postings.select("row").distinct(), "row", "left_semi").select(
         "row", "n_shingles", "sketch")
     full = cut_lineage(own.join(posted.select("row"), "row", "left_semi")

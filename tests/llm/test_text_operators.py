@@ -127,6 +127,16 @@ def test_near_duplicates(docs, rows):
     assert len(set(group.values())) < len(group) - 20
 
 
+def test_near_duplicates_at_half_similarity(spark):
+    assert near_duplicates.least_matches(80) == 24
+    pairs = [(2 * i + k, " ".join([f"both{i}x{w}" for w in range(40)]
+                                  + [f"own{i}x{k}x{w}" for w in range(20)]))
+             for i in range(40) for k in (0, 1)]
+    got = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(pairs, "doc_id bigint, text string"), words=1, percent=50).collect()
+    assert {r.doc: r.component for r in got} == {i: i // 2 * 2 for i, _ in pairs}
+
+
 def test_mixing_meets_targets(docs, rows):
     sized = docs.select(F.col("doc_id").alias("doc"), "source",
                         mixing.word_count(F.col("text")).alias("size"))
