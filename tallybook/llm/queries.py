@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import (compression_classifier, language, line_dedup, mixing, near_duplicates,
-                           ngram_trie, packing, quality_rules, search, warc)
+                           ngram_trie, packing, phrases, quality_rules, search, simhash, warc)
 from tallybook.session import run_dir
 from tallybook.sources.tables import table_path
 
@@ -102,3 +102,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each fiftieth document, by BM25."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return search.search_like(docs, docs.filter("doc_id % 50 = 0"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group it links to."""
+    groups = simhash.similar_groups(_table(spark, data_dir, "documents"))
+    return groups.select(F.col("doc").alias("doc_id"),
+                         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                         F.col("component").alias("component_id"))
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
