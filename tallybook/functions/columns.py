@@ -113,9 +113,15 @@ def feed_date(text: Column | str) -> Column:
     return F.when(t.rlike(pattern), F.try_to_date(t, "dd-MMM-yy"))
 
 
+def object_path(key: Column | str) -> Column:
+    """An object key URL-decoded ('+' is a space, %XX UTF-8 bytes). A key with a malformed
+    escape stays as written."""
+    return F.coalesce(F.try_url_decode(_c(key)), _c(key))
+
+
 def object_uri(bucket: Column | str, key: Column | str) -> Column:
-    """s3://bucket/key with the key URL-decoded ('+' is a space, %XX UTF-8 bytes)."""
-    return F.concat(F.lit("s3://"), _c(bucket), F.lit("/"), F.try_url_decode(_c(key)))
+    """s3://bucket/key with the key decoded."""
+    return F.concat(F.lit("s3://"), _c(bucket), F.lit("/"), object_path(key))
 
 
 def route_label(uri: Column | str) -> Column:

@@ -93,3 +93,18 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     total = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_cum")
     return (out.withColumn(name, total.cast(df.select(value).schema[0].dataType))
             .drop("_v", "_cum", "_part", "_local", "_offset"))
+
+
+def running_max(df: DataFrame, by: Sequence[str], order: Sequence[Column],
+                value: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """The largest `value` within `by` up to and including each row in `order`. NULLs
+    don't count. Blocks are combined as in running_total."""
+    rows = _ranged_blocks(df.withColumn("_v", value), by, order, partitions)
+    local = (Window.partitionBy("_part", *by).orderBy("_local")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_cum", F.max("_v").over(local))
+    blocks = rows.groupBy("_part", *by).agg(F.max("_v").alias("_t"))
+    blocks = blocks.withColumn("_before", F.max("_t").over(_earlier_blocks(by))).drop("_t")
+    out = _attach(rows, blocks, by)
+    return (out.withColumn(name, F.greatest("_before", "_cum"))
+            .drop("_v", "_cum", "_part", "_local", "_before"))

@@ -65,7 +65,7 @@ def source_conservation(parquet_feed: DataFrame, avro_feed: DataFrame, queue_mes
                     for f in CONSERVATION_FIGURES])
 
 
-def _side_totals(*keys: str):
+def side_totals(*keys: str):
     amt = F.col("txn_amt")
     debit = F.coalesce(F.sum(F.when(F.col("txn_type") == "D", amt)), F.lit(0)).cast(MONEY)
     credit = F.coalesce(F.sum(F.when(F.col("txn_type") == "C", amt)), F.lit(0)).cast(MONEY)
@@ -75,7 +75,7 @@ def _side_totals(*keys: str):
 def signed_totals(legs: DataFrame) -> DataFrame:
     """Per account: debits, credits, signed net and leg count."""
     return (legs.groupBy("acc_no")
-            .agg(*_side_totals(), F.count(F.lit(1)).alias("legs"))
+            .agg(*side_totals(), F.count(F.lit(1)).alias("legs"))
             .select("acc_no", "debit_total", "credit_total",
                     (F.col("debit_total") - F.col("credit_total")).cast("decimal(29,2)")
                     .alias("net"), "legs"))
@@ -96,7 +96,7 @@ def balance_report(legs: DataFrame, report_date: dt.date = dt.date(2024, 12, 31)
 def daily_account_totals(legs: DataFrame) -> DataFrame:
     """Per day and account: debit and credit totals, legs and legs without an amount."""
     return (legs.groupBy("txn_date", "acc_no")
-            .agg(*_side_totals(), F.count(F.lit(1)).alias("legs"),
+            .agg(*side_totals(), F.count(F.lit(1)).alias("legs"),
                  F.count_if(F.col("txn_amt").isNull()).alias("null_amount_legs")))
 
 
@@ -126,7 +126,7 @@ def trial_balance(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     Legs are first totalled per account, so the join to the master sees one
     row per account rather than one per leg, and a hot account cannot skew it.
     """
-    per_account = legs.groupBy("acc_no").agg(*_side_totals())
+    per_account = legs.groupBy("acc_no").agg(*side_totals())
     kinds = accounts.select("acc_no", F.upper(F.trim("acc_type")).alias("t"),
                             F.lit(True).alias("matched"))
     typed = (per_account.join(kinds, "acc_no", "left")
@@ -222,7 +222,7 @@ def _ledger_cte() -> str:
 LEDGER_CTE = _ledger_cte()
 VOUCHER_LEGS_CTE = f"WITH ledger AS ({vouchers.VOUCHER_POSTING_SQL})"
 
-_SIDES_SQL = """
+SIDES_SQL = """
 CAST(coalesce(sum(txn_amt) FILTER (WHERE txn_type = 'D'), 0) AS DECIMAL(28,2)) AS debit_total,
 CAST(coalesce(sum(txn_amt) FILTER (WHERE txn_type = 'C'), 0) AS DECIMAL(28,2)) AS credit_total"""
 
@@ -230,18 +230,18 @@ LEDGER_BUILD_SQL = LEDGER_CTE + " SELECT * FROM ledger"
 
 SIGNED_ACCOUNT_TOTALS_SQL = LEDGER_CTE + f"""
 SELECT acc_no, debit_total, credit_total, CAST(debit_total - credit_total AS DECIMAL(29,2)) AS net, legs
-FROM (SELECT acc_no, {_SIDES_SQL}, count(*) AS legs FROM ledger GROUP BY acc_no) t
+FROM (SELECT acc_no, {SIDES_SQL}, count(*) AS legs FROM ledger GROUP BY acc_no) t
 """
 
 ACCOUNT_BALANCE_REPORT_SQL = VOUCHER_LEGS_CTE + f"""
 SELECT row_number() OVER (ORDER BY acc_no) AS row_no, acc_no,
        CAST(abs(debit_total - credit_total) AS DECIMAL(28,2)) AS balance,
        DATE '2024-12-31' AS report_date
-FROM (SELECT acc_no, {_SIDES_SQL} FROM ledger GROUP BY acc_no) t
+FROM (SELECT acc_no, {SIDES_SQL} FROM ledger GROUP BY acc_no) t
 """
 
 LEDGER_DAILY_ACCOUNT_TOTALS_SQL = LEDGER_CTE + f"""
-SELECT txn_date, acc_no, {_SIDES_SQL}, count(*) AS legs,
+SELECT txn_date, acc_no, {SIDES_SQL}, count(*) AS legs,
        count(*) FILTER (WHERE txn_amt IS NULL) AS null_amount_legs
 FROM ledger GROUP BY txn_date, acc_no
 """
@@ -270,7 +270,7 @@ TRIAL_BALANCE_BY_TYPE_SQL = LEDGER_CTE + f"""
                    ELSE 'UNKNOWN' END AS acc_type
   FROM ledger l LEFT JOIN accounts a ON l.acc_no = a.acc_no)
 SELECT acc_type, debit_total, credit_total, CAST(debit_total - credit_total AS DECIMAL(29,2)) AS net, accounts
-FROM (SELECT acc_type, {_SIDES_SQL}, count(DISTINCT acc_no) AS accounts FROM typed GROUP BY acc_type) t
+FROM (SELECT acc_type, {SIDES_SQL}, count(DISTINCT acc_no) AS accounts FROM typed GROUP BY acc_type) t
 """
 
 LEDGER_ORPHAN_ACCOUNTS_SQL = LEDGER_CTE + """

@@ -87,6 +87,14 @@ def toss_and_chase_by_venue(matches: DataFrame) -> DataFrame:
                                                  F.col("chase_wins") / F.col("decided"))))
 
 
+def loaded_match_sheet(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """All columns of the match sheet, with the balls and runs stored for each match. Repeated
+    balls count, as this tells what was loaded."""
+    loaded = balls.groupBy("id").agg(F.count(F.lit(1)).alias("balls"), F.sum("total_run").alias("runs"))
+    return matches.join(loaded, "id", "left").select(
+        *matches.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("balls", "runs")])
+
+
 # Reference SQL (DuckDB dialect).
 
 MATCH_SHEET_CLEAN_SQL = """
@@ -140,3 +148,9 @@ SELECT venue, count(*) AS matches, count(*) FILTER (WHERE wonby IN ('Runs', 'Wic
          / nullif(count(*) FILTER (WHERE wonby IN ('Runs', 'Wickets')), 0) AS chase_win_rate
 FROM matches GROUP BY venue
 """
+
+SCORECARD_CSV_LOAD_SQL = """
+SELECT m.*, coalesce(b.balls, 0) AS balls, coalesce(b.runs, 0) AS runs
+FROM matches m LEFT JOIN (
+  SELECT id, count(*) AS balls, sum(total_run) AS runs FROM deliveries GROUP BY id) b USING (id)
+"""

@@ -51,13 +51,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     The body is parsed once per row into a VARIANT column (and once into a
     string map for the empty-value rule); every rule then reads those columns.
     """
-    # The parser stops after the first JSON value, so the body is read as the first of
-    # two list items: the second is only found when nothing follows the object.
+    # The parser stops after the first JSON value, so the body is read as the first of two
+    # list items. The second is the body's own hash, which a body cannot hold, so it is only
+    # found when nothing follows the object.
+    mark = F.sha2("body", 256)
     parsed = messages.select(
         "message_id", "body",
-        F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "end"]'))).alias("_list"),
+        mark.alias("_mark"),
+        F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "'), mark, F.lit('"]')))
+        .alias("_list"),
         F.from_json(F.col("body"), "map<string,string>").alias("_m"))
-    alone = F.coalesce(F.try_variant_get("_list", "$[1]", "string") == "end", F.lit(False))
+    alone = F.coalesce(F.try_variant_get("_list", "$[1]", "string") == F.col("_mark"), F.lit(False))
     parsed = parsed.withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant")))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import count_when, season_year
-from tallybook.operators.iterative import additive_ratings
+from tallybook.operators.iterative import additive_ratings, cut_lineage
 from tallybook.plans.balls import distinct_balls, extra_in, match_sheet
 
 # Balls in a full innings of this format; overs are 0-based.
@@ -46,6 +46,34 @@ def player_ratings(deliveries: DataFrame, ridge: float = 50.0) -> DataFrame:
     return batters.unionByName(bowlers).withColumn("iterations", F.lit(iterations).cast("int"))
 
 
+def season_bowler_ratings(deliveries: DataFrame, matches: DataFrame, ridge: float = 60.0) -> DataFrame:
+    """Runs an over that each bowler concedes to an average batter, fitted anew for every
+    season, beside the rating of the season before.
+
+    A player of one season is a player of their own and runs are taken relative to their
+    season's mean, so the fits of all seasons advance together in one iteration.
+    """
+    balls = (distinct_balls(deliveries, ["batter", "bowler", "extra_type", "batsman_run"])
+             .filter(~extra_in(["wides"])))
+    matchups = (balls.groupBy("id", "batter", "bowler")
+                .agg(F.count(F.lit(1)).alias("balls"), F.sum("batsman_run").alias("runs"))
+                .join(match_sheet(matches, ["id", "season"]), "id")
+                .groupBy("season", "batter", "bowler").agg(F.sum("balls").alias("balls"),
+                                                           F.sum("runs").alias("runs")))
+    matchups = cut_lineage(matchups)
+    means = matchups.groupBy("season").agg((F.sum("runs") / F.sum("balls")).alias("mean"))
+    centred = matchups.join(means, "season").select(
+        F.struct("season", "batter").alias("batter"), F.struct("season", "bowler").alias("bowler"),
+        "balls", (F.col("runs") / F.col("balls") - F.col("mean")).alias("above"))
+    _, effects, _ = additive_ratings(centred, "batter", "bowler", "balls", "above", ridge=ridge,
+                                     tolerance=1e-8)
+    bowled = matchups.groupBy("season", "bowler").agg(F.sum("balls").alias("balls"))
+    rated = (effects.select("bowler.season", "bowler.bowler", "b").join(bowled, ["season", "bowler"])
+             .join(means, "season").withColumn("rating", 6 * (F.col("mean") + F.col("b"))))
+    previous = F.lag("rating").over(Window.partitionBy("bowler").orderBy("season"))
+    return rated.select("season", "bowler", "balls", "rating", previous.alias("previous_rating"))
+
+
 def chase_states(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The chasing side's state after each over of the second innings, with the
     match outcome: target, runs, wickets, balls left and required rate."""

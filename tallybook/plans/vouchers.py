@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.columns import content_id, iso_date
 from tallybook.operators.shaping import flatten_lines
-from tallybook.plans.legs import VOUCHER_SOURCE, as_ledger, distinct_legs
+from tallybook.plans.legs import LEDGER_COLUMNS, VOUCHER_SOURCE, as_ledger, distinct_legs
 
 VOUCHER_SIDES = (("debitTransactions", "D"), ("creditTransactions", "C"))
 # Digits with an optional '.' and one or two decimals, after trimming spaces.
@@ -23,11 +23,11 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def voucher_lines(vouchers: DataFrame) -> DataFrame:
+def voucher_lines(vouchers: DataFrame, *more: str) -> DataFrame:
     """Non-blank lines with side, 1-based line_no, parsed date and amount, and
-    reject_reason (NULL when the line can be posted)."""
-    lines = flatten_lines(vouchers.select("voucherNo", "date", *[c for c, _ in VOUCHER_SIDES]),
-                          VOUCHER_SIDES)
+    reject_reason (NULL when the line can be posted), and the columns `more` of the voucher."""
+    lines = flatten_lines(vouchers.select("voucherNo", "date", *more,
+                                          *[c for c, _ in VOUCHER_SIDES]), VOUCHER_SIDES)
     lines = lines.filter(~(_blank(F.col("accountNo")) & _blank(F.col("amount"))))
     amount_text = F.trim(F.col("amount"))
     amount = F.when(F.coalesce(amount_text.rlike(AMOUNT_PATTERN), F.lit(False)),
@@ -38,20 +38,29 @@ def voucher_lines(vouchers: DataFrame) -> DataFrame:
               .when(amount.isNull(), F.lit("bad_amount")))
     return lines.select("voucherNo", "date", "side", "line_no", "accountNo", "amount",
                         date.alias("txn_date"), amount.alias("txn_amt"),
-                        reason.alias("reject_reason"))
+                        reason.alias("reject_reason"), *more)
 
 
-def voucher_legs(lines: DataFrame) -> DataFrame:
-    """One leg per postable line; a resubmitted identical voucher posts once."""
-    ok = lines.filter(F.col("reject_reason").isNull())
-    legs = ok.select(
+def _posted(lines: DataFrame, *more: str) -> DataFrame:
+    """The leg of every postable line, repeats included."""
+    return lines.filter(F.col("reject_reason").isNull()).select(
         content_id(F.lit(VOUCHER_SOURCE), "voucherNo", "date", "side", "line_no", "accountNo",
                    "amount").alias("txn_id"),
         F.col("voucherNo").alias("voucher_code"), F.col("side").alias("txn_type"),
         "txn_date", F.col("accountNo").alias("acc_no"), "txn_amt",
         F.lit(VOUCHER_SOURCE).alias("source_system_id"),
-        F.col("voucherNo").alias("source_system_txn_id"))
-    return distinct_legs(as_ledger(legs))
+        F.col("voucherNo").alias("source_system_txn_id"), *more)
+
+
+def voucher_legs(lines: DataFrame) -> DataFrame:
+    """One leg per postable line; a resubmitted identical voucher posts once."""
+    return distinct_legs(as_ledger(_posted(lines)))
+
+
+def submitted_legs(vouchers: DataFrame) -> DataFrame:
+    """The legs of `voucher_legs` with the time at which each was first submitted."""
+    legs = _posted(voucher_lines(vouchers, "submitted_at"), "submitted_at")
+    return legs.groupBy(*LEDGER_COLUMNS).agg(F.min("submitted_at").alias("submitted_at"))
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from tallybook.plans import (accounts, batting, bowling, feeds, innings, jobs, landing, ledger,
-                             match_sheet, messages, models, players, search, vouchers)
+from tallybook.plans import (accounts, audits, batting, books, bowling, feeds, innings, jobs, landing,
+                             ledger, match_sheet, messages, models, players, search, squads, vouchers)
 from tallybook.plans.legs import read_ledger
 from tallybook.session import run_dir
 from tallybook.sources.sinks import VersionedTable
@@ -123,6 +123,11 @@ def voucher_posting(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_ledger(spark, f"{base}/ledger")
 
 
+def voucher_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs of all vouchers, computed and not stored."""
+    return vouchers.voucher_legs(vouchers.voucher_lines(read_table(spark, data_dir, "vouchers")))
+
+
 def voucher_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = vouchers.voucher_lines(read_table(spark, data_dir, "vouchers"))
     return vouchers.line_rejects(lines)
@@ -167,7 +172,7 @@ def ledger_source_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.balance_report(voucher_posting(spark, data_dir), REPORT_DATE)
+    return ledger.balance_report(voucher_legs(spark, data_dir), REPORT_DATE)
 
 
 def signed_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +188,7 @@ def monthly_tax_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unbalanced_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.unbalanced(voucher_posting(spark, data_dir))
+    return ledger.unbalanced(voucher_legs(spark, data_dir))
 
 
 def trial_balance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +206,7 @@ def repeated_source_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.running_balance(voucher_posting(spark, data_dir))
+    return ledger.running_balance(voucher_legs(spark, data_dir))
 
 
 def top_turnover_accounts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +217,36 @@ def approx_distinct_accounts_per_month(spark: SparkSession, data_dir: str) -> Da
     return ledger.approx_distinct_per_month(consolidated_ledger(spark, data_dir))
 
 
+def general_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the numbered journal to `out_dir` (a new folder unless given) and returns it."""
+    return books.write_journal(consolidated_ledger(spark, data_dir), out_dir or run_dir(spark, "journal"))
+
+
+def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return books.monthly_statements(consolidated_ledger(spark, data_dir))
+
+
+def year_end_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replaces the closing entries in `out_dir` (a new folder unless given) and returns them."""
+    path = out_dir or run_dir(spark, "year_end_close")
+    (books.closing_entries(consolidated_ledger(spark, data_dir), read_table(spark, data_dir, "accounts"))
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
+def open_item_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return books.open_items(voucher_legs(spark, data_dir), REPORT_DATE)
+
+
+def possible_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return books.double_postings(voucher_legs(spark, data_dir))
+
+
+def voucher_account_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.voucher_accounts(*(read_table(spark, data_dir, name) for name in
+                                     ("vouchers", "accounts", "account_requests")))
+
+
 # Accounts and searches.
 
 def account_master_maintenance(spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -280,6 +315,11 @@ def file_arrival_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.daily_volume(read_table(spark, data_dir, "file_events"))
 
 
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.landing_files(*(read_table(spark, data_dir, name) for name in
+                                  ("file_events", "parquet_feed", "avro_feed")))
+
+
 # Innings and player analytics.
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,6 +402,19 @@ def hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.hat_tricks(read_table(spark, data_dir, "deliveries"))
 
 
+def season_squad_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries, matches = _cricket(spark, data_dir)
+    return squads.squad_usage(matches, deliveries)
+
+
+def first_innings_runs_to_come(spark: SparkSession, data_dir: str) -> DataFrame:
+    return squads.runs_to_come(read_table(spark, data_dir, "deliveries"))
+
+
+def runs_against_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return squads.runs_against_expectation(*_cricket(spark, data_dir))
+
+
 # Match sheet.
 
 def match_sheet_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,12 +523,16 @@ def account_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Iterated and learned measures.
 
 def account_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.link_components(voucher_posting(spark, data_dir))
+    return ledger.link_components(voucher_legs(spark, data_dir))
 
 
 def player_ratings_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.player_ratings(read_table(spark, data_dir, "deliveries"))
 
 
+def bowler_matchup_ratings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.season_bowler_ratings(*_cricket(spark, data_dir))
+
+
 def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.chase_win_probability(*_cricket(spark, data_dir))

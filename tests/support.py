@@ -12,7 +12,7 @@ TABLES = ["deliveries", "matches", "parquet_feed", "avro_feed", "queue_messages"
           "accounts", "account_requests", "vouchers", "search_requests"]
 
 PLAN_MODULES = ["batting", "bowling", "feeds", "messages", "vouchers", "ledger", "accounts", "jobs",
-                "search", "landing", "innings", "players", "match_sheet"]
+                "search", "landing", "innings", "players", "match_sheet", "audits", "books", "squads"]
 
 
 def reference_sql() -> dict[str, str]:

@@ -18,6 +18,7 @@ GOOD = ('{"tn_rf_id": "a", "Txn_no": "1", "tn_dt": "2004-05-06 14:30 PM", "amt":
 @pytest.mark.parametrize(("body", "reason"), [
     (GOOD, None), (GOOD + " ", None), (GOOD + " junk", "bad_json"), (GOOD + GOOD, "bad_json"),
     (GOOD + ", " + GOOD, "bad_json"), (GOOD + "] junk", "bad_json"), ("", "bad_json"),
+    (GOOD + ', "end"', "bad_json"), (GOOD + ', "end"] x', "bad_json"),
     (GOOD.replace('"amt": 1', '"amt": 12345678901234567890'), "bad_number"),
     (GOOD.replace('"amt": 1', '"amt": 1e30'), "bad_number"),
     (GOOD.replace("PM", "PM\\n"), "bad_date")])
