@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 PART = 2048  # bytes compressed at a time
 DICTIONARY_BYTES = 64 << 10
 SAMPLE = 1500  # labelled texts per class that the model is fitted on
-SAMPLE_CHARS = 20_000  # longest stretch of a text that fitting uses
+PARTS = 4000  # parts of such texts that a dictionary is built from
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,12 @@ class Measure:
         return (total / weight, lowest) if weight else (0.0, 0.0)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    parts = [raw[at:at + PART] for raw in (t.encode() for t in texts)
-             for at in range(0, len(raw), PART)]
+def _dictionary(parts: list[str]) -> bytes:
+    raw = [part.encode() for part in parts]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, raw).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: the text itself will do
-        return b"".join(parts)[-DICTIONARY_BYTES:].ljust(8, b"\n")
+        return b"".join(raw)[-DICTIONARY_BYTES:].ljust(8, b"\n")
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -82,12 +81,14 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(w.tolist())
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CompressionModel:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, parts: int = PARTS
+        ) -> CompressionModel:
     """Fits on at most `sample` texts of each class, chosen by a hash of their ids.
 
     `docs` has (doc_id, text) and `labels` (doc_id, label) with label 1 for good and 0
-    for bad text. Half of the texts build the dictionaries, the others fit the curve.
-    Without texts of both classes there is nothing to learn, which is an error.
+    for bad text. Half of the texts build the dictionaries, from at most `parts` parts each
+    that may lie anywhere in a text. The other half fits the curve and is measured whole,
+    where it lies. Without texts of both classes the model is undecided: 0.5 for every text.
     """
     chosen = None
     for value in (0, 1):
@@ -95,17 +96,28 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Compression
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
         chosen = part if chosen is None else chosen.unionByName(part)
     # At most two samples of ids, so they fit into every task.
-    rows = (docs.filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "label", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
-    rows.sort(key=lambda r: (r.doc_id, r.text))
-    by = {v: [r.text for r in rows if r.label == v] for v in (0, 1)}
-    if min(map(len, by.values())) < 2:
-        raise ValueError("fitting needs at least two labelled texts of each class")
-    good, bad = _dictionary(by[1][::2]), _dictionary(by[0][::2])
-    measure = Measure(good, bad)
-    rest = [(t, v) for v in (0, 1) for t in by[v][1::2]]
-    features = np.array([measure(t) for t, _ in rest])
-    return CompressionModel(good, bad, _logistic(features, np.array([v for _, v in rest])))
+    texts = (docs.select("doc_id", "text").filter("text <> ''").join(F.broadcast(chosen), "doc_id")
+             .withColumn("half", F.xxhash64("doc_id", F.lit("half")) % 2 == 0))
+    places = F.sequence(F.lit(0), ((F.length("text") - 1) / PART).cast("int"))
+    cut = texts.filter("half").select("doc_id", "label", "text", F.explode(places).alias("at")).select(
+        "doc_id", "label", "at", F.substring("text", F.col("at") * PART + 1, F.lit(PART)).alias("part"))
+    dictionaries = [_dictionary([r.part for r in cut.filter(F.col("label") == value).orderBy(
+        F.xxhash64("doc_id", "at"), "doc_id", "at", "part").limit(parts).collect()]) for value in (1, 0)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measure = Measure(*dictionaries)
+        for batch in batches:
+            found = np.array([measure(t.as_py()) for t in batch.column("text")]).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), *(pa.array(x.copy()) for x in found.T)],
+                names=["label", "mean", "lowest"])
+
+    rest = (texts.filter("NOT half").select(F.col("label").cast("int"), "text")
+            .mapInArrow(run, "label int, mean double, lowest double").collect())
+    measured = np.array(sorted(rest)).reshape(-1, 3)
+    if len(set(measured[:, 0])) < 2:
+        return CompressionModel(*dictionaries, (0.0, 0.0, 0.0))
+    return CompressionModel(*dictionaries, _logistic(measured[:, 1:], measured[:, 0]))
 
 
 def score(docs: DataFrame, model: CompressionModel, id_column: str = "doc_id",

@@ -19,12 +19,25 @@ from tallybook.llm.words import text_buffers, text_groups
 from tallybook.session import shared_dir
 
 BUCKETS = 1 << 16  # byte trigrams are counted in this many buckets per language
-MAX_LANGUAGES = 64
+MAX_LANGUAGES = 512  # tasks hold 256 KB of weights for each
 EVIDENCE_CAP = 12.0  # trigrams of one text overlap, so their evidence saturates
 DECLARED_ODDS = 9.0  # a declared language is this much likelier than each other one
 ADDRESS_ODDS = 4.0
 PRIOR_PAGES = 20.0  # weight of the wider prior, in pages
 
+# The language that most pages under a country's suffix are in, where it has one. Country
+# codes are not language codes: .uk is not Ukrainian.
+COUNTRY_LANGUAGES = {
+    "ar": "es", "at": "de", "au": "en", "bg": "bg", "br": "pt", "cl": "es", "cn": "zh", "co": "es",
+    "cz": "cs", "de": "de", "dk": "da", "ee": "et", "es": "es", "fi": "fi", "fr": "fr", "gr": "el",
+    "hr": "hr", "hu": "hu", "id": "id", "ie": "en", "il": "he", "ir": "fa", "is": "is", "it": "it",
+    "jp": "ja", "kr": "ko", "lt": "lt", "lv": "lv", "mx": "es", "nl": "nl", "no": "no", "nz": "en",
+    "pe": "es", "pl": "pl", "pt": "pt", "ro": "ro", "rs": "sr", "ru": "ru", "se": "sv", "si": "sl",
+    "sk": "sk", "th": "th", "tr": "tr", "tw": "zh", "ua": "uk", "uk": "en", "us": "en", "vn": "vi",
+}
+# A site is the registered name: example.org, but also example.co.uk.
+_SITE = r"([^.]+\.(?:ac|co|com|edu|gov|ne|net|or|org)\.[a-z]{2}|[^.]+\.[^.]+)$"
+
 # Text of a page: scripts, styles and comments go, then all tags and entities.
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _TAGS = r"(?s)<[^>]*>|&[#\w]+;"
@@ -93,23 +106,29 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     `pages` has (page_id, url, html) and `docs` texts of known language (text, lang).
     A page without text, declaration and host gets the language that is most common
     among all pages; ties go to the first language in order. Missing evidence of a
-    kind counts as none. Repeated rows get a row each.
+    kind counts as none. Repeated rows get a row each. Without any text of known language,
+    every page's language is null.
     """
     shared_dir(pages.sparkSession)
     known = docs.filter("lang IS NOT NULL").groupBy("lang").count().orderBy(
         F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     languages = sorted(r.lang for r in known)
-    if not 0 < len(languages) <= MAX_LANGUAGES:
-        raise ValueError(f"texts of 1 to {MAX_LANGUAGES} languages are needed")
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"texts of more than {MAX_LANGUAGES} languages")
+    if not languages:
+        return pages.selectExpr("page_id", "string(null) AS language", "double(null) AS probability",
+                                "string(null) AS declared", "string(null) AS by_text")
     counts = trigram_counts(docs, languages) + 0.5
-    logs = np.log(counts / counts.sum(axis=1, keepdims=True))
+    logs = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
+    countries = F.create_map(*[F.lit(x) for pair in COUNTRY_LANGUAGES.items() for x in pair])
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#:]+)", 1))
     own = pages.select(
         "page_id", F.nullif(host, F.lit("")).alias("host"),
-        F.lower(F.regexp_extract("html", r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2})", 1))
+        F.lower(F.regexp_extract("html", r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})(?![a-z])", 1))
         .alias("declared"),
-        F.lower(F.regexp_extract("url", r"//[^/?#]*\.([a-zA-Z]{2})(?:[:/?#]|$)", 1)).alias("suffix"),
+        F.try_element_at(countries, F.lower(F.regexp_extract(
+            "url", r"//[^/?#]*\.([a-zA-Z]{2})(?:[:/?#]|$)", 1))).alias("suffix"),
         F.lower(F.regexp_extract("url", r"//[^/]+/([a-zA-Z]{2})(?:[/?#]|$)", 1)).alias("folder"),
         F.coalesce(visible_text(F.col("html")), F.lit("")).alias("text"))
     facts = ["page_id", "host", "declared", "suffix", "folder"]
@@ -133,7 +152,7 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
         add(F.col("text_log"), said("declared", DECLARED_ODDS)),
         add(said("suffix", ADDRESS_ODDS), said("folder", ADDRESS_ODDS))))
     best = F.get(names, (F.array_position("evidence", F.array_max("evidence")) - 1).cast("int"))
-    site = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
+    site = F.regexp_extract("host", _SITE, 1)
     page = page.withColumn("first", best).withColumn("site", site)
 
     # Counts of first guesses per host, smoothed towards the site and then all pages.

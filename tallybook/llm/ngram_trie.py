@@ -35,6 +35,7 @@ STEP = 16 / 65535  # of a quantised log10 count; code 0 stands for a tenth
 END = np.uint64(0x5851F42D4C957F2D)  # the token after each text's last word
 SIGN = np.uint64(1 << 63)  # turns unsigned order into signed order
 CHUNK_ROWS = 2_000_000
+MOST_WORDS = 2**32 - 2  # a pair's key holds two word numbers of 32 bits
 
 
 class SortedKeys:
@@ -223,7 +224,8 @@ def _quantised(counts: np.ndarray) -> np.ndarray:
 
 
 def train(texts: DataFrame, folder: str) -> Model:
-    """Learns from every whole text in column `text`; null texts count as empty."""
+    """Learns from every whole text in column `text`; null texts count as empty, and repeated
+    rows each time. Without any rows, every word is as likely as every other."""
     shared_dir(texts.sparkSession)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +240,9 @@ def train(texts: DataFrame, folder: str) -> Model:
     counts = (own.mapInArrow(count_words, "key bigint, value bigint")
               .groupBy("key").agg(F.sum("value").alias("value"))).checkpoint()
     total = int(counts.agg(F.sum("value")).first()[0] or 0)
-    words = write_level(counts, f"{folder}/words", "<u4")
+    words = write_level(counts, f"{folder}/words", "<u8")
+    if words.entries > MOST_WORDS:
+        raise ValueError(f"{words.entries} distinct words, but pairs can number only {MOST_WORDS}")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = words.reader()

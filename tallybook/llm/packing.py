@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -31,6 +32,9 @@ GRID = 32
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# The pattern looks ahead from every character of a run of white space, which takes a stack
+# as deep as the run is long. Longer runs than this are cut out before.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 _PIECE = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -53,6 +57,17 @@ class Tokenizer:
             self.ends_sentence[rank] = token.rstrip(b"\"')").endswith((b".", b"!", b"?", b"\n"))
 
     def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The last space belongs to what follows, if anything does.
+            follows = space.end() < len(text) and not text.startswith(END_OF_TEXT, space.end())
+            end = space.end() - follows
+            ids += self._encode(text[at:space.start()])
+            ids += self._encoding._encode_single_piece(text[space.start():end])
+            at = end
+        return ids + self._encode(text[at:])
+
+    def _encode(self, text: str) -> list[int]:
         if END_OF_TEXT in text:
             return self._encoding.encode(text, allowed_special="all")
         return self._encoding.encode_ordinary(text)

@@ -4,6 +4,7 @@ include null, empty, repeated and very long texts."""
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import struct
@@ -12,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tallybook.llm import (compression_classifier, language, line_dedup, mixing, near_duplicates,
@@ -315,15 +317,74 @@ def test_language_needs_only_some_evidence(spark):
     assert len(got) == 4 and all(0 < r.probability <= 1 for r in got.values())
 
 
-def test_empty_tables(empty):
+def test_empty_tables(empty, scratch):
     assert quality_rules.keep_passing(empty).count() == 0
     assert line_dedup.drop_repeated_lines(empty).count() == 0
     assert near_duplicates.keep_first(empty).count() == 0
     assert mixing.mix_documents(empty).count() == 0
     assert packing.pack(empty).count() == 0
     assert search.search_like(empty, empty).count() == 0
+    pages = empty.select(F.col("doc_id").alias("page_id"), F.col("text").alias("html"),
+                         F.col("source").alias("url"))
+    assert language.identify(pages, empty).count() == 0
+    assert warc.read_archives(warc.write_archives(pages, f"file://{scratch}/warc")).count() == 0
+    model = ngram_trie.train(empty, f"file://{scratch}/ngrams")
+    assert model.tokens == 0 and ngram_trie.score(empty, model).count() == 0
 
 
 def test_checksums_cover_the_ids(docs):
     p = packing.pack(docs).select("ids", F.crc32("ids").alias("c")).first()
     assert p.c == zlib.crc32(p.ids)
+
+
+def test_ids_of_long_white_space(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    texts = ["a\n" + " " * 2_000_000 + "\nb", "\t" * 9000 + "c" + "\u3000" * 5000, " " * 5000 + "<|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    pieces = packing.pack(docs).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = b"".join(p.ids for p in pieces if p.doc_id == i)
+        own = expected.encode(text, add_special_tokens=False).ids
+        assert list(np.frombuffer(ids, "<u4")) == [*own, 0]
+
+
+def test_word_counts_beyond_32_bits(spark, scratch):
+    rows = [(key, 3_000_000_000) for key in (-5, 7, 7)]
+    level = ngram_trie.write_level(spark.createDataFrame(rows, "key bigint, value bigint"),
+                                   f"file://{scratch}", "<u8")
+    keys = np.array([-5, 7], np.int64).view(np.uint64) ^ ngram_trie.SIGN
+    assert level.reader()(keys)[2].tolist() == [3_000_000_000, 6_000_000_000]
+
+
+def test_classifier_learns_from_the_end_of_long_texts(spark):
+    """Made-up texts that are alike for 50,000 characters and differ only after that."""
+    rng = random.Random(6)
+    start = "the river runs under the stone bridge " * 1300
+    kinds = [["winner", "casino", "jackpot", "bonus"], ["meadow", "harvest", "orchard", "barley"]]
+    made = [(i, start + " ".join(rng.choices(kinds[i % 2], k=9000)), i % 2) for i in range(60)]
+    df = spark.createDataFrame(made, "doc_id bigint, text string, label int")
+    model = compression_classifier.fit(df, df.filter("doc_id < 40"))
+    got = {r.doc_id: r.score for r in compression_classifier.score(df, model).collect()}
+    assert all((got[i] > 0.5) == (label == 1) for i, _, label in made[40:])
+
+
+def test_classifier_without_labels_is_undecided(spark):
+    df = spark.createDataFrame([(1, "some text", 1), (2, None, 0)], "doc_id bigint, text string, label int")
+    for labels in (df, df.filter("false"), df.filter("label = 1")):
+        scores = compression_classifier.score(df, compression_classifier.fit(df, labels)).collect()
+        assert [r.score for r in scores] == [0.5, 0.5]
+
+
+def test_language_evidence_is_read_as_meant(spark):
+    """Country suffixes are no language codes, and longer codes are not cut to two letters."""
+    known = spark.createDataFrame(
+        [(f"{word} {word} {word}", lang) for word, lang in
+         [("house", "en"), ("house", "en"), ("talo", "fi"), ("budynok", "uk"), ("bahay", "fil")]]
+        + [(f"w{i}x w{i}y", f"x{i}") for i in range(70)], "text string, lang string")
+    pages = spark.createDataFrame(
+        [(1, "http://a.example.co.uk/", ""), (2, "http://b.example.org/", "<html lang='fil'>"),
+         (3, "http://c.example.org/", "<html lang=fi-FI>"), (4, "http://d.example.com.ua/", None)],
+        "page_id int, url string, html string")
+    got = {r.page_id: (r.language, r.declared) for r in language.identify(pages, known).collect()}
+    assert got == {1: ("en", None), 2: ("fil", "fil"), 3: ("fi", "fi"), 4: ("uk", None)}
