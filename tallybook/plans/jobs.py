@@ -15,6 +15,7 @@ from tallybook.plans import batting, bowling, feeds, innings, ledger, vouchers
 from tallybook.operators.shaping import typed_as
 from tallybook.plans.landing import route_files
 from tallybook.plans.legs import LEDGER_SCHEMA, read_ledger, store_legs
+from tallybook.sources.arrivals import LandingFolder
 from tallybook.sources.sinks import append_new, write_partitioned
 from tallybook.sources.tables import SCHEMAS
 
@@ -95,6 +96,14 @@ def ingest_feed_job(feed: DataFrame, layout: feeds.FeedLayout, ledger_path: str,
     return added
 
 
+def ingest_landing_folder(folder: LandingFolder, layout: feeds.FeedLayout, ledger_path: str,
+                          rejects_path: str, as_of: dt.date = feeds.DEFAULT_AS_OF) -> int:
+    """Posts all files that have arrived in a feed's landing folder and archives them. Returns
+    the number of files. A run that was stopped is completed by the next one."""
+    return folder.process(SCHEMAS[f"{layout.name}_feed"], layout.name, lambda rows: ingest_feed_job(
+        rows, layout, ledger_path, rejects_path, as_of))
+
+
 def post_vouchers_job(submitted: DataFrame, ledger_path: str, rejects_path: str) -> int:
     """Posts a batch of vouchers: appends their legs to the ledger and the lines that
     cannot be posted, with the reason, to a CSV folder. A batch that is posted again

@@ -55,3 +55,22 @@ class FileSystem:
         if not self._fs.exists(p):
             return []
         return [st.getPath().getName() for st in self._fs.listStatus(p)]
+
+    def files(self, path: str) -> list[str]:
+        """All data files under `path`, folders within included, relative to it. Names that
+        begin with a dot or an underscore are markers, not data."""
+        root = self._fs.makeQualified(self._Path(path)).toString().rstrip("/") + "/"
+        if not self.exists(path):
+            return []
+        found, listing = [], self._fs.listFiles(self._Path(path), True)
+        while listing.hasNext():
+            name = listing.next().getPath().toString().removeprefix(root)
+            if not name.rsplit("/", 1)[-1].startswith((".", "_")):
+                found.append(name)
+        return sorted(found)
+
+    def move(self, source: str, target: str) -> None:
+        to = self._Path(target)
+        self._fs.mkdirs(to.getParent())
+        if not self._fs.rename(self._Path(source), to):
+            raise OSError(f"cannot move {source} to {target}")
