@@ -498,11 +498,12 @@ def message_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallybook.streaming.sources import run_until_done, table_stream
 
     base = run_dir(spark, "hourly_counts")
-    counts = VersionedTable(spark, f"{base}/counts")
-    query = mt.start_hourly_counts(table_stream(spark, data_dir, "queue_messages"),
-                                   f"{base}/seen", counts, f"{base}/checkpoint")
-    run_until_done(query)
-    return counts.read(schema=mt.HOURLY_SCHEMA)
+    tables = []
+    for name, start in (("arrivals", mt.start_arrival_counts), ("firsts", mt.start_first_counts)):
+        tables.append(VersionedTable(spark, f"{base}/{name}"))
+        run_until_done(start(table_stream(spark, data_dir, "queue_messages"), tables[-1],
+                             f"{base}/{name}_checkpoint"))
+    return mt.hourly_counts(*tables)
 
 
 def account_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,10 @@ from tallybook.functions.columns import utc_hour
 from tallybook.operators.shaping import union_all
 from tallybook.plans import messages
 from tallybook.plans.accounts import MASTER_COLUMNS
-from tallybook.sources.sinks import VersionedTable, append_new, stored_or_empty
+from tallybook.sources.sinks import VersionedTable
 
-HOURLY_SCHEMA = ("hour timestamp, messages bigint, distinct_messages bigint, valid bigint, "
-                 "invalid bigint, redelivered bigint")
-SEEN_SCHEMA = "message_id string, hour timestamp, valid boolean, first_batch bigint"
+ARRIVALS_SCHEMA = "hour timestamp, messages bigint"
+FIRSTS_SCHEMA = "hour timestamp, valid bigint, invalid bigint"
 ACCOUNT_STATE_SCHEMA = ("acc_no string, acc_desc string, acc_name string, acc_type string, "
                         "request_id bigint, deleted boolean")
 
@@ -32,50 +31,50 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stre
     return writer.start()
 
 
-def hourly_batch(batch: DataFrame, batch_id: int, seen_path: str,
-                 counts: VersionedTable) -> None:
-    """Adds one micro-batch of queue messages to the hourly counts.
-
-    Every row counts toward `messages` in its own send hour, however late it
-    arrives. A message id counts toward the distinct, valid and invalid counts
-    only in the batch that first stored it in the seen-ids table.
-    """
-    spark = batch.sparkSession
-    classified = messages.classify_messages(batch).select(
-        "message_id", F.col("reject_reason").isNull().alias("valid"))
-    rows = batch.select("message_id", utc_hour("sent_at").alias("hour"))
-    per_row = rows.join(classified.distinct(), "message_id")
-    arrivals = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"))
-    ids = per_row.select("message_id", "hour", "valid").distinct().withColumn(
-        "first_batch", F.lit(batch_id).cast("bigint"))
-    append_new(ids, seen_path, "message_id", SEEN_SCHEMA)
-    first_seen = stored_or_empty(spark, seen_path, SEEN_SCHEMA).filter(
-        F.col("first_batch") == batch_id)
-    new_ids = first_seen.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("distinct_messages"),
-        F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"))
-    increment = (arrivals.join(new_ids, "hour", "full")
-                 .select("hour", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-                                   ("messages", "distinct_messages", "valid", "invalid")]))
+def _add_by_hour(increment: DataFrame, batch_id: int, counts: VersionedTable, schema: str) -> None:
+    """Version `batch_id` of the counts: the previous version plus a batch's counts."""
     prev = _previous(counts, batch_id)
-    parts = [increment]
-    if prev is not None:
-        parts.append(counts.read(prev, HOURLY_SCHEMA).drop("redelivered"))
-    merged = (union_all(parts).groupBy("hour")
-              .agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                     ("messages", "distinct_messages", "valid", "invalid")])
-              .withColumn("redelivered", F.col("messages") - F.col("distinct_messages")))
-    counts.write(merged, batch_id)
-
-
-def start_hourly_counts(source: DataFrame, seen_path: str, counts: VersionedTable,
-                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintains hourly valid, invalid and redelivered message counts."""
+    parts = [increment] if prev is None else [increment, counts.read(prev, schema)]
+    columns = [c for c in increment.columns if c != "hour"]
+    counts.write(union_all(parts).groupBy("hour").agg(*[F.sum(c).alias(c) for c in columns]), batch_id)
+
+
+def start_arrival_counts(source: DataFrame, counts: VersionedTable, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Counts all queue messages by the hour in which they were sent, however late they arrive."""
     def handler(batch: DataFrame, batch_id: int) -> None:
-        hourly_batch(batch, batch_id, seen_path, counts)
+        arrived = batch.groupBy(utc_hour("sent_at").alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
+        _add_by_hour(arrived, batch_id, counts, ARRIVALS_SCHEMA)
     return _start(source, handler, checkpoint, available_now)
 
 
+def start_first_counts(source: DataFrame, counts: VersionedTable, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Counts queue messages by hour the first time their id is seen, as valid or invalid.
+
+    Spark's state store keeps the ids, so a batch reads nothing of earlier ones. A message may
+    come again at any time, so ids never expire; a production session should keep the state
+    in RocksDB (spark.sql.streaming.stateStore.providerClass) rather than in memory.
+    """
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        valid = F.col("reject_reason").isNull()
+        judged = messages.classify_messages(batch).select("message_id", valid.alias("valid"))
+        hours = batch.select("message_id", utc_hour("sent_at").alias("hour"))
+        first = hours.join(judged, "message_id").groupBy("hour").agg(
+            F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"))
+        _add_by_hour(first, batch_id, counts, FIRSTS_SCHEMA)
+    return _start(source.dropDuplicates(["message_id"]), handler, checkpoint, available_now)
+
+
+def hourly_counts(arrivals: VersionedTable, firsts: VersionedTable) -> DataFrame:
+    """Messages, distinct ones (valid and invalid) and redelivered ones per hour."""
+    distinct = F.coalesce(F.col("valid") + F.col("invalid"), F.lit(0))
+    return arrivals.read(schema=ARRIVALS_SCHEMA).join(firsts.read(schema=FIRSTS_SCHEMA), "hour", "left").select(
+        "hour", "messages", distinct.alias("distinct_messages"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("valid", "invalid")],
+        (F.col("messages") - distinct).alias("redelivered"))
+
+
 def initial_state(accounts: DataFrame) -> DataFrame:
     """The starting master as state rows: decided by no request (id 0), present."""
     return accounts.select(*MASTER_COLUMNS, F.lit(0).cast("bigint").alias("request_id"),

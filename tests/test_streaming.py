@@ -116,11 +116,14 @@ def test_hourly_counts_survive_split_batches(spark, sf001, scratch):
     msgs = read_table(spark, sf001, "queue_messages")
     src = os.path.join(scratch, "src")
     write_parts(msgs, src, 3)
-    counts = VersionedTable(spark, os.path.join(scratch, "counts"))
-    stream = folder_stream(spark, src, SCHEMAS["queue_messages"], max_files_per_trigger=1)
-    run_until_done(mt.start_hourly_counts(stream, os.path.join(scratch, "seen"), counts,
-                                          os.path.join(scratch, "ckpt")))
-    got = counts.read(schema=mt.HOURLY_SCHEMA)
+    tables = {}
+    for name, start in (("arrivals", mt.start_arrival_counts), ("firsts", mt.start_first_counts)):
+        tables[name] = VersionedTable(spark, os.path.join(scratch, name))
+        for _ in range(2):  # the second run resumes and finds nothing new
+            stream = folder_stream(spark, src, SCHEMAS["queue_messages"], max_files_per_trigger=1)
+            run_until_done(start(stream, tables[name], os.path.join(scratch, f"{name}_ckpt")))
+        assert len(tables[name].versions()) == 3
+    got = mt.hourly_counts(**tables)
     totals = got.agg(F.sum("messages"), F.sum("distinct_messages"), F.sum("redelivered")).first()
     assert totals[0] == msgs.count()
     assert totals[1] == msgs.select("message_id").distinct().count()
