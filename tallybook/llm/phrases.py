@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ LEAST = 10  # occurrences of a phrase
 ABSORBED = 50  # percent of a phrase's occurrences inside a longer one that make it redundant
 TOP = 2000
 BLOCK_WORDS = 2_000_000
+BROADCAST_WORDS = 1_000_000  # 16 bytes each; more are joined by a shuffle
 NO_LANGUAGE = "und"
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -35,7 +37,8 @@ _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True  # bytes that end a piece
 _GAPS = _BREAKS.copy()
 _GAPS[list(b" \t")] = True  # bytes that end a word
 
-_RELATION = ("block bigint, items array<int>, "
+# `items` are the compressed places of the words in the vocabulary, with -1 before each piece.
+_RELATION = ("block bigint, items binary, "
              "vocabulary array<struct<word: bigint, lang: string, text: string, n: bigint>>")
 
 
@@ -77,7 +80,7 @@ class _Block:
     def as_batch(self, number: int) -> pa.RecordBatch:
         words, first = np.concatenate(self.words), np.concatenate(self.firsts)
         found, local, n = np.unique(words, return_inverse=True, return_counts=True)
-        items = np.full(len(words) + int(first.sum()), -1, np.int32)  # -1 begins a piece
+        items = np.full(len(words) + int(first.sum()), -1, np.int32)
         items[np.arange(len(words)) + np.cumsum(first)] = local
         langs, texts = zip(*(self.texts[word] for word in found.tolist()), strict=True)
         vocabulary = pa.StructArray.from_arrays(
@@ -85,8 +88,7 @@ class _Block:
              pa.array(texts, pa.string()), pa.array(n.astype(np.int64))],
             names=["word", "lang", "text", "n"])
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(items)], pa.int32()),
-                                                          pa.array(items)),
+            [pa.array([number]), pa.array([zstandard.compress(items.tobytes())]),
              pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), vocabulary)],
             names=["block", "items", "vocabulary"])
 
@@ -136,17 +138,17 @@ def _pair_keys(pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mix(words[pairs >> 32], 1) + mix(words[pairs & 0xFFFFFFFF], 2)).view(np.int64)
 
 
-def _stretches(column: pa.Array) -> Iterator[np.ndarray]:
-    for value in column:
-        yield value.values.to_numpy()
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(block, items, words) of every stretch of the relation."""
+    for block, items, words in zip(*map(batch.column, ("block", "items", "words")), strict=True):
+        yield (block.as_py(), np.frombuffer(zstandard.decompress(items.as_py()), np.int32),
+               words.values.to_numpy())
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(block, pair, n): how often each pair stands in a block."""
     for batch in batches:
-        blocks = batch.column("block").to_pylist()
-        for block, items, words in zip(blocks, _stretches(batch.column("items")),
-                                       _stretches(batch.column("words")), strict=True):
+        for block, items, words in _stretches(batch):
             found, n = np.unique(_pairs(items)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(found), block)),
@@ -155,18 +157,22 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extend(left: pa.Table, right: pa.Table) -> pa.Table:
-    """(a, b, c, n): how often each frequent pair (c is null), and each phrase of three
-    words made of two frequent pairs, stands in a block."""
+    """(a, b, c, n): how often each phrase of three words that consists of two frequent pairs
+    stands in a block. Frequent pairs whose total the block was given come with c null."""
     out = []
-    frequent = right.column("pair").to_numpy() if right.num_rows else np.zeros(0, np.int64)
+    frequent, total = (right.column(c).to_numpy() for c in ("pair", "total"))
+    order = np.argsort(frequent)
+    frequent, total = np.append(frequent[order], 0), np.append(total[order], -1)
     for batch in left.to_batches():
-        for items, words in zip(_stretches(batch.column("items")), _stretches(batch.column("words")),
-                                strict=True):
+        for _, items, words in _stretches(batch):
             at, pairs = _pairs(items)
-            found, place, n = np.unique(pairs, return_inverse=True, return_counts=True)
-            keep = np.isin(_pair_keys(found, words.view(np.uint64)), frequent)
-            out.append((words[found[keep] >> 32], words[found[keep] & 0xFFFFFFFF],
-                        np.zeros(keep.sum(), np.int64), n[keep], np.ones(keep.sum(), bool)))
+            found, place = np.unique(pairs, return_inverse=True)
+            keys = _pair_keys(found, words.view(np.uint64))
+            row = np.searchsorted(frequent[:-1], keys)
+            keep = (frequent[row] == keys) & (total[row] >= 0)
+            named = keep & (total[row] > 0)
+            out.append((words[found[named] >> 32], words[found[named] & 0xFFFFFFFF],
+                        np.zeros(named.sum(), np.int64), total[row[named]], np.ones(named.sum(), bool)))
             stays = keep[place]
             joined = np.flatnonzero(stays[:-1] & stays[1:] & (at[1:] == at[:-1] + 1))
             number = np.cumsum(keep) - 1  # frequent pairs by their order in the block
@@ -212,20 +218,30 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     `r` times; the cut with the lowest score, 1000000 * a * a / (l * r) rounded down, counts.
     A pair goes if a phrase of three words around it holds `absorbed` percent of its
     occurrences or more. Repeated rows count each time. Null and empty texts have no words,
-    and a table without words gives no rows. Words are told apart by 64-bit hashes.
+    and a table without words gives no rows. Words and pairs are told apart by
+    64-bit hashes.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "phrases")
     (docs.select(F.col(text).alias("text"), F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"))
      .mapInArrow(_occurrences(block_words), _RELATION).write.parquet(folder))
     stored = spark.read.schema(_RELATION).parquet(folder)
-    words = cut_lineage(stored.select(F.inline("vocabulary")).groupBy("word", "lang", "text")
-                        .agg(F.sum("n").alias("f")))
+    vocabulary = stored.select(F.inline("vocabulary"))
+    sizes = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
+    # A frequent phrase has only frequent words, so only those are spelt out.
+    common = cut_lineage(vocabulary.groupBy("word").agg(F.sum("n").alias("f")).filter(F.col("f") >= least))
+    if common.count() <= BROADCAST_WORDS:
+        common = F.broadcast(common)
+    words = cut_lineage(vocabulary.join(common, "word").select("word", "lang", "text", "f").distinct())
     relation = stored.select("block", "items", F.col("vocabulary.word").alias("words"))
 
     counted = relation.mapInArrow(_count_pairs, "block bigint, pair bigint, n int")
-    frequent = (counted.withColumn("f", F.sum("n").over(Window.partitionBy("pair")))
-                .filter(F.col("f") >= least).select("block", "pair"))
+    same = Window.partitionBy("pair")
+    # One block of each pair is given its total and names it.
+    one = F.col("block") == F.min("block").over(same)
+    frequent = (counted.select("block", "pair", F.sum("n").over(same).alias("f"), one.alias("one"))
+                .filter(F.col("f") >= least)
+                .select("block", "pair", F.when(F.col("one"), F.col("f")).otherwise(0).alias("total")))
     phrases = cut_lineage(
         relation.groupBy("block").cogroup(frequent.groupBy("block"))
         .applyInArrow(_extend, "a bigint, b bigint, c bigint, n bigint")
@@ -245,7 +261,6 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
                        "a").join(spelt("b"), "b").join(spelt("c"), "c", "left")
              .withColumn("phrase", F.concat_ws(" ", "a_text", "b_text", "c_text")))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("f"), "phrase")
-    sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     return (named.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
             .join(sizes, "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", F.col("f").alias("a"), "l", "r",
