@@ -3,7 +3,7 @@
 Each feed row becomes three credit legs, one per amount column, in a single
 pass. Rows whose date is missing, unparseable or after the as-of date are
 rejected with a reason instead of being posted. The two feeds differ only in
-their layout, which is data (FEED_LAYOUTS), not code.
+their layout, which is data (FeedLayout), not code.
 """
 
 from __future__ import annotations
@@ -47,7 +47,6 @@ PARQUET_FEED = FeedLayout("parquet", "", "code", "tdate", "trnrefid",
                           (("A101", "trn_amount"), ("A102", "vat"), ("A103", "excise_duty")))
 AVRO_FEED = FeedLayout("avro", "DIS_", "Tran_ref_id", "Transaction_dt", "Tran_ref_id",
                        (("A101", "amt"), ("A104", "gst"), ("A105", "custom_duty")))
-FEED_LAYOUTS = {"parquet": PARQUET_FEED, "avro": AVRO_FEED}
 
 
 def date_verdict(raw: Column, as_of: dt.date) -> tuple[Column, Column]:

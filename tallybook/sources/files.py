@@ -21,14 +21,6 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str
     return reader.csv(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None,
-                 recursive: bool = True) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_avro(spark: SparkSession, path: str, schema: str | None = None,
               recursive: bool = True) -> DataFrame:
     reader = spark.read.format(AVRO_FORMAT).option("recursiveFileLookup", str(recursive).lower())
