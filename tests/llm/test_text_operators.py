@@ -271,7 +271,7 @@ def test_search_equals_full_scoring(docs, rows, postings, monkeypatch):
         return sum(math.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5)) * counts[i][w] * 2.2
                    / (counts[i][w] + 1.2 * (0.25 + 0.75 * len(texts[i]) / mean))
                    for w in counts[query] if w in counts[i])
-    monkeypatch.setattr(search, "INDEX_POSTINGS", postings)
+    monkeypatch.setattr(search, "SHARD_POSTINGS", postings)
     asked = (3, 20, 125, 500)
     got = defaultdict(list)
     for h in search.search_like(more, more.filter(F.col("doc_id").isin(*asked))).orderBy(
