@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tallybook.plans import batting, bowling, feeds, innings, ledger, vouchers
 from tallybook.operators.shaping import typed_as
+from tallybook.plans.balls import StoredBalls, store_balls
 from tallybook.plans.landing import route_files
 from tallybook.plans.legs import LEDGER_SCHEMA, read_ledger, store_legs
 from tallybook.sources.arrivals import LandingFolder
 from tallybook.sources.sinks import append_new, write_partitioned
 from tallybook.sources.tables import SCHEMAS
 
-Report = Callable[[DataFrame, DataFrame], DataFrame]
+Report = Callable[[DataFrame | StoredBalls, DataFrame], DataFrame]
 
 # The first job: seven batting and bowling leaderboards, written as CSV.
 BATTING_BOWLING_REPORTS: list[tuple[str, Report, str]] = [
@@ -40,6 +41,9 @@ SPELL_REPORTS: list[tuple[str, Report, str]] = [
     ("best_strike_rate_innings", bowling.best_strike_rate_innings, "json"),
 ]
 
+# What the reports read of a ball, besides its key.
+REPORT_COLUMNS = ["batter", "bowler", "battingteam", "extra_type", "kind", "player_out", "batsman_run",
+                  "total_run", "non_boundary", "iswicketdelivery"]
 MANIFEST_SCHEMA = "report string, season string, row_count bigint"
 
 
@@ -49,11 +53,12 @@ def run_reports(deliveries: DataFrame, matches: DataFrame, out_dir: str,
     per season folder, overwriting earlier output) and returns the manifest:
     rows per (report, season).
 
-    The inputs are cast to their declared types first, and each report is
-    persisted while it is written and counted, so it is computed once.
+    The inputs are cast to their declared types first and repeated balls are
+    removed once for all reports. Each report is persisted while it is written
+    and counted, so it is computed once.
     """
     spark = deliveries.sparkSession
-    d = typed_as(deliveries, SCHEMAS["deliveries"])
+    d = store_balls(typed_as(deliveries, SCHEMAS["deliveries"]), REPORT_COLUMNS)
     m = typed_as(matches, SCHEMAS["matches"])
     manifests = []
     for name, report, fmt in reports:
