@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallybook.plans import balls, batting, jobs
+from tallybook.plans import balls, batting, bowling, jobs
 from tallybook.sources.tables import SCHEMAS
 
 
@@ -40,3 +40,12 @@ def test_reports_share_stored_balls(spark, scratch):
     assert not any("ballnumber" in e for e in exchanges(scores))
     assert sorted(map(tuple, scores.collect())) == sorted(
         map(tuple, batting.most_fours_innings(rows, matches).collect()))
+
+
+def test_spell_reports_read_stored_balls(spark):
+    stored = balls.store_balls(deliveries(spark), jobs.REPORT_COLUMNS)
+    matches = spark.createDataFrame([(0, "2020", "a ground", "2020-05-01", "a team", "another")],
+                                    "id bigint, season string, venue string, date string, team1 string, team2 string")
+    spells = bowling.most_dot_balls(stored, matches)
+    assert not any("ballnumber" in e for e in exchanges(spells))
+    assert [(r.player, r.runs) for r in spells.collect()] == [("a bowler", 240)]
