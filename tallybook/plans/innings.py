@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.columns import count_when, opponent, sum_when
 from tallybook.operators.ranking import rank_global
-from tallybook.plans.balls import (BALL_KEY, DISMISSAL_KINDS, EXTRA_TYPES, distinct_balls,
+from tallybook.plans.balls import (BALL_KEY, DISMISSAL_KINDS, EXTRA_TYPES, by_match, distinct_balls,
                                    extra_in, match_sheet, phase)
 
 _BALL_ORDER = ["overs", "ballnumber"]
@@ -241,8 +241,9 @@ def quality_check(deliveries: DataFrame, matches: DataFrame) -> tuple[DataFrame,
     no rule other than arriving more than once.
     """
     # A repeated ball is an exact copy, so grouping on the whole row gives one
-    # row per ball key with its number of copies, as a hash aggregate.
-    per_key = deliveries.groupBy(*deliveries.columns).agg(
+    # row per ball key with its number of copies, as a hash aggregate. Balls are
+    # dealt out by match once, for the grouping and for the join.
+    per_key = by_match(deliveries).groupBy(*deliveries.columns).agg(
         F.count(F.lit(1)).alias("occurrences"))
     ids = matches.select("id", F.lit(True).alias("has_match")).dropDuplicates(["id"])
     checked = per_key.join(ids, "id", "left")

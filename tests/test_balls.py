@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallybook.plans import balls, batting, bowling, jobs
+from tallybook.plans import balls, batting, bowling, innings, jobs
 from tallybook.sources.tables import SCHEMAS
 
 
@@ -49,3 +49,12 @@ def test_spell_reports_read_stored_balls(spark):
     spells = bowling.most_dot_balls(stored, matches)
     assert not any("ballnumber" in e for e in exchanges(spells))
     assert [(r.player, r.runs) for r in spells.collect()] == [("a bowler", 240)]
+
+
+def test_quality_check_shuffles_balls_once(spark):
+    matches = spark.createDataFrame([(0,), (1,)], "id bigint")
+    clean, quarantine = innings.quality_check(deliveries(spark), matches)
+    assert sum("hashpartitioning(id" in e for e in exchanges(clean)) <= 2  # balls and matches
+    assert clean.count() == 120
+    assert {tuple(r) for r in quarantine.groupBy("reason").count().collect()} == {
+        ("repeated", 180), ("orphan_match", 60)}
