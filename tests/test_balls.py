@@ -58,3 +58,7 @@ def test_quality_check_shuffles_balls_once(spark):
     assert clean.count() == 120
     assert {tuple(r) for r in quarantine.groupBy("reason").count().collect()} == {
         ("repeated", 180), ("orphan_match", 60)}
+
+
+def test_collapses_shuffle_an_innings_once(spark):
+    assert len(exchanges(innings.batting_collapses(deliveries(spark)))) == 1
