@@ -62,3 +62,9 @@ def test_quality_check_shuffles_balls_once(spark):
 
 def test_collapses_shuffle_an_innings_once(spark):
     assert len(exchanges(innings.batting_collapses(deliveries(spark)))) == 1
+
+
+def test_an_innings_is_shuffled_once(spark):
+    assert len(exchanges(innings.score_progression(deliveries(spark)))) == 1
+    last = innings.score_progression(deliveries(spark)).agg(F.max("score"), F.max("ball_seq"), F.count("*"))
+    assert tuple(last.first()) == (120, 30, 180)
