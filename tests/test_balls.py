@@ -68,3 +68,8 @@ def test_an_innings_is_shuffled_once(spark):
     assert len(exchanges(innings.score_progression(deliveries(spark)))) == 1
     last = innings.score_progression(deliveries(spark)).agg(F.max("score"), F.max("ball_seq"), F.count("*"))
     assert tuple(last.first()) == (120, 30, 180)
+
+
+def test_scans_do_not_hold_balls_to_compare_them(spark):
+    plan = balls.distinct_balls(deliveries(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
