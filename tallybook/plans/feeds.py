@@ -81,10 +81,15 @@ def feed_legs(feed: DataFrame, layout: FeedLayout, as_of: dt.date = DEFAULT_AS_O
     return legs.withColumn("txn_id", leg_id())
 
 
+def posted_legs(feed: DataFrame, layout: FeedLayout, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Legs with an accepted date, repeats included, in ledger columns."""
+    return as_ledger(feed_legs(feed, layout, as_of, accepted=True))
+
+
 def accepted_legs(feed: DataFrame, layout: FeedLayout,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Distinct legs with an accepted date, in ledger columns."""
-    return distinct_legs(as_ledger(feed_legs(feed, layout, as_of, accepted=True)))
+    return distinct_legs(posted_legs(feed, layout, as_of))
 
 
 def rejected_legs(feed: DataFrame, layout: FeedLayout,

@@ -20,12 +20,13 @@ ACCOUNT_TYPES = ["I", "E", "A", "L"]
 
 def build_ledger(parquet_feed: DataFrame, avro_feed: DataFrame, queue_messages: DataFrame,
                  voucher_rows: DataFrame, as_of: dt.date = feeds.DEFAULT_AS_OF) -> DataFrame:
-    """Every distinct leg from both file feeds, the queue and the vouchers."""
+    """Every distinct leg from both file feeds, the queue and the vouchers. Repeats are
+    removed once, from the legs of all sources together."""
     parts = [
-        feeds.accepted_legs(parquet_feed, feeds.PARQUET_FEED, as_of),
-        feeds.accepted_legs(avro_feed, feeds.AVRO_FEED, as_of),
-        messages.message_legs(messages.classify_messages(queue_messages)),
-        vouchers.voucher_legs(vouchers.voucher_lines(voucher_rows)),
+        feeds.posted_legs(parquet_feed, feeds.PARQUET_FEED, as_of),
+        feeds.posted_legs(avro_feed, feeds.AVRO_FEED, as_of),
+        messages.posted_legs(messages.classify_messages(queue_messages)),
+        vouchers.posted_legs(vouchers.voucher_lines(voucher_rows)),
     ]
     return distinct_legs(union_all(parts))
 

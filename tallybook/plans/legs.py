@@ -57,9 +57,9 @@ def read_ledger(spark: SparkSession, path: str, schema: str = LEDGER_SCHEMA) ->
 
 def distinct_legs(legs: DataFrame) -> DataFrame:
     """One row per txn_id. Ids are content hashes of the other columns, so this is
-    row distinctness: a hash aggregate on the columns that collapses repeated
-    deliveries map-side, before the shuffle."""
-    return legs.select(*LEDGER_COLUMNS).distinct()
+    row distinctness. Legs are dealt out by id before they are compared: few are
+    copies, so comparing them earlier would hold a scan's legs in memory and spill."""
+    return legs.select(*LEDGER_COLUMNS).repartition("txn_id").distinct()
 
 
 def sql_content_id(*exprs: str) -> str:

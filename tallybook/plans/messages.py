@@ -92,15 +92,20 @@ def classify_messages(messages: DataFrame) -> DataFrame:
                          "txn_date", *AMOUNT_FIELDS, reason.alias("reject_reason"))
 
 
-def message_legs(classified: DataFrame) -> DataFrame:
-    """Three credit legs per valid message, deduplicated by content."""
+def posted_legs(classified: DataFrame) -> DataFrame:
+    """Three credit legs per valid message, repeats included."""
     rows = classified.select(
         "voucher_code", F.lit("C").alias("txn_type"), "txn_date",
         F.lit(QUEUE_SOURCE).cast("int").alias("source_system_id"), "source_system_txn_id",
         *AMOUNT_FIELDS, "reject_reason")
     legs = (expand_legs(rows, MESSAGE_LEGS, only_when=F.col("reject_reason").isNull())
             .drop(*AMOUNT_FIELDS, "reject_reason").withColumn("txn_id", leg_id()))
-    return distinct_legs(as_ledger(legs))
+    return as_ledger(legs)
+
+
+def message_legs(classified: DataFrame) -> DataFrame:
+    """Three credit legs per valid message, deduplicated by content."""
+    return distinct_legs(posted_legs(classified))
 
 
 def dead_letters(classified: DataFrame) -> DataFrame:

@@ -52,9 +52,14 @@ def _posted(lines: DataFrame, *more: str) -> DataFrame:
         F.col("voucherNo").alias("source_system_txn_id"), *more)
 
 
+def posted_legs(lines: DataFrame) -> DataFrame:
+    """The leg of every postable line, repeats included, in ledger columns."""
+    return as_ledger(_posted(lines))
+
+
 def voucher_legs(lines: DataFrame) -> DataFrame:
     """One leg per postable line; a resubmitted identical voucher posts once."""
-    return distinct_legs(as_ledger(_posted(lines)))
+    return distinct_legs(posted_legs(lines))
 
 
 def submitted_legs(vouchers: DataFrame) -> DataFrame:
