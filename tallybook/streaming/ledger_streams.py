@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.columns import content_id
 from tallybook.operators.shaping import union_all
-from tallybook.plans import feeds, messages, vouchers
-from tallybook.plans.legs import LEDGER_COLUMNS, LEDGER_SCHEMA, read_ledger, store_legs
+from tallybook.plans import feeds, messages
+from tallybook.plans.ledger import build_ledger
+from tallybook.plans.legs import LEDGER_SCHEMA, read_ledger, store_legs
 from tallybook.sources.sinks import VersionedTable, append_new
 
 DEAD_LETTER_SCHEMA = "message_id string, body string, reject_reason string"
@@ -105,17 +106,6 @@ def start_landing_ingest(parquet_files: DataFrame, avro_files: DataFrame, ledger
 
 # Signed totals over legs from all four sources.
 
-def source_legs(parquet_rows: DataFrame, avro_rows: DataFrame, queue_rows: DataFrame,
-                voucher_rows: DataFrame, as_of: dt.date) -> DataFrame:
-    """Ledger legs of a batch of rows from each of the four sources."""
-    return union_all([
-        feeds.accepted_legs(parquet_rows, feeds.PARQUET_FEED, as_of),
-        feeds.accepted_legs(avro_rows, feeds.AVRO_FEED, as_of),
-        messages.message_legs(messages.classify_messages(queue_rows)),
-        vouchers.voucher_legs(vouchers.voucher_lines(voucher_rows)),
-    ]).distinct()
-
-
 def _totals(legs: DataFrame) -> DataFrame:
     amt = F.col("txn_amt")
     return (legs.groupBy("acc_no")
@@ -165,7 +155,7 @@ def start_balances(parquet_rows: DataFrame, avro_rows: DataFrame, queue_rows: Da
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = {k: untag(batch, k, schemas[k]) for k in frames}
-        legs = source_legs(rows["parquet"], rows["avro"], rows["queue"], rows["vouchers"], as_of)
-        balances_batch(legs.select(*LEDGER_COLUMNS), batch_id, ledger_path, totals)
+        legs = build_ledger(rows["parquet"], rows["avro"], rows["queue"], rows["vouchers"], as_of)
+        balances_batch(legs, batch_id, ledger_path, totals)
 
     return _start(tagged, handler, checkpoint, available_now, name)
