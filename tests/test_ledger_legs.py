@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from tallybook.plans.books import write_journal
 from tallybook.plans.ledger import build_ledger
 from tallybook.sources.tables import SCHEMAS
 
@@ -28,3 +29,8 @@ def test_ledger_removes_repeats_in_one_shuffle(spark):
     assert plan.count("Exchange ") == 1
     assert "HashAggregate" not in plan[plan.index("Exchange "):]
     assert legs.count() == legs.select("txn_id").distinct().count() == 11
+
+
+def test_journal_numbers_repeated_legs_once(spark, scratch):
+    numbers = [r.entry_no for r in write_journal(repeated_ledger(spark), f"{scratch}/journal").collect()]
+    assert sorted(numbers) == list(range(1, 12))
