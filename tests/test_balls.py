@@ -78,3 +78,8 @@ def test_scans_do_not_hold_balls_to_compare_them(spark):
 def test_an_innings_task_takes_a_bounded_number_of_balls(spark, monkeypatch):
     monkeypatch.setattr(balls, "BALLS_PER_TASK", 20)
     assert ", 18" in exchanges(innings.score_progression(deliveries(spark)))[0]
+
+
+def test_a_collapse_task_takes_a_bounded_number_of_balls(spark, monkeypatch):
+    monkeypatch.setattr(balls, "BALLS_PER_TASK", 20)
+    assert ", 18" in exchanges(innings.batting_collapses(deliveries(spark)))[0]
