@@ -83,3 +83,11 @@ def test_an_innings_task_takes_a_bounded_number_of_balls(spark, monkeypatch):
 def test_a_collapse_task_takes_a_bounded_number_of_balls(spark, monkeypatch):
     monkeypatch.setattr(balls, "BALLS_PER_TASK", 20)
     assert ", 18" in exchanges(innings.batting_collapses(deliveries(spark)))[0]
+
+
+def test_an_extras_task_takes_a_bounded_number_of_balls(spark, monkeypatch):
+    monkeypatch.setattr(balls, "BALLS_PER_TASK", 20)
+    matches = spark.createDataFrame([(0, "2020", "a team", "another")], "id bigint, season string, team1 string, team2 string")
+    extras = innings.extras_conceded_by_team(deliveries(spark), matches)
+    assert any(", 18" in e for e in exchanges(extras))
+    assert [(r.team, r.balls_bowled) for r in extras.collect()] == [("another", 60)]
