@@ -54,11 +54,15 @@ class FileSystem:
         root = self._fs.makeQualified(self._Path(path)).toString().rstrip("/") + "/"
         if not self.exists(path):
             return []
-        found, listing = [], self._fs.listFiles(self._Path(path), True)
-        while listing.hasNext():
-            name = listing.next().getPath().toString().removeprefix(root)
-            if not name.rsplit("/", 1)[-1].startswith((".", "_")):
-                found.append(name)
+        # Folder by folder: a recursive listing also asks where each file's blocks lie, which is slow.
+        found, folders = [], [self._Path(path)]
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                name = status.getPath().toString().removeprefix(root)
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                elif not name.rsplit("/", 1)[-1].startswith((".", "_")):
+                    found.append(name)
         return sorted(found)
 
     def move(self, source: str, target: str) -> None:

@@ -51,3 +51,14 @@ def test_files_are_archived_once_stored(spark, scratch, arrive, monkeypatch):
     arrive("e", "r5")
     assert ingest() == 1  # only the new file is read; the other one just moves
     assert (legs(), len(data_files(f"{scratch}/landing")), len(data_files(f"{scratch}/archive"))) == (15, 0, 4)
+
+
+def test_a_folder_is_listed_once(spark, scratch, arrive, monkeypatch):
+    folder = LandingFolder(spark, f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/commits")
+    arrive("a/b", "r1")
+    arrive("c", "r2")
+    listed, files = [], folder._files.files
+    monkeypatch.setattr(folder._files, "files", lambda path: listed.append(path) or files(path))
+    assert folder.process(SCHEMAS["parquet_feed"], "parquet", lambda rows: rows.count()) == 2
+    assert listed == [f"{scratch}/landing"]
+    assert files(f"{scratch}/landing") == []
