@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 
@@ -62,3 +63,13 @@ def test_a_folder_is_listed_once(spark, scratch, arrive, monkeypatch):
     assert folder.process(SCHEMAS["parquet_feed"], "parquet", lambda rows: rows.count()) == 2
     assert listed == [f"{scratch}/landing"]
     assert files(f"{scratch}/landing") == []
+
+
+def test_files_move_side_by_side(spark, scratch, arrive, monkeypatch):
+    folder = LandingFolder(spark, f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/commits")
+    arrive("a", "r1")
+    arrive("b", "r2")
+    both, move = threading.Barrier(2, timeout=20), folder._files.move
+    monkeypatch.setattr(folder._files, "move", lambda *paths: (both.wait(), move(*paths)))
+    assert folder.process(SCHEMAS["parquet_feed"], "parquet", lambda rows: rows.count()) == 2
+    assert len(data_files(f"{scratch}/archive")) == 2
