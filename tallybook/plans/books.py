@@ -20,11 +20,12 @@ RESULT_TYPES = ["I", "E"]  # income and expense accounts
 def write_journal(legs: DataFrame, path: str) -> DataFrame:
     """Numbers all legs from 1 in book order, replaces the journal at `path` with them and
     returns it as stored. Its files, read by name, hold the entries in order: every file is
-    one range of entry numbers, so no task sorts the whole ledger."""
+    one range of entry numbers, so no task sorts the whole ledger. Leg ids follow from the other
+    columns, all of which are in the order, so they are left behind before legs are sorted."""
     order = [F.asc_nulls_first("txn_date"), F.asc("source_system_id"), F.asc("voucher_code"),
              F.desc("txn_type"), F.asc("acc_no"), F.asc_nulls_first("txn_amt"),
-             F.asc("source_system_txn_id"), F.asc("txn_id")]
-    numbered = rank_global(legs, order, "entry_no").select(*JOURNAL_COLUMNS)
+             F.asc("source_system_txn_id")]
+    numbered = rank_global(legs.select(*JOURNAL_COLUMNS[1:]), order, "entry_no").select(*JOURNAL_COLUMNS)
     (numbered.repartitionByRange("entry_no").sortWithinPartitions("entry_no")
      .write.mode("overwrite").parquet(path))
     return legs.sparkSession.read.schema(numbered.schema).parquet(path)

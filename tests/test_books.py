@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from tallybook import queries
-from tallybook.plans import audits, landing, models, squads
+from tallybook.operators.ranking import rank_global
+from tallybook.plans import audits, books, landing, models, squads
 from tallybook.sources.catalog import load_csv_table, write_csv_export
 from tallybook.sources.tables import SCHEMAS, read_table
 
@@ -106,3 +107,18 @@ def test_season_ratings_solve_the_least_squares(spark, data_root, size):
         earlier = [s for s, name in expected if name == r.bowler and s < r.season]
         assert r.previous_rating == (pytest.approx(expected[max(earlier), r.bowler], abs=1e-6)
                                      if earlier else None)
+
+
+def test_journal_sorts_legs_without_their_ids(spark, scratch, monkeypatch):
+    sorted_columns = []
+
+    def rank(rows, *args):
+        sorted_columns.extend(rows.columns)
+        return rank_global(rows, *args)
+
+    monkeypatch.setattr(books, "rank_global", rank)
+    legs = spark.sql("SELECT 'an id' AS txn_id, 'V1' AS voucher_code, 'C' AS txn_type, DATE'2024-01-01' AS txn_date, "
+                     "'A101' AS acc_no, CAST(1 AS decimal(18,2)) AS txn_amt, 1 AS source_system_id, "
+                     "'r1' AS source_system_txn_id")
+    assert [r.entry_no for r in books.write_journal(legs, f"{scratch}/journal").collect()] == [1]
+    assert "txn_id" not in sorted_columns
