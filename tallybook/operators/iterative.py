@@ -1,9 +1,9 @@
 """Iterative graph and model computations as repeated DataFrame passes.
 
 Each iteration is a few joins and aggregations over data partitioned by key;
-lineage is cut every iteration with a reliable checkpoint (to the shared
-spark.checkpoint.dir), so a lost executor recomputes one iteration at most and
-plans stay small however many iterations run.
+lineage is cut every iteration with a reliable checkpoint or a stored table (in
+the shared spark.checkpoint.dir), so a lost executor recomputes one iteration at
+most and plans stay small however many iterations run.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.session import shared_dir
+from tallybook.session import run_dir, shared_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -83,37 +83,52 @@ def additive_ratings(matchups: DataFrame, left: str, right: str, weight: str, va
     `matchups` has one row per (left, right) pair with the total `weight` and
     the weighted mean `value`. Each side's update is the weighted mean residual
     against the other side's current effects, shrunk toward 0 by `ridge`
-    pseudo-observations. Effects are checkpointed every iteration, which keeps
-    each iteration's plan the same size. Returns (left effects, right effects,
-    iterations).
+    pseudo-observations.
+
+    Pairs are stored twice, dealt out by either side, and effects are stored after
+    every update. So Spark knows that effects, one row a player, are far smaller than
+    pairs and can bring them to the pairs, which are added up where they lie and
+    shuffled in no iteration. Returns (left effects, right effects, iterations).
     """
-    m = matchups.select(F.col(left).alias("l"), F.col(right).alias("r"),
-                        F.col(weight).cast("double").alias("w"),
-                        F.col(value).cast("double").alias("y"))
-    m = cut_lineage(m)
-    mean = m.agg((F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("mu")).first()["mu"]
-    a = cut_lineage(m.select("l").distinct().withColumn("a", F.lit(0.0)))
-    b = cut_lineage(m.select("r").distinct().withColumn("b", F.lit(0.0)))
-    omega = relaxation
-
-    def step(old: DataFrame, key: str, col: str, other: DataFrame, other_key: str,
-             other_col: str) -> DataFrame:
-        target = (m.join(other, other_key).groupBy(key)
-                  .agg((F.sum(F.col("w") * (F.col("y") - mean - F.col(other_col)))
-                        / (F.sum("w") + ridge)).alias("_t")))
-        return (old.join(target, key)
-                .select(key, ((1 - omega) * F.col(col) + omega * F.col("_t")).alias(col)))
+    spark = matchups.sparkSession
+    folder = run_dir(spark, "ratings")
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    m = stored(matchups.select(F.col(left).alias("left"), F.col(right).alias("right"),
+                               F.col(weight).cast("double").alias("w"),
+                               F.col(value).cast("double").alias("y")), "matchups")
+    mean = m.agg((F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("mu")).first()["mu"]
+    # Numbers stand for the players, whose names may be long.
+    lefts, rights = (stored(m.select(side).distinct().withColumn(n, F.monotonically_increasing_id()), side)
+                     for side, n in (("left", "l"), ("right", "r")))
+    by_left = stored(m.join(lefts, "left").join(rights, "right").select("l", "r", "w", "y").repartition("l"),
+                     "by_left")
+    by_right = stored(by_left.repartition("r"), "by_right")
+
+    def start(pairs: DataFrame, key: str) -> DataFrame:
+        above = F.sum(F.col("w") * (F.col("y") - mean)).alias("above")
+        return stored(pairs.groupBy(key).agg(above, F.sum("w").alias("n")).select(
+            key, "above", "n", F.lit(0.0).alias("before"), F.lit(0.0).alias("effect")), f"{key}0")
+
+    def step(pairs: DataFrame, old: DataFrame, key: str, other: DataFrame, other_key: str,
+             iteration: int) -> DataFrame:
+        met = (pairs.join(other.select(other_key, "effect"), other_key).groupBy(key)
+               .agg(F.sum(F.col("w") * F.col("effect")).alias("met")))
+        target = (F.col("above") - F.col("met")) / (F.col("n") + ridge)
+        return stored(old.join(met, key).select(
+            key, "above", "n", F.col("effect").alias("before"),
+            ((1 - relaxation) * F.col("effect") + relaxation * target).alias("effect")), f"{key}{iteration}")
+
+    a, b = start(by_left, "l"), start(by_right, "r")
     for iterations in count(1):
-        a_new = cut_lineage(step(a, "l", "a", b, "r", "b"))
-        b_new = cut_lineage(step(b, "r", "b", a_new, "l", "a"))
-        moves = (a_new.join(a.withColumnRenamed("a", "a0"), "l")
-                 .select(F.abs(F.col("a") - F.col("a0")).alias("d"))
-                 .unionByName(b_new.join(b.withColumnRenamed("b", "b0"), "r")
-                              .select(F.abs(F.col("b") - F.col("b0")).alias("d"))))
-        delta = moves.agg(F.max("d")).first()[0] or 0.0
-        a, b = a_new, b_new
-        if delta < tolerance:
+        a = step(by_left, a, "l", b, "r", iterations)
+        b = step(by_right, b, "r", a, "l", iterations)
+        moves = a.select("effect", "before").unionByName(b.select("effect", "before"))
+        if (moves.agg(F.max(F.abs(F.col("effect") - F.col("before")))).first()[0] or 0.0) < tolerance:
             break
-    return (a.select(F.col("l").alias(left), "a"), b.select(F.col("r").alias(right), "b"),
+    return (a.join(lefts, "l").select(F.col("left").alias(left), F.col("effect").alias("a")),
+            b.join(rights, "r").select(F.col("right").alias(right), F.col("effect").alias("b")),
             iterations)

@@ -7,10 +7,13 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallybook import queries
+from tallybook.operators.iterative import additive_ratings, cut_lineage
 from tallybook.operators.ranking import rank_global
+from tallybook.plans import models
 from tallybook.plans.legs import LEDGER_COLUMNS
 from tallybook.plans.models import chase_states
 from tallybook.sources.tables import read_table
@@ -166,3 +169,21 @@ def test_global_rank_equals_brute_force(spark):
     expected = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
     assert [(r.v, r.k) for r in sorted(got, key=lambda r: r["rank"])] == expected
     assert sorted(r["rank"] for r in got) == list(range(1, 301))
+
+
+def test_ratings_do_not_shuffle_pairs_again(spark, monkeypatch):
+    pairs = spark.createDataFrame([("a", "x", 6, 1.0), ("a", "y", 3, 2.0), ("b", "x", 3, 0.0)],
+                                  "bat string, bowl string, balls int, runs double")
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if path.endswith("/l2"):
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    bat, _, _ = additive_ratings(pairs, "bat", "bowl", "balls", "runs")
+    assert {r.bat for r in bat.collect()} == {"a", "b"}
+    # Only sums per player are shuffled.
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert plans[0].count("Exchange hashpartitioning") == 1
