@@ -187,3 +187,12 @@ def test_ratings_do_not_shuffle_pairs_again(spark, monkeypatch):
     # Only sums per player are shuffled.
     assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
     assert plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_matchups_are_counted_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(models, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    ball = spark.createDataFrame([(1, 1, 0, 1, "a", "x", "NA", 4)], "id int, innings int, overs int, ballnumber int, "
+                                 "batter string, bowler string, extra_type string, batsman_run int")
+    assert models.player_ratings(ball).count() == 2
+    assert [c for df in kept for c in df.columns] == ["batter", "bowler", "balls", "runs", "rpb"]
