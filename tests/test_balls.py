@@ -91,3 +91,11 @@ def test_an_extras_task_takes_a_bounded_number_of_balls(spark, monkeypatch):
     extras = innings.extras_conceded_by_team(deliveries(spark), matches)
     assert any(", 18" in e for e in exchanges(extras))
     assert [(r.team, r.balls_bowled) for r in extras.collect()] == [("another", 60)]
+
+
+def test_stored_balls_are_compared_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(balls, "BALLS_PER_TASK", 20)
+    dealt, distinct = [], balls.distinct_balls
+    monkeypatch.setattr(balls, "distinct_balls", lambda *args: dealt.append(distinct(*args)) or dealt[-1])
+    assert balls.store_balls(deliveries(spark), jobs.REPORT_COLUMNS).rows.count() == 180
+    assert ", 18" in exchanges(dealt[0])[0]
