@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -290,6 +291,31 @@ def test_search_finds_copies_first(docs):
     assert {h.doc_id for h in hits} == {60, 150, 151}
 
 
+def test_search_scores_many_queries_together(monkeypatch):
+    rng = np.random.default_rng(4)
+    # Made-up texts: word n is drawn about 1 / n as often as the first.
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 80) if n < 5000) for _ in range(300)]
+    batch = pa.record_batch([pa.array(range(300)), pa.array(texts)], names=["doc", "text"])
+    shard, = search._shards(iter([batch]))
+    index = search.Index({c: np.frombuffer(shard.column(c)[0].as_buffer(), kind)
+                          for c, kind in search.SHARD.items()}, 80.0)
+    asked, = search._query_terms(iter([batch.slice(0, 40)]))
+    query, terms = (asked.column(c).to_numpy() for c in ("query", "term"))
+    queries = search.Queries(np.arange(40), np.bincount(query), terms, np.ones(len(terms)))
+    calls, sums = [], search.Index._sums
+    monkeypatch.setattr(search.Index, "_sums", lambda *args: calls.append(args[-1]) or sums(*args))
+
+    def hits(cells: int) -> list:
+        monkeypatch.setattr(search, "CELLS", cells)
+        found = [(np.zeros(0, np.int64), np.zeros(0))] * 40
+        index.improve(queries, found, 5)
+        return [(ids.tolist(), scores.tolist()) for ids, scores in found]
+    together = hits(1_000_000)
+    assert calls == [40]
+    assert hits(1) == together and calls[1:] == [1] * 40
+    assert all(ids[0] == i and len(ids) == 5 for i, (ids, _) in enumerate(together))
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(9)
     # Made-up texts: plain words are good, words with symbols bad.
