@@ -150,9 +150,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, items, words in _stretches(batch):
             found, n = np.unique(_pairs(items)[1], return_counts=True)
+            keys = _pair_keys(found, words.view(np.uint64))
+            order = np.lexsort((keys, n))  # like rows side by side compress better in the shuffle
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), block)),
-                 pa.array(_pair_keys(found, words.view(np.uint64))), pa.array(n.astype(np.int32))],
+                [pa.array(np.full(len(found), block)), pa.array(keys[order]),
+                 pa.array(n[order].astype(np.int32))],
                 names=["block", "pair", "n"])
 
 

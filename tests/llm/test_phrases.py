@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from tallybook.llm import phrases
 
@@ -74,3 +77,15 @@ def test_the_best_phrases_are_the_first_of_all(spark, rows):
 def test_no_words_give_no_phrases(spark, rows):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert phrases.collocations(spark.createDataFrame(rows[:3], SCHEMA)).collect() == []
+
+
+def test_counted_pairs_leave_a_block_in_order():
+    # A made-up piece of 400 words out of 20.
+    items = np.random.default_rng(1).integers(0, 20, 400).astype(np.int32)
+    block = pa.record_batch([pa.array([7]), pa.array([zstandard.compress(items.tobytes())]),
+                             pa.array([list(range(100, 120))], pa.list_(pa.int64()))],
+                            names=["block", "items", "words"])
+    counted, = phrases._count_pairs(iter([block]))
+    rows = list(zip(counted.column("n").to_pylist(), counted.column("pair").to_pylist(), strict=True))
+    assert rows == sorted(rows)
+    assert sum(n for n, _ in rows) == 399 and len(rows) == len(set(zip(items[:-1], items[1:], strict=True)))
