@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -291,6 +292,22 @@ def test_search_finds_copies_first(docs):
     assert {h.doc_id for h in hits} == {60, 150, 151}
 
 
+def test_search_indexes_in_little_memory():
+    rng = np.random.default_rng(3)  # made-up texts of 300 words each
+    texts = [" ".join(map(str, rng.integers(10**6, 10**7, 300).tolist())) for _ in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(texts)], names=["doc", "text"])
+    found = 0
+    tracemalloc.start()
+    try:
+        for shard in search._shards(iter([batch])):
+            found += shard.column("n")[0].as_py()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 3000
+    assert peak < 40e6
+
+
 def test_search_scores_many_queries_together(monkeypatch):
     rng = np.random.default_rng(4)
     # Made-up texts: word n is drawn about 1 / n as often as the first.
