@@ -4,11 +4,13 @@ ledger table and versioned tables rewritten as a whole."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.sources.files import FileSystem
 
+FILE_ROWS = 1_000_000  # of one partition value that a task writes
+
 
 def one_file_per_value(df: DataFrame, by: str, order: list[str] | None = None) -> DataFrame:
     """Lays rows out so that a partitioned write makes one file per `by` value."""
@@ -57,38 +59,57 @@ def append_new(df: DataFrame, path: str, key: str, schema: str,
     as a leg's month), the table is stored partitioned by it and only the
     stored partitions holding the batch's values are read: the list of values
     in one batch is small, and the stored table can be far larger than a batch.
+    The batch is cached then, as its values are counted before it is written.
 
-    The rows are cached while written so the count returned costs no second
-    pass. One writer per table at a time.
+    The new rows are counted while they are written. One writer per table at a time.
     """
     spark = df.sparkSession
-    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = stored_or_empty(spark, path, schema, fmt)
-    if partition_by is not None:
-        values = [r[0] for r in batch.select(partition_by).distinct().collect()]
-        present = F.col(partition_by).isin([v for v in values if v is not None])
-        if None in values:
-            present = present | F.col(partition_by).isNull()
-        stored = stored.filter(present)
-    new = (batch.join(stored.select(key), key, "left_anti").select(*df.columns)
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
+    written = Observation()
+    count = F.count(F.lit(1)).alias("rows")
+    exists = FileSystem(spark, path).exists(path)
+    if partition_by is None:
+        new = _not_stored(df, stored_or_empty(spark, path, schema, fmt), key) if exists else df
+        new = new.observe(written, count)
         if fmt == "csv":
             append_rejects(new, path)
-        elif partition_by is not None:
-            # Range-partitioning on (partition value, key) gives each task one or
-            # a few partition values, so a batch writes about one file per
-            # value, and a large value is still split over several tasks.
-            (new.repartitionByRange(partition_by, key).write.mode("append")
-             .partitionBy(partition_by).parquet(path))
         else:
             new.write.mode("append").parquet(path)
-        return new.count()
+        return written.get["rows"]
+    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {value: n for value, n in batch.groupBy(partition_by).count().collect()}
+        new = batch
+        if exists:
+            stored = stored_or_empty(spark, path, schema, fmt).filter(_one_of(partition_by, list(sizes)))
+            new = _not_stored(batch, stored, key)
+        (_spread(new, partition_by, key, sizes).observe(written, count).write.mode("append")
+         .partitionBy(partition_by).parquet(path))
+        return written.get["rows"]
     finally:
-        new.unpersist()
         batch.unpersist()
 
 
+def _one_of(column: str, values: list[str | None]) -> Column:
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
+def _not_stored(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    return df.join(stored.select(key), key, "left_anti").select(*df.columns)
+
+
+def _spread(df: DataFrame, by: str, key: str, sizes: dict[str | None, int]) -> DataFrame:
+    """Deals rows out so that a partitioned write makes one file per `by` value, and several
+    for a value with more than FILE_ROWS rows. `sizes` has the number of rows of each value."""
+    # Powers of two, so that few cases are told apart however many values there are.
+    parts = {value: 1 << ((n - 1) // FILE_ROWS).bit_length() for value, n in sizes.items()}
+    part = F.lit(0)
+    for n in sorted({*parts.values()} - {1}):
+        split = _one_of(by, [value for value, k in parts.items() if k == n])
+        part = F.when(split, F.pmod(F.xxhash64(key), F.lit(n)).cast("int")).otherwise(part)
+    return df.repartition(by, part)
+
+
 class VersionedTable:
     """A table rewritten whole, one folder per version (`v=<n>`), keeping old
     versions intact. A version counts once its write has committed (_SUCCESS),

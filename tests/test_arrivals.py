@@ -9,6 +9,7 @@ import pytest
 
 from tallybook.plans import feeds, jobs
 from tallybook.plans.legs import read_ledger
+from tallybook.sources import sinks
 from tallybook.sources.arrivals import LandingFolder
 from tallybook.sources.tables import SCHEMAS
 
@@ -73,3 +74,20 @@ def test_files_move_side_by_side(spark, scratch, arrive, monkeypatch):
     monkeypatch.setattr(folder._files, "move", lambda *paths: (both.wait(), move(*paths)))
     assert folder.process(SCHEMAS["parquet_feed"], "parquet", lambda rows: rows.count()) == 2
     assert len(data_files(f"{scratch}/archive")) == 2
+
+
+@pytest.mark.parametrize("by", [None, "month"])
+def test_new_rows_are_counted_while_they_are_written(spark, scratch, monkeypatch, by):
+    schema = "id string, month string"
+
+    def batch(n):
+        return spark.range(n).selectExpr("CAST(id AS string) AS id", "IF(id % 4 = 0, NULL, IF(id < 90, 'a', 'b')) AS month")
+
+    cached, persist = [], type(batch(1)).persist
+    monkeypatch.setattr(type(batch(1)), "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    monkeypatch.setattr(sinks, "FILE_ROWS", 20)
+    added = [sinks.append_new(batch(n), f"{scratch}/table", "id", schema, partition_by=by) for n in (0, 100, 100, 130)]
+    assert added == [0, 100, 0, 30]
+    assert len(cached) == (4 if by else 0)  # the batch, not its new rows once more
+    stored = spark.read.schema(schema).parquet(f"{scratch}/table")
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, batch(130).collect()), key=str)
