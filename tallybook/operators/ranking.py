Add up the balls of a report job where they are stored (batting_bowling_reports_job)

Symptom: batting_bowling_reports_job shuffled far more than it read, because each of its seven reports dealt balls or their sums out again.
Evidence: On 6.1 million balls (0.03 GB) it wrote 658 MB of shuffle data and read 701 MB. Balls were already grouped by match, but Spark could not know that of the Parquet folder they were stored in. Ranking then shuffled each report once more, only to meet a table of a few dozen block sizes.
Fix: Distinct balls are kept as a disk-only cache, which keeps their partitioning by match. Rows to be ranked are cached before range partitioning samples them. The table of block sizes is stored first, so Spark broadcasts it while it is below the usual threshold. The two reports on innings scores share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1507 -> 1598 s, shuffle 7.14 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 3.46 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 696 -> 369 MB; at 6 GB of input CPU 5681 -> 5089 s, shuffle 46.64 -> 23.01 GB, spill 12.50 -> 9.30 GB, read 11.91 -> 20.97 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 1355 -> 1282 s, shuffle 7.14 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 3.46 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 696 -> 369 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +53,17 @@ def _earlier_blocks(by: Sequence[str]):
     return w.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column],
-                name: str, partitions: int | None = None) -> DataFrame:
-    """Numbers rows from 1 within each `by` group in `order` (row_number)."""
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str,
+                partitions: int | None = None, few_groups: bool = False) -> DataFrame:
+    """Numbers rows from 1 within each `by` group in `order` (row_number). With `few_groups`
+    the table of blocks is stored first. Spark knows its size then, and while that is below
+    the broadcast threshold, the rows are not shuffled to meet it."""
     rows = _ranged_blocks(df, by, order, partitions)
     blocks = rows.groupBy("_part", *by).agg(F.min("_local").alias("_first"),
                                             F.count(F.lit(1)).alias("_n"))
     blocks = blocks.withColumn("_offset",
-                               F.coalesce(F.sum("_n").over(_earlier_blocks(by)), F.lit(0)))
-    out = _attach(rows, blocks.drop("_n"), by)
+                               F.coalesce(F.sum("_n").over(_earlier_blocks(by)), F.lit(0))).drop("_n")
+    out = _attach(rows, cut_lineage(blocks) if few_groups else blocks, by)
     out = out.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1)
                          .cast("bigint"))
     return out.drop("_part", "_local", "_first", "_offset")
@@ -68,8 +71,16 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column],
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                 name: str = "pos") -> DataFrame:
-    """Numbers rows from 1 within each `by` group in `order`."""
-    return number_rows(df, by, order, name)
+    """Numbers the rows of a report from 1 within each `by` group, such as a season, in
+    `order`. Range partitioning samples its input before it deals it out. A report has far
+    fewer rows than what it sums up, so they are cached for that instead of computed twice."""
+    held = df.storageLevel.useDisk or df.storageLevel.useMemory  # by the caller, who releases it
+    rows = df if held else df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return number_rows(rows, by, order, name, few_groups=True)
+    finally:
+        if not held:
+            rows.unpersist()
 
 
 def rank_global(df: DataFrame, order: Sequence[Column], name: str = "rank",

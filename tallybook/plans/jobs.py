@@ -41,6 +41,9 @@ SPELL_REPORTS: list[tuple[str, Report, str]] = [
     ("best_strike_rate_innings", bowling.best_strike_rate_innings, "json"),
 ]
 
+# What several reports of a job start from.
+SHARED_BASES: list[Report] = [batting.innings_scores]
+
 # What the reports read of a ball, besides its key.
 REPORT_COLUMNS = ["batter", "bowler", "battingteam", "extra_type", "kind", "player_out", "batsman_run",
                   "total_run", "non_boundary", "iswicketdelivery"]
@@ -55,22 +58,28 @@ def run_reports(deliveries: DataFrame, matches: DataFrame, out_dir: str,
 
     The inputs are cast to their declared types first and repeated balls are
     removed once for all reports. Each report is persisted while it is written
-    and counted, so it is computed once.
+    and counted, so it is computed once. So are the SHARED_BASES that a report
+    needs: Spark finds them in the plan of every report that starts from them.
     """
     spark = deliveries.sparkSession
     d = store_balls(typed_as(deliveries, SCHEMAS["deliveries"]), REPORT_COLUMNS)
     m = typed_as(matches, SCHEMAS["matches"])
+    shared = [base(d, m).persist(StorageLevel.DISK_ONLY) for base in SHARED_BASES]
     manifests = []
-    for name, report, fmt in reports:
-        df = report(d, m).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "season", fmt, order=["pos"])
-            counts = (df.groupBy(F.col("season").cast("string").alias("season"))
-                      .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report"), "season", "row_count").collect())
-        finally:
-            df.unpersist()
-        manifests.extend(counts)
+    try:
+        for name, report, fmt in reports:
+            df = report(d, m).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "season", fmt, order=["pos"])
+                counts = (df.groupBy(F.col("season").cast("string").alias("season"))
+                          .agg(F.count(F.lit(1)).alias("row_count"))
+                          .select(F.lit(name).alias("report"), "season", "row_count").collect())
+            finally:
+                df.unpersist()
+            manifests.extend(counts)
+    finally:
+        for frame in (*shared, d.rows):
+            frame.unpersist()
     return spark.createDataFrame(manifests, MANIFEST_SCHEMA)
 
 

@@ -6,8 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from tallybook.operators import ranking
 from tallybook.plans import balls, batting, bowling, innings, jobs
 from tallybook.sources.tables import SCHEMAS
+from tests.support import rows_of
 
 
 def deliveries(spark, copies: int = 2):
@@ -51,6 +53,77 @@ def test_spell_reports_read_stored_balls(spark):
     assert [(r.player, r.runs) for r in spells.collect()] == [("a bowler", 240)]
 
 
+def test_reports_do_not_shuffle_stored_balls(spark):
+    stored = balls.store_balls(deliveries(spark), jobs.REPORT_COLUMNS)
+    assert stored.rows.count() == 180
+    matches = spark.createDataFrame([(0, "2020", "a ground", "2020-05-01", "a team", "another")],
+                                    "id bigint, season string, venue string, date string, team1 string, team2 string")
+    for report in (batting.innings_scores, bowling.spells):
+        # Only storing the balls and joining the match sheet deal rows out, both by match.
+        dealt = {re.sub(r"#\w+", "", e) for e in exchanges(report(stored, matches)) if e.startswith("hash")}
+        assert dealt == {"hashpartitioning(id, 8)"}
+    stored.rows.unpersist()
+
+
+def test_reports_on_stored_balls_keep_odd_rows(spark):
+    """Missing matches, players, teams and extras, a match that is listed twice, and no balls at all."""
+    rows = deliveries(spark)
+    for every, column in ((7, "batter"), (11, "bowler"), (13, "battingteam"), (17, "extra_type"), (19, "id")):
+        odd = F.pmod(F.xxhash64("id", "innings", "overs", "ballnumber"), F.lit(every)) == 0
+        rows = rows.withColumn(column, F.when(~odd, F.col(column)))
+    matches = spark.createDataFrame(
+        [(i, s, "a ground", "2020-05-01", "a team", "another") for i, s in ((0, "2020"), (1, None), (1, "2021"), (None, "2022"))],
+        "id bigint, season string, venue string, date string, team1 string, team2 string")
+    for balls_of in (rows, rows.limit(0)):
+        stored = balls.store_balls(balls_of, jobs.REPORT_COLUMNS)
+        for report in (batting.innings_scores, batting.season_batting_totals, bowling.spells, bowling.season_bowling):
+            assert rows_of(report(stored, matches).collect()) == rows_of(report(balls_of, matches).collect())
+        stored.rows.unpersist()
+
+
+def test_a_job_releases_its_stored_balls(spark, scratch):
+    matches = spark.createDataFrame([], SCHEMAS["matches"])
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    jobs.run_reports(deliveries(spark), matches, scratch, jobs.SPELL_REPORTS[:1])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == before
+
+
+def test_reports_of_a_job_share_their_bases(spark, scratch):
+    """Both reports find the base stored, also after the first has been ranked."""
+    found = []
+
+    def most_fours(d, m):
+        found.append(batting.innings_scores(d, m).storageLevel.useDisk)
+        return batting.most_fours_innings(d, m)
+
+    jobs.run_reports(deliveries(spark), spark.createDataFrame([], SCHEMAS["matches"]), scratch,
+                     [("first", most_fours, "csv"), ("second", most_fours, "csv")])
+    assert found == [True, True]
+
+
+def test_a_report_is_computed_once_to_be_ranked(spark, monkeypatch):
+    ranked, number_rows = [], ranking.number_rows
+    monkeypatch.setattr(ranking, "number_rows",
+                        lambda df, *args, **more: ranked.append(df.is_cached) or number_rows(df, *args, **more))
+    rows = spark.createDataFrame([("2020", 3), ("2020", 1), (None, 2), (None, 5)], "season string, runs int")
+    out = ranking.rank_within(rows, ["season"], [F.col("runs").desc()])
+    assert ranked == [True] and not rows.is_cached
+    assert rows_of(out.select("season", "runs", "pos").collect()) == rows_of([("2020", 3, 1), ("2020", 1, 2), (None, 5, 1), (None, 2, 2)])
+
+
+def test_ranked_rows_are_not_shuffled_to_be_numbered(spark):
+    rows = spark.range(20_000).select((F.col("id") % 3).alias("season"), F.col("id").alias("runs"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000b")
+    try:
+        out = ranking.rank_within(rows, ["season"], [F.col("runs").desc()])
+        assert not any("_part" in e for e in exchanges(out) if e.startswith("hash"))
+        assert out.filter(F.col("pos") == F.floor((19_999 - F.col("runs")) / 3) + 1).count() == 20_000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_quality_check_shuffles_balls_once(spark):
     matches = spark.createDataFrame([(0,), (1,)], "id bigint")
     clean, quarantine = innings.quality_check(deliveries(spark), matches)
