Work out bowling spells once for all reports (spell_reports_job)

Symptom: spell_reports_job shuffled far more than it read, and three of its four reports each worked out the same bowling spells from all balls.
Evidence: On 614,000 balls it wrote 41 MB of shuffle data, read 46 MB and read 3.69 million rows.
Fix: Spells are kept on disk for the length of the job, and every report that starts from them finds them there. They are summed up where the balls are stored, which the change to stored balls and rankings for batting_bowling_reports_job made possible.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1181 -> 901 s, shuffle 5.33 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.72 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 189 MB; at 6 GB of input CPU 4657 -> 3991 s, shuffle 35.26 -> 15.27 GB, spill 9.13 -> 8.96 GB, read 7.60 -> 10.59 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1086 -> 945 s, shuffle 5.33 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.72 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 189 MB.

@@ -42,7 +42,7 @@ SPELL_REPORTS: list[tuple[str, Report, str]] = [
 ]
 
 # What several reports of a job start from.
-SHARED_BASES: list[Report] = [batting.innings_scores]
+SHARED_BASES: list[Report] = [batting.innings_scores, bowling.spells]
 
 # What the reports read of a ball, besides its key.
 REPORT_COLUMNS = ["batter", "bowler", "battingteam", "extra_type", "kind", "player_out", "batsman_run",

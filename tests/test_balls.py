@@ -101,6 +101,18 @@ def test_reports_of_a_job_share_their_bases(spark, scratch):
     assert found == [True, True]
 
 
+def test_spell_reports_of_a_job_share_their_spells(spark, scratch):
+    found = []
+
+    def dot_balls(d, m):
+        found.append(bowling.spells(d, m).storageLevel.useDisk)
+        return bowling.most_dot_balls(d, m)
+
+    jobs.run_reports(deliveries(spark), spark.createDataFrame([], SCHEMAS["matches"]), scratch,
+                     [("first", dot_balls, "json"), ("second", dot_balls, "json")])
+    assert found == [True, True]
+
+
 def test_a_report_is_computed_once_to_be_ranked(spark, monkeypatch):
     ranked, number_rows = [], ranking.number_rows
     monkeypatch.setattr(ranking, "number_rows",
